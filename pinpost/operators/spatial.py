@@ -85,12 +85,12 @@ def choose_broadcast(gazetteer: DataFrame, strategy: str = "auto",
     return estimate_cell_table_bytes(gazetteer, attributes) <= budget_bytes
 
 
-def _distances(lat: Column, lon: Column, radius_m: float, attributes: list[str]) -> Column:
+def _distances(radius_m: float, attributes: list[str]) -> Column:
     """Candidates of the joined cell within the radius, each as
     ``struct(distance, postcode, *attributes)`` so that ordering compares the
-    distance first and the postcode second."""
-    phi, lam = F.radians(lat), F.radians(lon)
-    cos_phi = F.cos(phi)
+    distance first and the postcode second.  Uses the point's ``_phi``,
+    ``_lam`` and ``_cos_phi`` columns, computed once per row."""
+    phi, lam, cos_phi = F.col("_phi"), F.col("_lam"), F.col("_cos_phi")
 
     def measure(c: Column) -> Column:
         a = (F.pow(F.sin((c["phi"] - phi) / 2.0), 2)
@@ -101,6 +101,14 @@ def _distances(lat: Column, lon: Column, radius_m: float, attributes: list[str])
     return F.filter(F.transform("candidates", measure), lambda x: x["distance"] <= radius_m)
 
 
+def _with_trig(df: DataFrame, lat: str, lon: str) -> DataFrame:
+    phi = F.radians(F.col(lat))
+    return df.withColumns({"_phi": phi, "_lam": F.radians(F.col(lon)), "_cos_phi": F.cos(phi)})
+
+
+_TRIG = ["_phi", "_lam", "_cos_phi"]
+
+
 def _join_cells(points: DataFrame, cells: DataFrame, lat: str, lon: str, radius_m: float,
                 broadcast: bool) -> DataFrame:
     keyed = points.withColumns({
@@ -121,9 +129,8 @@ def attach_nearest_postcode(points: DataFrame, gazetteer: DataFrame, radius_m: f
     attributes = ATTRIBUTES if attributes is None else attributes
     broadcast = choose_broadcast(gazetteer, strategy, budget_bytes, attributes)
     cells = postcode_cells(gazetteer, radius_m, attributes)
-    joined = _join_cells(points, cells, lat, lon, radius_m, broadcast)
-    best = F.array_min(_distances(F.col(lat), F.col(lon), radius_m, attributes))
-    out = joined.withColumn("_best", best).drop("candidates")
+    joined = _with_trig(_join_cells(points, cells, lat, lon, radius_m, broadcast), lat, lon)
+    out = joined.withColumn("_best", F.array_min(_distances(radius_m, attributes))).drop("candidates", *_TRIG)
     return out.withColumns({
         "postcode": F.col("_best.postcode"),
         **{a: F.col(f"_best.{a}") for a in attributes},
@@ -161,8 +168,8 @@ def candidate_postcodes(points: DataFrame, gazetteer: DataFrame, radius_m: float
     coords = distinct_coordinates(points).where(in_range("latitude", "longitude"))
     broadcast = choose_broadcast(gazetteer, strategy, attributes=[])
     cells = postcode_cells(gazetteer, radius_m, attributes=[])
-    joined = _join_cells(coords, cells, "latitude", "longitude", radius_m, broadcast)
-    ranked = F.slice(F.array_sort(_distances(F.col("latitude"), F.col("longitude"), radius_m, [])), 1, k)
+    joined = _with_trig(_join_cells(coords, cells, "latitude", "longitude", radius_m, broadcast), "latitude", "longitude")
+    ranked = F.slice(F.array_sort(_distances(radius_m, [])), 1, k)
     return (joined.select("latitude", "longitude", F.posexplode(ranked).alias("pos", "c"))
             .select("latitude", "longitude", (F.col("pos") + 1).alias("rank"),
                     F.col("c.postcode").alias("postcode"), F.col("c.distance").alias("distance")))
