@@ -29,6 +29,7 @@ from pyspark.sql import functions as F
 from pinpost.functions import responses as R
 from pinpost.functions.calendar import utc_hour
 from pinpost.schemas import LOOKUP_ATTEMPTS
+from pinpost.session import ship_package
 
 MAX_ATTEMPTS = 5
 BATCH_SIZE = 100
@@ -324,6 +325,7 @@ def send_batches(requests: DataFrame, transport: Callable[[str, float], tuple[in
         first.cast("int").alias("first_attempt"))
     if concurrency:
         rows = rows.repartition(concurrency)
+    ship_package(requests.sparkSession)
 
     def post(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         rng = random.Random(seed)

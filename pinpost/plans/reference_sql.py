@@ -410,6 +410,21 @@ SELECT count(*) AS compared,
        count(*) FILTER (WHERE s IS NULL AND p IS NULL) AS both_null
 FROM j"""
 
+# ------------------------------------------------------------ streams
+
+STREAM_ENRICH_POINTS_SQL = REVERSE_GEOCODE_POINTS_SQL
+STREAM_QUALITY_STATS_SQL = QUALITY_STATS_SQL
+STREAM_LOOKUP_LOG_ENRICHMENT_SQL = ENRICH_FROM_LOOKUP_LOG_SQL
+
+STREAM_POSTCODE_HOURLY_COUNTS_SQL = f"""WITH {_ENRICHED}
+SELECT timezone('UTC', date_trunc('hour', timezone('UTC', recorded_at))) AS window_start,
+       timezone('UTC', date_trunc('hour', timezone('UTC', recorded_at))) + INTERVAL 1 HOUR AS window_end,
+       postcode, count(*) AS points
+FROM rg
+WHERE recorded_at IS NOT NULL AND postcode IS NOT NULL
+  AND epoch_us(received_at) - epoch_us(recorded_at) <= 172800000000
+GROUP BY ALL"""
+
 RUN_ENRICHMENT_JOB_SQL = f"WITH {_ENRICHED} {_quality('rg')}"
 
 EXPORT_ENRICHED_CSV_SQL = REVERSE_GEOCODE_POINTS_SQL

@@ -74,3 +74,25 @@ def local_path(path: str) -> str:
         while path.startswith("//"):
             path = path[1:]
     return os.path.normpath(path)
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable by Python workers: zip it once per
+    context and distribute it with ``addPyFile``.  Needed before operators
+    that run Python on executors (``mapInPandas``, state functions) when the
+    package is not installed there."""
+    import zipfile
+
+    sc = spark.sparkContext
+    if getattr(sc, "_pinpost_shipped", False):
+        return
+    package_dir = os.path.dirname(os.path.abspath(__file__))
+    archive = os.path.join(tempfile.mkdtemp(prefix="pinpost-pkg-"), "pinpost.zip")
+    with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zf:
+        for root, _, files in os.walk(package_dir):
+            for name in files:
+                if name.endswith(".py"):
+                    full = os.path.join(root, name)
+                    zf.write(full, os.path.relpath(full, os.path.dirname(package_dir)))
+    sc.addPyFile(archive)
+    sc._pinpost_shipped = True
