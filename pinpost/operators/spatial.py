@@ -113,7 +113,10 @@ def _join_cells(points: DataFrame, cells: DataFrame, lat: str, lon: str, radius_
                 broadcast: bool) -> DataFrame:
     keyed = points.withColumns({
         k: F.when(in_range(lat, lon), v) for k, v in zip(_CELL_KEYS, home_cell(lat, lon, radius_m))})
-    side = F.broadcast(cells) if broadcast else cells
+    # Beyond the broadcast budget: shuffle both sides on the cell key and build
+    # the per-partition hash table from the (bounded) cell side, so the large
+    # point side is never sorted; adaptive execution splits skewed cells.
+    side = F.broadcast(cells) if broadcast else cells.hint("shuffle_hash")
     return keyed.join(side, _CELL_KEYS, "left").drop(*_CELL_KEYS)
 
 

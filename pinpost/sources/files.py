@@ -31,10 +31,17 @@ def write_csv(df: DataFrame, path: str, single_file: bool = False) -> None:
     out.write.mode("overwrite").options(**_CSV_OPTIONS).csv(path)
 
 
+# Reading compares every parsed value with ``nullValue``.  An unquoted empty
+# field is reported as this sentinel (and so read as null), while a quoted
+# empty field stays the empty string.
+_READ_NULL = "\u0000"
+
+
 def read_csv(spark: SparkSession, path: str, schema: T.StructType, multi_line: bool = False) -> DataFrame:
     """Read a CSV folder written by ``write_csv`` with a known schema; the
-    header must name the schema's columns."""
-    return (spark.read.schema(schema).options(**_CSV_OPTIONS)
+    header must name the schema's columns.  Nulls and empty strings stay
+    distinct."""
+    return (spark.read.schema(schema).options(**_CSV_OPTIONS).option("nullValue", _READ_NULL)
             .option("enforceSchema", "false").option("multiLine", str(multi_line).lower()).csv(path))
 
 
