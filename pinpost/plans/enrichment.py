@@ -145,3 +145,13 @@ def approx_unmatched_share_by_device(spark: SparkSession, data_dir: str, radius_
     matched = spatial.attach_nearest_postcode(sampled, _gazetteer(spark, data_dir), radius_m, attributes=[])
     return (matched.groupBy("device_id")
             .agg((F.count_if(F.col("postcode").isNull()) * 100.0 / F.count(F.lit(1))).alias("est_pct_unmatched")))
+
+
+def unmatched_point_clusters(spark: SparkSession, data_dir: str, radius_m: float = RADIUS_M) -> DataFrame:
+    """Clusters of distinct in-range validated coordinates that find no
+    postcode, linked within ``radius_m``: where the gazetteer has gaps."""
+    from pinpost.operators.clusters import point_clusters
+
+    cache = spatial.coordinate_postcode_cache(_points(spark, data_dir), _gazetteer(spark, data_dir), radius_m)
+    unmatched = cache.where(F.col("postcode").isNull() & in_range("latitude", "longitude"))
+    return point_clusters(unmatched.select("latitude", "longitude"), radius_m)
