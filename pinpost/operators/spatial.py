@@ -27,13 +27,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pinpost.functions.coordinates import in_range
-from pinpost.functions.geo import EARTH_RADIUS_M, home_cell, reach_cells
+import math
+
+from pinpost.functions.geo import EARTH_RADIUS_M, GRID_SLACK_M, home_cell, reach_cells, xyz
 
 DEFAULT_RADIUS_M = 100.0
 # Largest cell table broadcast to every executor; above it the join shuffles.
 DEFAULT_BROADCAST_BUDGET_BYTES = 256 * 1024 * 1024
 # Estimated bytes of one candidate entry besides its text fields.
-_ENTRY_OVERHEAD_BYTES = 72
+_ENTRY_OVERHEAD_BYTES = 96
 _CELL_KEYS = ["_cx", "_cy", "_cz"]
 ATTRIBUTES = ["country", "admin_district", "nhs_ha"]
 
@@ -52,9 +54,10 @@ def postcode_cells(gazetteer: DataFrame, radius_m: float = DEFAULT_RADIUS_M,
     attributes = ATTRIBUTES if attributes is None else attributes
     g = usable_postcodes(gazetteer)
     phi, lam = F.radians("latitude"), F.radians("longitude")
+    ux, uy, uz = (c / EARTH_RADIUS_M for c in xyz("latitude", "longitude"))
     entry = F.struct(
         F.col("postcode").alias("postcode"), phi.alias("phi"), lam.alias("lam"), F.cos(phi).alias("cos_phi"),
-        *[F.col(a).alias(a) for a in attributes])
+        ux.alias("ux"), uy.alias("uy"), uz.alias("uz"), *[F.col(a).alias(a) for a in attributes])
     exploded = g.select(entry.alias("c"), F.explode(reach_cells("latitude", "longitude", radius_m)).alias("cell"))
     return (exploded.groupBy(F.col("cell.cx").alias("_cx"), F.col("cell.cy").alias("_cy"), F.col("cell.cz").alias("_cz"))
             .agg(F.collect_list("c").alias("candidates")))
@@ -88,9 +91,17 @@ def choose_broadcast(gazetteer: DataFrame, strategy: str = "auto",
 def _distances(radius_m: float, attributes: list[str]) -> Column:
     """Candidates of the joined cell within the radius, each as
     ``struct(distance, postcode, *attributes)`` so that ordering compares the
-    distance first and the postcode second.  Uses the point's ``_phi``,
-    ``_lam`` and ``_cos_phi`` columns, computed once per row."""
+    distance first and the postcode second.
+
+    A dot product of unit vectors first drops candidates clearly beyond the
+    radius (with a millimetre of slack), so the haversine is evaluated only
+    for the few that can match.  Uses the point's ``_phi``, ``_lam``,
+    ``_cos_phi`` and unit vector ``_ux``, ``_uy``, ``_uz``, computed once per row."""
     phi, lam, cos_phi = F.col("_phi"), F.col("_lam"), F.col("_cos_phi")
+    min_dot = math.cos(min(math.pi, (radius_m + GRID_SLACK_M) / EARTH_RADIUS_M))
+
+    def near(c: Column) -> Column:
+        return c["ux"] * F.col("_ux") + c["uy"] * F.col("_uy") + c["uz"] * F.col("_uz") >= min_dot
 
     def measure(c: Column) -> Column:
         a = (F.pow(F.sin((c["phi"] - phi) / 2.0), 2)
@@ -98,15 +109,18 @@ def _distances(radius_m: float, attributes: list[str]) -> Column:
         d = 2.0 * EARTH_RADIUS_M * F.asin(F.sqrt(F.least(F.lit(1.0), a)))
         return F.struct(d.alias("distance"), c["postcode"].alias("postcode"), *[c[a].alias(a) for a in attributes])
 
-    return F.filter(F.transform("candidates", measure), lambda x: x["distance"] <= radius_m)
+    measured = F.transform(F.filter("candidates", near), measure)
+    return F.filter(measured, lambda x: x["distance"] <= radius_m)
 
 
 def _with_trig(df: DataFrame, lat: str, lon: str) -> DataFrame:
     phi = F.radians(F.col(lat))
-    return df.withColumns({"_phi": phi, "_lam": F.radians(F.col(lon)), "_cos_phi": F.cos(phi)})
+    ux, uy, uz = (c / EARTH_RADIUS_M for c in xyz(lat, lon))
+    return df.withColumns({"_phi": phi, "_lam": F.radians(F.col(lon)), "_cos_phi": F.cos(phi),
+                           "_ux": ux, "_uy": uy, "_uz": uz})
 
 
-_TRIG = ["_phi", "_lam", "_cos_phi"]
+_TRIG = ["_phi", "_lam", "_cos_phi", "_ux", "_uy", "_uz"]
 
 
 def _join_cells(points: DataFrame, cells: DataFrame, lat: str, lon: str, radius_m: float,
@@ -184,24 +198,27 @@ def widening_nearest(points: DataFrame, gazetteer: DataFrame,
     """Nearest postcode per distinct coordinate within a radius that widens
     through ``radii`` until some postcode is found.
 
-    The first radius settles most coordinates with small candidate lists; the
-    rest are searched once at the widest radius, which gives the same answer as
-    trying each radius in turn.  ``radius_m`` is the smallest listed radius at
-    least the distance.  Columns ``latitude, longitude, postcode, distance, radius_m``."""
-    radii = tuple(sorted(radii))
+    Each radius searches only the coordinates still unmatched, with cells
+    sized for that radius, so a coordinate settled early never pays for the
+    long candidate lists of the wide radii.  Each pass is checkpointed before
+    the next reads its remainder.  The answer equals the nearest postcode
+    within the widest radius; ``radius_m`` is the first radius that held one.
+    Columns ``latitude, longitude, postcode, distance, radius_m``."""
     from pinpost.session import materialize
 
-    coords = distinct_coordinates(points)
-    first = materialize(attach_nearest_postcode(coords, gazetteer, radii[0], strategy=strategy, attributes=[]))
-    settled = first.where(F.col("postcode").isNotNull())
-    rest = first.where(F.col("postcode").isNull()).select("latitude", "longitude")
-    if len(radii) > 1:
-        rest = attach_nearest_postcode(rest, gazetteer, radii[-1], strategy=strategy, attributes=[])
-    else:
-        rest = rest.withColumns({"postcode": F.lit(None).cast("string"), "distance": F.lit(None).cast("double")})
-    radius = None
-    for r in reversed(radii):
-        radius = F.when(F.col("distance") <= r, F.lit(int(r))) if radius is None else \
-            F.when(F.col("distance") <= r, F.lit(int(r))).otherwise(radius)
-    return (settled.unionByName(rest)
-            .select("latitude", "longitude", "postcode", "distance", radius.alias("radius_m")))
+    # The cell table holds eight entries per postcode whatever the radius, so
+    # one size check decides the join for every pass.
+    strategy = "broadcast" if choose_broadcast(gazetteer, strategy, attributes=[]) else "shuffle"
+    remaining = distinct_coordinates(points)
+    settled = []
+    for r in sorted(radii):
+        found = materialize(attach_nearest_postcode(remaining, gazetteer, r, strategy=strategy, attributes=[])
+                            .withColumn("radius_m", F.when(F.col("postcode").isNotNull(), F.lit(int(r)))))
+        settled.append(found.where(F.col("postcode").isNotNull()))
+        remaining = found.where(F.col("postcode").isNull()).select("latitude", "longitude")
+    unmatched = remaining.select("latitude", "longitude", F.lit(None).cast("string").alias("postcode"),
+                                 F.lit(None).cast("double").alias("distance"), F.lit(None).cast("int").alias("radius_m"))
+    out = unmatched
+    for part in settled:
+        out = out.unionByName(part.select("latitude", "longitude", "postcode", "distance", "radius_m"))
+    return out

@@ -11,7 +11,7 @@ from pinpost.functions.coordinates import in_range
 from pinpost.functions.rounding import pct2
 from pinpost.operators import spatial
 from pinpost.operators.reports import quality_stats
-from pinpost.operators.validate import validate_points
+from pinpost.operators.validate import keep_numeric_coordinates, validate_points
 from pinpost.sources.tables import POINT_ROWS, POSTCODE_CENTROIDS, read_table
 
 RADIUS_M = 100.0
@@ -21,6 +21,13 @@ def _points(spark: SparkSession, data_dir: str) -> DataFrame:
     return validate_points(read_table(spark, data_dir, POINT_ROWS))
 
 
+def _coordinates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct coordinates of the validated points.  Dropping repeated rows
+    never changes which coordinates occur, so this skips the whole-row
+    deduplication and shuffles only two columns."""
+    return spatial.distinct_coordinates(keep_numeric_coordinates(read_table(spark, data_dir, POINT_ROWS)))
+
+
 def _gazetteer(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, POSTCODE_CENTROIDS)
 
@@ -39,18 +46,18 @@ def reverse_geocode_points(spark: SparkSession, data_dir: str, radius_m: float =
 
 def coordinate_postcode_cache(spark: SparkSession, data_dir: str, radius_m: float = RADIUS_M) -> DataFrame:
     """The nearest-postcode answer once per distinct validated coordinate."""
-    return spatial.coordinate_postcode_cache(_points(spark, data_dir), _gazetteer(spark, data_dir), radius_m)
+    return spatial.coordinate_postcode_cache(_coordinates(spark, data_dir), _gazetteer(spark, data_dir), radius_m)
 
 
 def candidate_postcodes_within_radius(spark: SparkSession, data_dir: str, radius_m: float = RADIUS_M,
                                       k: int = 10) -> DataFrame:
     """Up to ``k`` ranked candidate postcodes per distinct coordinate."""
-    return spatial.candidate_postcodes(_points(spark, data_dir), _gazetteer(spark, data_dir), radius_m, k)
+    return spatial.candidate_postcodes(_coordinates(spark, data_dir), _gazetteer(spark, data_dir), radius_m, k)
 
 
 def widening_radius_geocode(spark: SparkSession, data_dir: str) -> DataFrame:
     """Nearest postcode per distinct coordinate, widening 100 m to 1600 m."""
-    return spatial.widening_nearest(_points(spark, data_dir), _gazetteer(spark, data_dir))
+    return spatial.widening_nearest(_coordinates(spark, data_dir), _gazetteer(spark, data_dir))
 
 
 def unused_postcodes(spark: SparkSession, data_dir: str, radius_m: float = RADIUS_M) -> DataFrame:
@@ -152,6 +159,6 @@ def unmatched_point_clusters(spark: SparkSession, data_dir: str, radius_m: float
     postcode, linked within ``radius_m``: where the gazetteer has gaps."""
     from pinpost.operators.clusters import point_clusters
 
-    cache = spatial.coordinate_postcode_cache(_points(spark, data_dir), _gazetteer(spark, data_dir), radius_m)
+    cache = spatial.coordinate_postcode_cache(_coordinates(spark, data_dir), _gazetteer(spark, data_dir), radius_m)
     unmatched = cache.where(F.col("postcode").isNull() & in_range("latitude", "longitude"))
     return point_clusters(unmatched.select("latitude", "longitude"), radius_m)
