@@ -229,6 +229,25 @@ def latency_by_run(batches: DataFrame, attempts: DataFrame) -> DataFrame:
                     "mean_elapsed_ms", "max_elapsed_ms"))
 
 
+def retry_waits(attempts: DataFrame) -> DataFrame:
+    """Per retried attempt: the time waited since the previous attempt's
+    answer (less this attempt's own round trip) against the doubling backoff's
+    minimum of ``2 ** (attempt - 2)`` seconds.  Ranking runs per batch, which
+    holds at most a handful of attempts."""
+    logged = distinct_attempts(attempts).groupBy("batch_id", "attempt").agg(
+        F.min("attempted_at").alias("attempted_at"), F.max("elapsed_ms").alias("elapsed_ms"))
+    w = Window.partitionBy("batch_id").orderBy("attempt")
+    prev_at = F.lag("attempted_at").over(w)
+    prev_attempt = F.lag("attempt").over(w)
+    waited = ((F.unix_micros("attempted_at") - F.unix_micros(prev_at)) / 1e6
+              - F.coalesce(F.col("elapsed_ms"), F.lit(0)) / 1000.0)
+    expected = F.pow(F.lit(2.0), F.col("attempt") - 2)
+    return (logged.withColumn("previous_attempt", prev_attempt).withColumn("waited_s", waited)
+            .where(F.col("previous_attempt").isNotNull())
+            .select("batch_id", "attempt", "waited_s", expected.alias("expected_min_s"),
+                    (F.col("waited_s") < expected).alias("too_fast")))
+
+
 def echo_mismatches(batches: DataFrame, attempts: DataFrame) -> DataFrame:
     """Answered items whose echoed coordinates are missing or differ from the
     point requested at the same position, or that have no such point."""
@@ -246,6 +265,19 @@ def echo_mismatches(batches: DataFrame, attempts: DataFrame) -> DataFrame:
 
 # ---------------------------------------------------------------- sending
 
+def resume_run(batches: DataFrame, attempt_log_path: str, transport: Callable[[str, float], tuple[int, str]],
+               **send_options) -> DataFrame:
+    """Restart a stopped run: send only the batches that are not finished,
+    each from its next attempt number, and append every new attempt to the
+    attempt log at ``attempt_log_path``.  Returns the whole log afterwards."""
+    spark = batches.sparkSession
+    logged = spark.read.schema(LOOKUP_ATTEMPTS).parquet(attempt_log_path)
+    todo = pending_batches(batches, logged).select("batch_id", "next_attempt").join(
+        batches.select("batch_id", "request"), "batch_id")
+    send_batches(todo, transport, **send_options).write.mode("append").parquet(attempt_log_path)
+    return spark.read.schema(LOOKUP_ATTEMPTS).parquet(attempt_log_path)
+
+
 def batch_requests(points: DataFrame, batch_size: int = BATCH_SIZE, rows_per_bucket: int = 1_000_000,
                    buckets: int | None = None) -> DataFrame:
     """Pack points (``latitude``, ``longitude``; repeats kept) into request

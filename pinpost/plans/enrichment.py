@@ -162,3 +162,15 @@ def unmatched_point_clusters(spark: SparkSession, data_dir: str, radius_m: float
     cache = spatial.coordinate_postcode_cache(_coordinates(spark, data_dir), _gazetteer(spark, data_dir), radius_m)
     unmatched = cache.where(F.col("postcode").isNull() & in_range("latitude", "longitude"))
     return point_clusters(unmatched.select("latitude", "longitude"), radius_m)
+
+
+def district_postcode_usage(spark: SparkSession, data_dir: str, radius_m: float = RADIUS_M) -> DataFrame:
+    """Per (country, district) of the gazetteer: matchable postcodes, those
+    given to at least one validated point, and the used share in percent."""
+    gazetteer = spatial.usable_postcodes(_gazetteer(spark, data_dir))
+    used = (reverse_geocode_points(spark, data_dir, radius_m).where(F.col("postcode").isNotNull())
+            .select("postcode").dropDuplicates().withColumn("_used", F.lit(1)))
+    return (gazetteer.join(used, "postcode", "left")
+            .groupBy("country", "admin_district")
+            .agg(F.count(F.lit(1)).alias("postcodes"), F.count("_used").alias("used_postcodes"))
+            .withColumn("pct_used", pct2("used_postcodes", "postcodes")))

@@ -10,7 +10,10 @@ from pinpost.sources.tables import POINT_ROWS, read_table
 
 def validate_point_rows(spark: SparkSession, data_dir: str, observation: Observation | None = None) -> DataFrame:
     """Landed rows with numeric coordinates, parsed to doubles, repeats
-    dropped.  ``observation`` receives the raw row count at load."""
+    dropped.  The raw row count is taken during the scan and reported to
+    ``observation`` (a new one named ``point_rows_load`` when not given,
+    visible to query listeners and the event log)."""
+    observation = observation or Observation("point_rows_load")
     return validate.validate_points(read_table(spark, data_dir, POINT_ROWS), observation)
 
 

@@ -410,6 +410,26 @@ SELECT count(*) AS compared,
        count(*) FILTER (WHERE s IS NULL AND p IS NULL) AS both_null
 FROM j"""
 
+LOOKUP_RETRY_WAITS_SQL = """WITH att AS (
+  SELECT batch_id, attempt, min(attempted_at) AS attempted_at, max(elapsed_ms) AS elapsed_ms
+  FROM (SELECT DISTINCT * FROM lookup_attempts) GROUP BY batch_id, attempt),
+w AS (
+  SELECT *, lag(attempted_at) OVER (PARTITION BY batch_id ORDER BY attempt) AS prev_at,
+         lag(attempt) OVER (PARTITION BY batch_id ORDER BY attempt) AS prev_attempt
+  FROM att)
+SELECT batch_id, attempt,
+       (epoch_us(attempted_at) - epoch_us(prev_at)) / 1e6 - coalesce(elapsed_ms, 0) / 1000.0 AS waited_s,
+       pow(2.0, attempt - 2) AS expected_min_s,
+       (epoch_us(attempted_at) - epoch_us(prev_at)) / 1e6 - coalesce(elapsed_ms, 0) / 1000.0 < pow(2.0, attempt - 2) AS too_fast
+FROM w WHERE prev_attempt IS NOT NULL"""
+
+DISTRICT_POSTCODE_USAGE_SQL = f"""WITH {_ENRICHED},
+used AS (SELECT DISTINCT postcode FROM rg WHERE postcode IS NOT NULL)
+SELECT g.country, g.admin_district, count(*) AS postcodes, count(u.postcode) AS used_postcodes,
+       {_pct2('count(u.postcode)', 'count(*)')} AS pct_used
+FROM gaz g LEFT JOIN used u ON g.postcode = u.postcode
+GROUP BY g.country, g.admin_district"""
+
 # ------------------------------------------------------------ streams
 
 STREAM_ENRICH_POINTS_SQL = REVERSE_GEOCODE_POINTS_SQL

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from pinpost.operators import spatial
 from pinpost.operators.validate import keep_numeric_coordinates, reject_reason
+from pinpost.session import scratch_path
 from pinpost.sources.tables import POSTCODE_CENTROIDS, UPLOAD_LINES, read_table
 from pinpost.sources.uploads import load_uploads, upload_headers
 
@@ -19,12 +20,16 @@ def check_upload_headers(spark: SparkSession, data_dir: str) -> DataFrame:
     return upload_headers(read_table(spark, data_dir, UPLOAD_LINES))
 
 
-def load_upload_files(spark: SparkSession, data_dir: str, quarantine_path: str | None = None) -> DataFrame:
-    """Rows of text fields of every usable uploaded file.  With
-    ``quarantine_path``, unusable files are written there with the reason."""
+def load_upload_files(spark: SparkSession, data_dir: str, log_dir: str | None = None) -> DataFrame:
+    """Rows of text fields of every usable uploaded file.
+
+    The load writes its log first: unusable files with their reason to
+    ``<log_dir>/quarantine`` and data lines per file to ``<log_dir>/line_counts``
+    (a fresh folder under the checkpoint folder when ``log_dir`` is not given)."""
     loaded = load_uploads(read_table(spark, data_dir, UPLOAD_LINES))
-    if quarantine_path:
-        loaded.rejected_files.write.mode("overwrite").parquet(quarantine_path)
+    log_dir = (log_dir or scratch_path(spark, "upload_load")).rstrip("/")
+    loaded.rejected_files.write.mode("overwrite").parquet(f"{log_dir}/quarantine")
+    loaded.line_counts.write.mode("overwrite").parquet(f"{log_dir}/line_counts")
     return loaded.rows
 
 
@@ -40,9 +45,10 @@ def validate_upload_points(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def enrich_upload_points(spark: SparkSession, data_dir: str, radius_m: float = 100.0,
-                         quarantine_path: str | None = None) -> DataFrame:
-    """Validated upload points with their nearest postcode, keeping the upload."""
-    points = validate_uploaded_rows(load_upload_files(spark, data_dir, quarantine_path))
+                         log_dir: str | None = None) -> DataFrame:
+    """Validated upload points with their nearest postcode, keeping the upload;
+    unusable files are quarantined as ``load_upload_files`` does."""
+    points = validate_uploaded_rows(load_upload_files(spark, data_dir, log_dir))
     enriched = spatial.attach_nearest_postcode(points.select("upload_id", "latitude", "longitude"),
                                                read_table(spark, data_dir, POSTCODE_CENTROIDS), radius_m)
     return enriched.select("upload_id", "latitude", "longitude", "postcode", *spatial.ATTRIBUTES, "distance")

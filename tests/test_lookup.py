@@ -140,3 +140,17 @@ def test_states_and_resume(spark):
     assert (hourly.attempts, hourly.accepted, hourly.http_errors, hourly.no_response, hourly.bad_200) == (8, 1, 1, 5, 1)
     rows = lookup.enrich_from_log(batches, attempts).where(F.col("ok")).collect()
     assert [(r.batch_id, r.latitude, r.postcode) for r in rows] == [(1, 1.0, None)]
+
+
+def test_resume_sends_only_unfinished_batches(spark, scratch):
+    import datetime as dt
+
+    t = dt.datetime(2026, 1, 1)
+    batches = batches_frame(spark, [(1, [(1.0, 2.0)]), (2, [(3.0, 4.0)]), (3, [(5.0, 6.0)])])
+    good = json.dumps({"result": [{"query": {"latitude": 1.0, "longitude": 2.0}, "result": []}]})
+    attempts_frame(spark, [(1, 1, t, 200, None, 5, good), (2, 1, t, 500, None, 5, None),
+                           (2, 2, t, None, "timeout", None, None)]).write.parquet(f"{scratch}/log")
+    log = lookup.resume_run(batches, f"{scratch}/log", Script([("ok",), ("ok",)]), sleep=lambda s: None)
+    new = sorted((r.batch_id, r.attempt) for r in log.collect() if r.attempted_at != t)
+    assert new == [(2, 3), (3, 1)]
+    assert lookup.pending_batches(batches, log).count() == 0
