@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pinpost.functions.calendar import hours_between, utc_date
+from pinpost.functions.coordinates import parse_coordinate
 from pinpost.operators.validate import validate_points
 
 _STORED = ["lat", "lon", "source", "device_id", "recorded_at", "received_at", "note"]
@@ -13,14 +14,21 @@ _STORED = ["lat", "lon", "source", "device_id", "recorded_at", "received_at", "n
 
 def daily_point_volume(raw: DataFrame) -> DataFrame:
     """Landed and valid rows per UTC arrival day and channel (``source`` as
-    text; null is its own channel)."""
-    landed = (raw.groupBy(utc_date("received_at").alias("day"), "source")
-              .agg(F.count(F.lit(1)).alias("raw_rows"), F.lit(0).cast("long").alias("valid_rows")))
-    valid = (validate_points(raw).groupBy(utc_date("received_at").alias("day"), "source")
-             .agg(F.lit(0).cast("long").alias("raw_rows"), F.count(F.lit(1)).alias("valid_rows")))
-    return (landed.unionByName(valid).groupBy("day", "source")
-            .agg(F.sum("raw_rows").alias("raw_rows"), F.sum("valid_rows").alias("valid_rows"))
-            .where(F.col("raw_rows") > 0))
+    text; null is its own channel).
+
+    One scan: rows are grouped by day, channel and their parsed values
+    (rejected rows by day and channel only), so valid rows are the numeric
+    groups and landed rows the sum of all group sizes."""
+    lat, lon = parse_coordinate("lat"), parse_coordinate("lon")
+    numeric = lat.isNotNull() & lon.isNotNull()
+    others = ["device_id", "recorded_at", "received_at", "note"]
+    keyed = raw.select(
+        utc_date("received_at").alias("day"), "source", numeric.alias("_ok"),
+        F.when(numeric, lat).alias("latitude"), F.when(numeric, lon).alias("longitude"),
+        *[F.when(numeric, F.col(c)).alias(c) for c in others])
+    groups = keyed.groupBy("day", "source", "_ok", "latitude", "longitude", *others).agg(F.count(F.lit(1)).alias("n"))
+    return groups.groupBy("day", "source").agg(
+        F.sum("n").alias("raw_rows"), F.count_if(F.col("_ok")).alias("valid_rows"))
 
 
 def late_arriving_rows(raw: DataFrame, max_delay_hours: float = 24.0) -> DataFrame:

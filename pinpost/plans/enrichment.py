@@ -60,11 +60,17 @@ def widening_radius_geocode(spark: SparkSession, data_dir: str) -> DataFrame:
     return spatial.widening_nearest(_coordinates(spark, data_dir), _gazetteer(spark, data_dir))
 
 
+def _used_postcodes(spark: SparkSession, data_dir: str, radius_m: float) -> DataFrame:
+    """Postcodes given to at least one validated point.  Every row with the
+    same coordinates gets the same postcode, so distinct coordinates suffice."""
+    cache = spatial.coordinate_postcode_cache(_coordinates(spark, data_dir), _gazetteer(spark, data_dir), radius_m)
+    return cache.where(F.col("postcode").isNotNull()).select("postcode").dropDuplicates()
+
+
 def unused_postcodes(spark: SparkSession, data_dir: str, radius_m: float = RADIUS_M) -> DataFrame:
     """Matchable gazetteer postcodes that no validated point was given."""
     gazetteer = _gazetteer(spark, data_dir)
-    used = (reverse_geocode_points(spark, data_dir, radius_m)
-            .where(F.col("postcode").isNotNull()).select("postcode").dropDuplicates())
+    used = _used_postcodes(spark, data_dir, radius_m)
     return (spatial.usable_postcodes(gazetteer).select("postcode", "latitude", "longitude")
             .join(used, "postcode", "left_anti"))
 
@@ -168,8 +174,7 @@ def district_postcode_usage(spark: SparkSession, data_dir: str, radius_m: float
     """Per (country, district) of the gazetteer: matchable postcodes, those
     given to at least one validated point, and the used share in percent."""
     gazetteer = spatial.usable_postcodes(_gazetteer(spark, data_dir))
-    used = (reverse_geocode_points(spark, data_dir, radius_m).where(F.col("postcode").isNotNull())
-            .select("postcode").dropDuplicates().withColumn("_used", F.lit(1)))
+    used = _used_postcodes(spark, data_dir, radius_m).withColumn("_used", F.lit(1))
     return (gazetteer.join(used, "postcode", "left")
             .groupBy("country", "admin_district")
             .agg(F.count(F.lit(1)).alias("postcodes"), F.count("_used").alias("used_postcodes"))
