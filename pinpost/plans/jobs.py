@@ -17,7 +17,7 @@ from pinpost.operators import lookup, reports, spatial
 from pinpost.operators.validate import validate_points
 from pinpost.schemas import ENRICHED, ENRICHED_COLUMNS, QUALITY_STATS, TOP_POSTCODES
 from pinpost.session import scratch_path
-from pinpost.sources.files import read_csv, replace_table, write_csv
+from pinpost.sources.files import read_csv, replace_table, scan_points_csv, write_csv
 from pinpost.sources.tables import GEOCODED_POINTS, POINT_ROWS, POSTCODE_CENTROIDS, read_table
 
 log = logging.getLogger("pinpost")
@@ -113,6 +113,15 @@ def run_enrichment_job(spark: SparkSession, data_dir: str, out_dir: str | None =
                           out_dir or scratch_path(spark, "run"), table, radius_m)
 
 
+def run_csv_enrichment(spark: SparkSession, csv_path: str, gazetteer_path: str, out_dir: str,
+                       table: str = ENRICHED_TABLE, radius_m: float = 100.0) -> DataFrame:
+    """``run_enrichment`` over a CSV file or folder of landed points (any
+    header case and padding; ``lat`` and ``lon`` required) and a parquet
+    gazetteer."""
+    return run_enrichment(scan_points_csv(spark, csv_path), spark.read.parquet(gazetteer_path), out_dir, table,
+                          radius_m)
+
+
 def run_lookup_enrichment(points_raw: DataFrame, transport: Callable[[str, float], tuple[int, str]],
                           out_dir: str, table: str = ENRICHED_TABLE, run_id: int = 1,
                           concurrency: int | None = None, sleep: Callable[[float], None] | None = None) -> DataFrame:

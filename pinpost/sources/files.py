@@ -57,14 +57,36 @@ def scan_points_csv(spark: SparkSession, path: str, mode: str = "PERMISSIVE") ->
     return df
 
 
-def replace_table(df: DataFrame, table: str, path: str | None = None) -> DataFrame:
+def replace_table(df: DataFrame, table: str, path: str | None = None, jdbc_url: str | None = None,
+                  jdbc_properties: dict | None = None) -> DataFrame:
     """Drop and recreate ``table`` with the rows of ``df`` and return it read
     back.  Nothing is appended or merged; a failed write raises, and the old
-    table is already gone, so no report can describe an older run."""
+    table is already gone, so no report can describe an older run.
+
+    With ``jdbc_url`` the table lives in that database instead, written with
+    Spark's JDBC writer in overwrite mode (drop and create)."""
     spark = df.sparkSession
+    if jdbc_url:
+        df.write.jdbc(jdbc_url, table, mode="overwrite", properties=jdbc_properties or {})
+        return scan_table(spark, table, jdbc_url, jdbc_properties)
     spark.sql(f"DROP TABLE IF EXISTS {table}")
     writer = df.write.mode("overwrite").format("parquet")
     if path:
         writer = writer.option("path", path)
     writer.saveAsTable(table)
     return spark.table(table)
+
+
+def scan_table(spark: SparkSession, table: str, jdbc_url: str | None = None,
+               jdbc_properties: dict | None = None, partition_column: str | None = None,
+               lower_bound: int | None = None, upper_bound: int | None = None,
+               num_partitions: int | None = None) -> DataFrame:
+    """Read a stored table: a Spark table, or a JDBC table read in
+    ``num_partitions`` parallel slices of ``partition_column`` when given."""
+    if not jdbc_url:
+        return spark.table(table)
+    if partition_column:
+        return spark.read.jdbc(jdbc_url, table, column=partition_column, lowerBound=lower_bound,
+                               upperBound=upper_bound, numPartitions=num_partitions,
+                               properties=jdbc_properties or {})
+    return spark.read.jdbc(jdbc_url, table, properties=jdbc_properties or {})

@@ -59,3 +59,19 @@ def test_quality_report_schema_reads_back(spark, scratch):
     row = [(8, 2, 6, 25.0, 75.0, 4, 30.0, None)]
     write_csv(spark.createDataFrame(row, QUALITY_STATS), f"{scratch}/q.csv", single_file=True)
     assert [tuple(r) for r in read_csv(spark, f"{scratch}/q.csv", QUALITY_STATS).collect()] == row
+
+
+def test_csv_run_writes_table_csv_and_reports(spark, scratch, sf0001):
+    import glob
+
+    from pinpost.plans.jobs import run_csv_enrichment
+
+    # Made-up landed rows with a padded, mixed-case header.
+    with open(f"{scratch}/in.csv", "w", encoding="utf-8") as fh:
+        fh.write(" Lat ,LON,source\n51.471248,-0.013434,app\n51.471248,-0.013434,app\nabc,1,web\n95,0,web\n")
+    stats = run_csv_enrichment(spark, f"{scratch}/in.csv", f"{sf0001}/postcode_centroids.parquet",
+                               f"{scratch}/run", table="case_run").first()
+    assert (stats.total_records, stats.valid_postcodes, stats.null_postcodes) == (2, 1, 1)
+    assert spark.table("case_run").count() == 2
+    for report in ("enriched_postcodes.csv", "top_postcodes.csv", "quality_stats.csv"):
+        assert glob.glob(f"{scratch}/run/{report}/part-*")
