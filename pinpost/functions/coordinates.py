@@ -53,13 +53,14 @@ def is_numeric(c) -> Column:
 
 
 def in_range(lat, lon) -> Column:
-    """True for a latitude in [-90, 90] and longitude in [-180, 180]; NaN and null fail."""
-    lat, lon = _col(lat), _col(lon)
-    ok = (lat >= -90.0) & (lat <= 90.0) & (lon >= -180.0) & (lon <= 180.0) & ~F.isnan(lat) & ~F.isnan(lon)
+    """True for a latitude in [-90, 90] and longitude in [-180, 180]; NaN and
+    null fail (NaN sorts above every number).  Each coordinate is referenced
+    once, so a parsed coordinate pushed into the predicate is parsed once."""
+    ok = (F.abs(_col(lat)) <= 90.0) & (F.abs(_col(lon)) <= 180.0)
     return F.coalesce(ok, F.lit(False))
 
 
 def zero_signless(c) -> Column:
-    """Replace -0.0 by 0.0 so equal coordinates print and compare alike."""
-    c = _col(c)
-    return F.when(c == 0.0, F.lit(0.0)).otherwise(c)
+    """Replace -0.0 by 0.0 so equal coordinates print and compare alike
+    (IEEE addition of +0.0 turns -0.0 into +0.0 and keeps every other value)."""
+    return _col(c) + F.lit(0.0)

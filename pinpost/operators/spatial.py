@@ -23,19 +23,19 @@ adaptive execution splits hot cells.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pinpost.functions.coordinates import in_range
-import math
-
-from pinpost.functions.geo import EARTH_RADIUS_M, GRID_SLACK_M, home_cell, reach_cells, xyz
+from pinpost.functions.geo import EARTH_RADIUS_M, GRID_SLACK_M, home_cell, reach_cells
 
 DEFAULT_RADIUS_M = 100.0
 # Largest cell table broadcast to every executor; above it the join shuffles.
 DEFAULT_BROADCAST_BUDGET_BYTES = 256 * 1024 * 1024
 # Estimated bytes of one candidate entry besides its text fields.
-_ENTRY_OVERHEAD_BYTES = 96
+_ENTRY_OVERHEAD_BYTES = 72
 _CELL_KEYS = ["_cx", "_cy", "_cz"]
 ATTRIBUTES = ["country", "admin_district", "nhs_ha"]
 
@@ -46,37 +46,49 @@ def usable_postcodes(gazetteer: DataFrame) -> DataFrame:
     return gazetteer.where(in_range("latitude", "longitude"))
 
 
-def postcode_cells(gazetteer: DataFrame, radius_m: float = DEFAULT_RADIUS_M,
-                   attributes: list[str] | None = None) -> DataFrame:
+def postcode_cells(gazetteer: DataFrame, radius_m: float = DEFAULT_RADIUS_M) -> DataFrame:
     """One row per grid cell with the array ``candidates`` of postcodes whose
-    radius reaches the cell; each candidate holds the postcode, its latitude
-    and longitude in radians, the cosine of its latitude and ``attributes``."""
-    attributes = ATTRIBUTES if attributes is None else attributes
+    radius reaches the cell.  Entries are kept small, since the table is
+    broadcast: the postcode, its latitude and longitude in radians and the
+    cosine of its latitude."""
     g = usable_postcodes(gazetteer)
     phi, lam = F.radians("latitude"), F.radians("longitude")
-    ux, uy, uz = (c / EARTH_RADIUS_M for c in xyz("latitude", "longitude"))
-    entry = F.struct(
-        F.col("postcode").alias("postcode"), phi.alias("phi"), lam.alias("lam"), F.cos(phi).alias("cos_phi"),
-        ux.alias("ux"), uy.alias("uy"), uz.alias("uz"), *[F.col(a).alias(a) for a in attributes])
+    entry = F.struct(F.col("postcode").alias("postcode"), phi.alias("phi"), lam.alias("lam"),
+                     F.cos(phi).alias("cos_phi"))
     exploded = g.select(entry.alias("c"), F.explode(reach_cells("latitude", "longitude", radius_m)).alias("cell"))
     return (exploded.groupBy(F.col("cell.cx").alias("_cx"), F.col("cell.cy").alias("_cy"), F.col("cell.cz").alias("_cz"))
             .agg(F.collect_list("c").alias("candidates")))
 
 
-def estimate_cell_table_bytes(gazetteer: DataFrame, attributes: list[str] | None = None) -> int:
+def postcode_attributes(gazetteer: DataFrame, attributes: list[str]) -> DataFrame:
+    """``postcode`` and its attributes, exactly one row per usable postcode
+    (a repeated postcode keeps its smallest attributes), so the lookup can
+    never multiply point rows."""
+    firsts = (usable_postcodes(gazetteer).groupBy(F.col("postcode").alias("_pc"))
+              .agg(F.min(F.struct(*attributes)).alias("_a")))
+    return firsts.select("_pc", *[F.col(f"_a.{a}").alias(a) for a in attributes])
+
+
+def estimate_cell_table_bytes(gazetteer: DataFrame) -> int:
     """Measured upper estimate of the broadcast size of ``postcode_cells``:
-    eight entries per usable postcode, each its text plus a fixed overhead.
-    Runs one aggregation over the gazetteer."""
-    attributes = ATTRIBUTES if attributes is None else attributes
+    eight entries per usable postcode, each its postcode text plus a fixed
+    overhead.  Runs one aggregation over the gazetteer."""
+    row = usable_postcodes(gazetteer).agg(
+        F.count(F.lit(1)).alias("n"),
+        F.coalesce(F.sum(F.coalesce(F.length("postcode"), F.lit(0))), F.lit(0)).alias("text")).first()
+    return int(8 * (row["n"] * _ENTRY_OVERHEAD_BYTES + row["text"] * 2))
+
+
+def estimate_attribute_table_bytes(gazetteer: DataFrame, attributes: list[str]) -> int:
+    """Measured upper estimate of the broadcast size of ``postcode_attributes``."""
     text = sum((F.coalesce(F.length(c), F.lit(0)) for c in ["postcode", *attributes]), F.lit(0))
     row = usable_postcodes(gazetteer).agg(
         F.count(F.lit(1)).alias("n"), F.coalesce(F.sum(text), F.lit(0)).alias("text")).first()
-    return int(8 * (row["n"] * _ENTRY_OVERHEAD_BYTES + row["text"] * 2))
+    return int(row["n"] * (16 + 8 * (1 + len(attributes))) + row["text"] * 2)
 
 
 def choose_broadcast(gazetteer: DataFrame, strategy: str = "auto",
-                     budget_bytes: int = DEFAULT_BROADCAST_BUDGET_BYTES,
-                     attributes: list[str] | None = None) -> bool:
+                     budget_bytes: int = DEFAULT_BROADCAST_BUDGET_BYTES) -> bool:
     """Whether to broadcast the cell table: ``broadcast``/``shuffle`` force a
     plan; ``auto`` broadcasts only when the measured size fits ``budget_bytes``."""
     if strategy == "broadcast":
@@ -85,42 +97,46 @@ def choose_broadcast(gazetteer: DataFrame, strategy: str = "auto",
         return False
     if strategy != "auto":
         raise ValueError(f"unknown join strategy {strategy!r}")
-    return estimate_cell_table_bytes(gazetteer, attributes) <= budget_bytes
+    return estimate_cell_table_bytes(gazetteer) <= budget_bytes
 
 
-def _distances(radius_m: float, attributes: list[str]) -> Column:
+def _distances(radius_m: float) -> Column:
     """Candidates of the joined cell within the radius, each as
-    ``struct(distance, postcode, *attributes)`` so that ordering compares the
-    distance first and the postcode second.
+    ``struct(distance, postcode)`` so that ordering compares the distance
+    first and the postcode second.
 
-    A dot product of unit vectors first drops candidates clearly beyond the
-    radius (with a millimetre of slack), so the haversine is evaluated only
-    for the few that can match.  Uses the point's ``_phi``, ``_lam``,
-    ``_cos_phi`` and unit vector ``_ux``, ``_uy``, ``_uz``, computed once per row."""
-    phi, lam, cos_phi = F.col("_phi"), F.col("_lam"), F.col("_cos_phi")
-    min_dot = math.cos(min(math.pi, (radius_m + GRID_SLACK_M) / EARTH_RADIUS_M))
+    A bounding box drops most far candidates before the haversine: the
+    latitude band of the radius, and the longitude band ``asin(sin d / cos
+    lat)`` around the point (wrapping at the antimeridian, unbounded near the
+    poles), with a millimetre of slack.  Uses the point's ``_phi``, ``_lam``,
+    ``_cos_phi`` and ``_dlam``, computed once per row."""
+    phi, lam, cos_phi, dlam = F.col("_phi"), F.col("_lam"), F.col("_cos_phi"), F.col("_dlam")
+    band = (radius_m + GRID_SLACK_M) / EARTH_RADIUS_M
 
-    def near(c: Column) -> Column:
-        return c["ux"] * F.col("_ux") + c["uy"] * F.col("_uy") + c["uz"] * F.col("_uz") >= min_dot
+    def inside(c: Column) -> Column:
+        off = F.abs(c["lam"] - lam)
+        return (F.abs(c["phi"] - phi) <= band) & ((off <= dlam) | (off >= 2 * math.pi - dlam))
 
     def measure(c: Column) -> Column:
         a = (F.pow(F.sin((c["phi"] - phi) / 2.0), 2)
              + cos_phi * c["cos_phi"] * F.pow(F.sin((c["lam"] - lam) / 2.0), 2))
         d = 2.0 * EARTH_RADIUS_M * F.asin(F.sqrt(F.least(F.lit(1.0), a)))
-        return F.struct(d.alias("distance"), c["postcode"].alias("postcode"), *[c[a].alias(a) for a in attributes])
+        return F.struct(d.alias("distance"), c["postcode"].alias("postcode"))
 
-    measured = F.transform(F.filter("candidates", near), measure)
-    return F.filter(measured, lambda x: x["distance"] <= radius_m)
+    return F.filter(F.transform(F.filter("candidates", inside), measure), lambda x: x["distance"] <= radius_m)
 
 
-def _with_trig(df: DataFrame, lat: str, lon: str) -> DataFrame:
+def _with_trig(df: DataFrame, lat: str, lon: str, radius_m: float) -> DataFrame:
     phi = F.radians(F.col(lat))
-    ux, uy, uz = (c / EARTH_RADIUS_M for c in xyz(lat, lon))
+    sin_band = math.sin(min(math.pi / 2, (radius_m + GRID_SLACK_M) / EARTH_RADIUS_M))
+    # Longitude half-width of the radius around the point; all longitudes
+    # when the radius reaches over a pole.
+    dlam = F.when(F.cos(phi) > sin_band, F.asin(F.lit(sin_band) / F.cos(phi))).otherwise(F.lit(math.pi))
     return df.withColumns({"_phi": phi, "_lam": F.radians(F.col(lon)), "_cos_phi": F.cos(phi),
-                           "_ux": ux, "_uy": uy, "_uz": uz})
+                           "_dlam": dlam + 1e-12})
 
 
-_TRIG = ["_phi", "_lam", "_cos_phi", "_ux", "_uy", "_uz"]
+_TRIG = ["_phi", "_lam", "_cos_phi", "_dlam"]
 
 
 def _join_cells(points: DataFrame, cells: DataFrame, lat: str, lon: str, radius_m: float,
@@ -142,17 +158,24 @@ def attach_nearest_postcode(points: DataFrame, gazetteer: DataFrame, radius_m: f
     nearest postcode within ``radius_m`` to every row of ``points``.
 
     Rows without a match, out of range or with null coordinates get nulls.
-    Every other column is kept and the row count never changes."""
+    Every other column is kept and the row count never changes.  The
+    attributes are looked up by postcode after the nearest one is chosen,
+    from a table broadcast when its measured size fits ``budget_bytes``."""
     attributes = ATTRIBUTES if attributes is None else attributes
-    broadcast = choose_broadcast(gazetteer, strategy, budget_bytes, attributes)
-    cells = postcode_cells(gazetteer, radius_m, attributes)
-    joined = _with_trig(_join_cells(points, cells, lat, lon, radius_m, broadcast), lat, lon)
-    out = joined.withColumn("_best", F.array_min(_distances(radius_m, attributes))).drop("candidates", *_TRIG)
-    return out.withColumns({
-        "postcode": F.col("_best.postcode"),
-        **{a: F.col(f"_best.{a}") for a in attributes},
-        "distance": F.col("_best.distance"),
-    }).drop("_best")
+    broadcast = choose_broadcast(gazetteer, strategy, budget_bytes)
+    cells = postcode_cells(gazetteer, radius_m)
+    joined = _with_trig(_join_cells(points, cells, lat, lon, radius_m, broadcast), lat, lon, radius_m)
+    best = F.array_min(_distances(radius_m))
+    out = (joined.withColumn("_best", best).drop("candidates", *_TRIG)
+           .withColumns({"postcode": F.col("_best.postcode"), "distance": F.col("_best.distance")})
+           .drop("_best"))
+    if not attributes:
+        return out
+    table = postcode_attributes(gazetteer, attributes)
+    small = strategy != "shuffle" and estimate_attribute_table_bytes(gazetteer, attributes) <= budget_bytes
+    side = F.broadcast(table) if small else table
+    enriched = out.join(side, out["postcode"] == side["_pc"], "left").drop("_pc")
+    return enriched.select(*[c for c in out.columns if c != "distance"], *attributes, "distance")
 
 
 def reverse_geocode(points: DataFrame, gazetteer: DataFrame, radius_m: float = DEFAULT_RADIUS_M,
@@ -165,9 +188,9 @@ def reverse_geocode(points: DataFrame, gazetteer: DataFrame, radius_m: float = D
 
 
 def distinct_coordinates(points: DataFrame) -> DataFrame:
-    """Distinct ``(latitude, longitude)`` pairs, -0 folded into 0."""
-    zero = {c: F.when(F.col(c) == 0.0, F.lit(0.0)).otherwise(F.col(c)) for c in ("latitude", "longitude")}
-    return points.select("latitude", "longitude").withColumns(zero).dropDuplicates()
+    """Distinct ``(latitude, longitude)`` pairs.  Grouping normalizes floating
+    keys, so -0 and 0 are one coordinate and come out as 0."""
+    return points.select("latitude", "longitude").dropDuplicates()
 
 
 def coordinate_postcode_cache(points: DataFrame, gazetteer: DataFrame, radius_m: float = DEFAULT_RADIUS_M,
@@ -183,10 +206,11 @@ def candidate_postcodes(points: DataFrame, gazetteer: DataFrame, radius_m: float
     postcodes within the radius, by distance then postcode.  Columns
     ``latitude, longitude, rank, postcode, distance``."""
     coords = distinct_coordinates(points).where(in_range("latitude", "longitude"))
-    broadcast = choose_broadcast(gazetteer, strategy, attributes=[])
-    cells = postcode_cells(gazetteer, radius_m, attributes=[])
-    joined = _with_trig(_join_cells(coords, cells, "latitude", "longitude", radius_m, broadcast), "latitude", "longitude")
-    ranked = F.slice(F.array_sort(_distances(radius_m, [])), 1, k)
+    broadcast = choose_broadcast(gazetteer, strategy)
+    cells = postcode_cells(gazetteer, radius_m)
+    joined = _with_trig(_join_cells(coords, cells, "latitude", "longitude", radius_m, broadcast), "latitude",
+                        "longitude", radius_m)
+    ranked = F.slice(F.array_sort(_distances(radius_m)), 1, k)
     return (joined.select("latitude", "longitude", F.posexplode(ranked).alias("pos", "c"))
             .select("latitude", "longitude", (F.col("pos") + 1).alias("rank"),
                     F.col("c.postcode").alias("postcode"), F.col("c.distance").alias("distance")))
@@ -208,7 +232,7 @@ def widening_nearest(points: DataFrame, gazetteer: DataFrame,
 
     # The cell table holds eight entries per postcode whatever the radius, so
     # one size check decides the join for every pass.
-    strategy = "broadcast" if choose_broadcast(gazetteer, strategy, attributes=[]) else "shuffle"
+    strategy = "broadcast" if choose_broadcast(gazetteer, strategy) else "shuffle"
     remaining = distinct_coordinates(points)
     settled = []
     for r in sorted(radii):

@@ -115,8 +115,10 @@ def test_plan_has_no_nested_loop_or_python(spark, sf001):
         plan = df._jdf.queryExecution().executedPlan().toString()
         for bad in ("CartesianProduct", "BroadcastNestedLoopJoin", "PythonUDF", "ArrowEvalPython"):
             assert bad not in plan
-        assert ("BroadcastHashJoin" in plan) == (strategy == "broadcast")
+        # The cell join is broadcast or shuffled as asked; the small attribute
+        # lookup by postcode may be broadcast either way.
         assert ("ShuffledHashJoin" in plan) == (strategy == "shuffle")
+        assert "BroadcastHashJoin" in plan
     plan = reverse_geocode_points(spark, sf001)._jdf.queryExecution().executedPlan().toString()
     assert "PushedFilters" in plan or "ReadSchema" in plan
 
