@@ -69,22 +69,31 @@ def postcode_attributes(gazetteer: DataFrame, attributes: list[str]) -> DataFram
     return firsts.select("_pc", *[F.col(f"_a.{a}").alias(a) for a in attributes])
 
 
-def estimate_cell_table_bytes(gazetteer: DataFrame) -> int:
-    """Measured upper estimate of the broadcast size of ``postcode_cells``:
-    eight entries per usable postcode, each its postcode text plus a fixed
-    overhead.  Runs one aggregation over the gazetteer."""
+def _measure(gazetteer: DataFrame, attributes: list[str]) -> tuple[int, int]:
+    """Upper estimates, from one aggregation over the gazetteer, of the
+    broadcast sizes of ``postcode_cells`` (eight entries per usable postcode,
+    each its postcode text plus a fixed overhead) and of
+    ``postcode_attributes``."""
+    def text(cols):
+        return sum((F.coalesce(F.length(c), F.lit(0)) for c in cols), F.lit(0))
+
     row = usable_postcodes(gazetteer).agg(
         F.count(F.lit(1)).alias("n"),
-        F.coalesce(F.sum(F.coalesce(F.length("postcode"), F.lit(0))), F.lit(0)).alias("text")).first()
-    return int(8 * (row["n"] * _ENTRY_OVERHEAD_BYTES + row["text"] * 2))
+        F.coalesce(F.sum(text(["postcode"])), F.lit(0)).alias("codes"),
+        F.coalesce(F.sum(text(attributes)), F.lit(0)).alias("attrs")).first()
+    cells = 8 * (row["n"] * _ENTRY_OVERHEAD_BYTES + row["codes"] * 2)
+    table = row["n"] * (16 + 8 * (1 + len(attributes))) + (row["codes"] + row["attrs"]) * 2
+    return int(cells), int(table)
+
+
+def estimate_cell_table_bytes(gazetteer: DataFrame) -> int:
+    """Measured upper estimate of the broadcast size of ``postcode_cells``."""
+    return _measure(gazetteer, [])[0]
 
 
 def estimate_attribute_table_bytes(gazetteer: DataFrame, attributes: list[str]) -> int:
     """Measured upper estimate of the broadcast size of ``postcode_attributes``."""
-    text = sum((F.coalesce(F.length(c), F.lit(0)) for c in ["postcode", *attributes]), F.lit(0))
-    row = usable_postcodes(gazetteer).agg(
-        F.count(F.lit(1)).alias("n"), F.coalesce(F.sum(text), F.lit(0)).alias("text")).first()
-    return int(row["n"] * (16 + 8 * (1 + len(attributes))) + row["text"] * 2)
+    return _measure(gazetteer, attributes)[1]
 
 
 def choose_broadcast(gazetteer: DataFrame, strategy: str = "auto",
@@ -162,7 +171,10 @@ def attach_nearest_postcode(points: DataFrame, gazetteer: DataFrame, radius_m: f
     attributes are looked up by postcode after the nearest one is chosen,
     from a table broadcast when its measured size fits ``budget_bytes``."""
     attributes = ATTRIBUTES if attributes is None else attributes
-    broadcast = choose_broadcast(gazetteer, strategy, budget_bytes)
+    if strategy not in ("auto", "broadcast", "shuffle"):
+        raise ValueError(f"unknown join strategy {strategy!r}")
+    cell_bytes, table_bytes = _measure(gazetteer, attributes) if strategy == "auto" else (0, 0)
+    broadcast = strategy == "broadcast" or (strategy == "auto" and cell_bytes <= budget_bytes)
     cells = postcode_cells(gazetteer, radius_m)
     joined = _with_trig(_join_cells(points, cells, lat, lon, radius_m, broadcast), lat, lon, radius_m)
     best = F.array_min(_distances(radius_m))
@@ -172,7 +184,7 @@ def attach_nearest_postcode(points: DataFrame, gazetteer: DataFrame, radius_m: f
     if not attributes:
         return out
     table = postcode_attributes(gazetteer, attributes)
-    small = strategy != "shuffle" and estimate_attribute_table_bytes(gazetteer, attributes) <= budget_bytes
+    small = strategy == "broadcast" or (strategy == "auto" and table_bytes <= budget_bytes)
     side = F.broadcast(table) if small else table
     enriched = out.join(side, out["postcode"] == side["_pc"], "left").drop("_pc")
     return enriched.select(*[c for c in out.columns if c != "distance"], *attributes, "distance")
