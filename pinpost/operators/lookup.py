@@ -57,18 +57,29 @@ def batch_sizes(batches: DataFrame) -> DataFrame:
 
 # ---------------------------------------------------------------- attempts
 
+_LOG_COLUMNS = ["batch_id", "attempt", "attempted_at", "status", "error", "elapsed_ms"]
+
+
 def distinct_attempts(attempts: DataFrame) -> DataFrame:
-    """The attempt log with exactly repeated rows counted once."""
-    return attempts.dropDuplicates()
+    """The attempt log with exactly repeated rows counted once.
+
+    Rows are compared on every column, the response body through its SHA-256
+    digest, so the shuffle moves 32 bytes per body rather than the body."""
+    keyed = attempts.withColumn("_body_key", F.sha2(F.col("body"), 256))
+    return keyed.dropDuplicates([*_LOG_COLUMNS, "_body_key"]).drop("_body_key")
 
 
 def classify_attempts(attempts: DataFrame, batches: DataFrame) -> DataFrame:
-    """Each distinct logged attempt with ``n_points`` of its batch, the parsed
-    response ``items``, ``acceptable`` and, for a rejected 200 response, the
-    first ``invalid_reason``: ``not_json``, ``no_result``, ``item_count`` or
-    ``non_object_item``."""
+    """Each distinct logged attempt (``batch_id, attempt, attempted_at,
+    status, error, elapsed_ms``) with ``n_points`` of its batch,
+    ``acceptable``, the first ``invalid_reason`` of a rejected 200 response
+    (``not_json``, ``no_result``, ``item_count`` or ``non_object_item``), and
+    ``accepted_body``, the body of an acceptable attempt.
+
+    Each body is parsed once, where the log row is read; repeated rows are
+    then dropped on the log columns and the body digest, so only accepted
+    bodies travel through the shuffle, and only to queries that use them."""
     sizes = batch_sizes(batches).select("batch_id", "n_points")
-    logged = distinct_attempts(attempts).join(sizes, "batch_id", "left")
     doc = R.parse("body")
     items = R.array_at(doc, "$.result")
     all_objects = F.forall(items, lambda e: R.is_object(e))
@@ -77,9 +88,13 @@ def classify_attempts(attempts: DataFrame, batches: DataFrame) -> DataFrame:
               .when(items.isNull(), F.lit("no_result"))
               .when(F.coalesce(F.size(items) != F.col("n_points"), F.lit(True)), F.lit("item_count"))
               .when(~all_objects, F.lit("non_object_item")))
-    return (logged.withColumn("items", F.when(is_200, items))
+    rows = (attempts.join(sizes, "batch_id", "left")
             .withColumn("invalid_reason", F.when(is_200, reason))
-            .withColumn("acceptable", is_200 & F.col("invalid_reason").isNull()))
+            .withColumn("acceptable", is_200 & F.col("invalid_reason").isNull())
+            .select(*_LOG_COLUMNS, "n_points", "invalid_reason", "acceptable",
+                    F.when(F.col("acceptable"), F.col("body")).alias("accepted_body"),
+                    F.sha2(F.col("body"), 256).alias("_body_key")))
+    return rows.dropDuplicates([*_LOG_COLUMNS, "_body_key"]).drop("_body_key")
 
 
 def batch_progress(classified: DataFrame) -> DataFrame:
@@ -89,7 +104,7 @@ def batch_progress(classified: DataFrame) -> DataFrame:
 
     ``accepted`` is the lowest-numbered acceptable attempt, taken with a
     mergeable ``min`` so each task pre-aggregates before the shuffle."""
-    chosen = F.struct(F.col("attempt"), F.col("attempted_at"), F.col("body"))
+    chosen = F.struct(F.col("attempt"), F.col("attempted_at"), F.col("accepted_body").alias("body"))
     return classified.groupBy("batch_id").agg(
         F.count_distinct("attempt").cast("int").alias("attempts"),
         F.min(F.when(F.col("acceptable"), F.col("attempt"))).alias("accepted_attempt"),
@@ -120,7 +135,7 @@ def attempt_summary(batches: DataFrame, attempts: DataFrame) -> DataFrame:
 
 def invalid_responses(batches: DataFrame, attempts: DataFrame) -> DataFrame:
     """Logged 200 responses that cannot be trusted, with the first reason."""
-    return (classify_attempts(attempts, batches).where(F.col("invalid_reason").isNotNull())
+    return (classify_attempts(attempts, batches).drop("accepted_body").where(F.col("invalid_reason").isNotNull())
             .select("batch_id", "attempt", F.col("invalid_reason").alias("reason")))
 
 
@@ -202,7 +217,7 @@ def enrich_from_log(batches: DataFrame, attempts: DataFrame) -> DataFrame:
 def failure_hourly(batches: DataFrame, attempts: DataFrame) -> DataFrame:
     """Per UTC hour of attempt: attempts, accepted, HTTP errors, missing
     responses and rejected 200 bodies."""
-    c = classify_attempts(attempts, batches)
+    c = classify_attempts(attempts, batches).drop("accepted_body")
     status = F.col("status")
     return c.groupBy(utc_hour("attempted_at").alias("hour")).agg(
         F.count(F.lit(1)).alias("attempts"),

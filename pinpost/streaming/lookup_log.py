@@ -67,7 +67,8 @@ def attempt_events(attempts: DataFrame, batches: DataFrame) -> DataFrame:
                                                         ("admin_district", "string"), ("nhs_ha", "string"),
                                                         ("distance", "double"))])
 
-    answer = F.when(F.col("acceptable"), F.transform("items", item_row))
+    accepted_items = R.array_at(R.parse("accepted_body"), "$.result")
+    answer = F.when(F.col("acceptable"), F.transform(accepted_items, item_row))
     requests = batches.select("batch_id", F.transform(R.request_geolocations("request"), pad_row).alias("padding"))
     return (c.select("batch_id", "attempt", "acceptable", answer.alias("answer"))
             .join(requests, "batch_id", "left"))
