@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pinpost.operators import spatial
+from pinpost.functions.coordinates import parse_coordinate
 from pinpost.operators.validate import keep_numeric_coordinates, reject_reason
 from pinpost.session import scratch_path
 from pinpost.sources.tables import POSTCODE_CENTROIDS, UPLOAD_LINES, read_table
@@ -58,21 +59,26 @@ def upload_load_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per upload: usable or not, data lines, and the lines kept or dropped
     (missing coordinate, not numeric, duplicate).
 
-    Rows are grouped once by upload, reason and parsed values; valid rows are
-    the numeric groups and duplicates the surplus inside them."""
+    One pass over the parsed rows: they are grouped by upload, reason and
+    parsed values (rejected rows by upload and reason only), so valid rows
+    are the numeric groups and duplicates the surplus inside them."""
     lines = read_table(spark, data_dir, UPLOAD_LINES)
     loaded = load_uploads(lines)
     reason = reject_reason()
-    keyed = keep_numeric_coordinates(loaded.rows.drop("line_no")).select(*_VALID_KEYS)
-    numeric_groups = keyed.groupBy(*_VALID_KEYS).agg(F.count(F.lit(1)).alias("n"))
-    per_numeric = numeric_groups.groupBy("upload_id").agg(
-        F.count(F.lit(1)).alias("valid_rows"), F.sum(F.col("n") - 1).alias("dropped_duplicate"))
-    per_reject = (loaded.rows.select("upload_id", reason.alias("reason")).where(F.col("reason").isNotNull())
-                  .groupBy("upload_id").agg(F.count_if(F.col("reason") == "missing").alias("dropped_missing"),
-                                            F.count_if(F.col("reason") == "not_numeric").alias("dropped_non_numeric")))
+    lat, lon = parse_coordinate("lat"), parse_coordinate("lon")
+    others = ["source", "device_id", "recorded_at", "note"]
+    keyed = loaded.rows.select(
+        "upload_id", reason.alias("reason"), lat.alias("latitude"), lon.alias("longitude"),
+        *[F.when(reason.isNull(), F.col(c)).alias(c) for c in others])
+    groups = keyed.groupBy("upload_id", "reason", "latitude", "longitude", *others).agg(F.count(F.lit(1)).alias("n"))
+    valid = F.col("reason").isNull()
+    per_upload = groups.groupBy("upload_id").agg(
+        F.count_if(valid).alias("valid_rows"),
+        F.sum(F.when(F.col("reason") == "missing", F.col("n")).otherwise(0)).alias("dropped_missing"),
+        F.sum(F.when(F.col("reason") == "not_numeric", F.col("n")).otherwise(0)).alias("dropped_non_numeric"),
+        F.sum(F.when(valid, F.col("n") - 1).otherwise(0)).alias("dropped_duplicate"))
     heads = upload_headers(lines).select("upload_id", "file_name", "usable")
-    out = (heads.join(loaded.line_counts, "upload_id", "left")
-           .join(per_numeric, "upload_id", "left").join(per_reject, "upload_id", "left"))
+    out = heads.join(loaded.line_counts, "upload_id", "left").join(per_upload, "upload_id", "left")
 
     def count(c: str):
         return F.when(F.col("usable"), F.coalesce(F.col(c), F.lit(0))).otherwise(F.lit(0)).cast("long").alias(c)
