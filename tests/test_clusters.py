@@ -52,3 +52,35 @@ def test_clusters_match_brute_force(spark, budget):
            for r in point_clusters(df, 100.0, max_point_pairs=budget).collect()}
     want = brute(pts, 100.0)
     assert got == want
+
+
+def test_unmatched_clusters_on_landed_points(spark, sf001):
+    import numpy as np
+    from pyspark.sql import functions as F
+
+    from pinpost.functions.coordinates import in_range
+    from pinpost.plans.enrichment import coordinate_postcode_cache, unmatched_point_clusters
+
+    nodes = [(r.latitude, r.longitude) for r in coordinate_postcode_cache(spark, sf001)
+             .where(F.col("postcode").isNull() & in_range("latitude", "longitude")).collect()]
+    lat, lon = np.radians([p[0] for p in nodes]), np.radians([p[1] for p in nodes])
+    parent = list(range(len(nodes)))
+
+    def find(i):
+        while parent[i] != i:
+            parent[i] = parent[parent[i]]
+            i = parent[i]
+        return i
+
+    for i in range(len(nodes)):
+        h = (np.sin((lat[i + 1:] - lat[i]) / 2) ** 2
+             + np.cos(lat[i]) * np.cos(lat[i + 1:]) * np.sin((lon[i + 1:] - lon[i]) / 2) ** 2)
+        for j in np.nonzero(2 * EARTH_RADIUS_M * np.arcsin(np.sqrt(np.minimum(1, h))) <= 100)[0]:
+            parent[find(i)] = find(i + 1 + int(j))
+    groups = {}
+    for i, p in enumerate(nodes):
+        groups.setdefault(find(i), []).append(p)
+    want = {p: (min(g)[0], min(g)[1], len(g)) for g in groups.values() for p in g}
+    got = {(r.latitude, r.longitude): (r.cluster_lat, r.cluster_lon, r.cluster_size)
+           for r in unmatched_point_clusters(spark, sf001).collect()}
+    assert got == want

@@ -154,3 +154,18 @@ def test_resume_sends_only_unfinished_batches(spark, scratch):
     new = sorted((r.batch_id, r.attempt) for r in log.collect() if r.attempted_at != t)
     assert new == [(2, 3), (3, 1)]
     assert lookup.pending_batches(batches, log).count() == 0
+
+
+def test_request_packing_laws_on_landed_points(spark, sf001):
+    from collections import Counter
+
+    from pinpost.plans.lookup_log import build_lookup_requests
+    from pinpost.plans.points import validate_point_rows
+
+    requests = build_lookup_requests(spark, sf001).collect()
+    assert len({r.batch_no for r in requests}) == len(requests)
+    assert all(1 <= r.n_points <= 100 for r in requests)
+    sent = Counter((g["longitude"], g["latitude"]) for r in requests for g in json.loads(r.request)["geolocations"])
+    assert all(len(json.loads(r.request)["geolocations"]) == r.n_points for r in requests)
+    want = Counter((r.longitude, r.latitude) for r in validate_point_rows(spark, sf001).collect())
+    assert sent == want
