@@ -34,7 +34,7 @@ from pinpost.session import materialize
 
 LEVELS = 12
 _AXES = ("x", "y", "z")
-_BIAS = 1 << 20
+_OFFSET = 1 << 20
 
 
 def chord_of(radius_m: float) -> float:
@@ -44,7 +44,7 @@ def chord_of(radius_m: float) -> float:
 
 def _cell_id(prefix: str) -> Column:
     """Pack a level-0 cube index into one BIGINT (21 bits per axis)."""
-    cx, cy, cz = (F.col(f"{prefix}{a}") + _BIAS for a in _AXES)
+    cx, cy, cz = (F.col(f"{prefix}{a}") + _OFFSET for a in _AXES)
     return F.shiftleft(cx, 42).bitwiseOR(F.shiftleft(cy, 21)).bitwiseOR(cz)
 
 

@@ -33,13 +33,14 @@ def _typed(df: DataFrame) -> DataFrame:
 
 
 def export_enriched_csv(spark: SparkSession, data_dir: str, out_path: str | None = None,
-                        radius_m: float = 100.0) -> DataFrame:
-    """Write the enriched points as a CSV folder (replacing its contents) and
-    return it read back with the seven typed columns."""
+                        radius_m: float = 100.0, replace: bool = False) -> DataFrame:
+    """Write the enriched points as a CSV folder with a header and return it
+    read back with the seven typed columns.  ``replace=True`` replaces the
+    earlier contents of ``out_path``; without a path a fresh folder is used."""
     from pinpost.plans.enrichment import reverse_geocode_points
 
     out_path = out_path or scratch_path(spark, ENRICHED_EXPORT)
-    write_csv(_typed(reverse_geocode_points(spark, data_dir, radius_m)), out_path)
+    write_csv(_typed(reverse_geocode_points(spark, data_dir, radius_m)), out_path, replace=replace)
     return read_csv(spark, out_path, ENRICHED)
 
 
@@ -53,22 +54,22 @@ def replace_geocoded_table(spark: SparkSession, data_dir: str, table: str = ENRI
     return replace_table(_typed(reverse_geocode_points(spark, data_dir, radius_m)), table, path)
 
 
-def write_reports(stored: DataFrame, out_dir: str, k: int = 10) -> tuple[str, str]:
+def write_reports(stored: DataFrame, out_dir: str, k: int = 10, replace: bool = False) -> tuple[str, str]:
     """Write the top-``k`` postcodes and the quality figures of a stored
     enriched table, each as a one-file CSV report; returns both paths."""
     top_path, quality_path = f"{out_dir.rstrip('/')}/{TOP_REPORT}", f"{out_dir.rstrip('/')}/{QUALITY_REPORT}"
-    write_csv(reports.top_postcodes(stored, k), top_path, single_file=True)
-    write_csv(reports.quality_stats(stored), quality_path, single_file=True)
+    write_csv(reports.top_postcodes(stored, k), top_path, single_file=True, replace=replace)
+    write_csv(reports.quality_stats(stored), quality_path, single_file=True, replace=replace)
     return top_path, quality_path
 
 
 def generate_reports(spark: SparkSession, data_dir: str, out_dir: str | None = None,
-                     table: str | None = None) -> DataFrame:
+                     table: str | None = None, replace: bool = False) -> DataFrame:
     """Report on the stored enriched table (``table`` if named, else
     ``geocoded_points`` of ``data_dir``): write both reports and return the
     top-postcodes report."""
     stored = spark.table(table) if table else read_table(spark, data_dir, GEOCODED_POINTS)
-    top_path, _ = write_reports(stored, out_dir or scratch_path(spark, "reports"))
+    top_path, _ = write_reports(stored, out_dir or scratch_path(spark, "reports"), replace=replace)
     return read_csv(spark, top_path, TOP_POSTCODES)
 
 
@@ -85,7 +86,7 @@ def reload_reports(spark: SparkSession, data_dir: str, out_dir: str | None = Non
 
 
 def run_enrichment(points_raw: DataFrame, gazetteer: DataFrame, out_dir: str, table: str = ENRICHED_TABLE,
-                   radius_m: float = 100.0, table_path: str | None = None) -> DataFrame:
+                   radius_m: float = 100.0, table_path: str | None = None, replace: bool = False) -> DataFrame:
     """The whole batch run over landed rows (``lat``, ``lon`` text and
     other columns).
 
@@ -94,15 +95,16 @@ def run_enrichment(points_raw: DataFrame, gazetteer: DataFrame, out_dir: str, ta
     exports them as a CSV folder and writes both reports from the stored table.
     The enrichment runs once: the table write materializes it and every other
     output reads the table.  A failed table write raises before any report is
-    written.  Returns the quality figures as written."""
+    written.  Outputs already in ``out_dir`` are replaced only with
+    ``replace=True``.  Returns the quality figures as written."""
     spark = points_raw.sparkSession
     out_dir = out_dir.rstrip("/")
     loaded = Observation("load")
     enriched = _typed(spatial.reverse_geocode(validate_points(points_raw, loaded), gazetteer, radius_m))
     stored = replace_table(enriched, table, table_path or f"{out_dir}/table")
     log.info("loaded %s raw rows", loaded.get.get("raw_rows"))
-    write_csv(stored, f"{out_dir}/{ENRICHED_EXPORT}")
-    _, quality_path = write_reports(stored, out_dir)
+    write_csv(stored, f"{out_dir}/{ENRICHED_EXPORT}", replace=replace)
+    _, quality_path = write_reports(stored, out_dir, replace=replace)
     return read_csv(spark, quality_path, QUALITY_STATS)
 
 
@@ -114,17 +116,18 @@ def run_enrichment_job(spark: SparkSession, data_dir: str, out_dir: str | None =
 
 
 def run_csv_enrichment(spark: SparkSession, csv_path: str, gazetteer_path: str, out_dir: str,
-                       table: str = ENRICHED_TABLE, radius_m: float = 100.0) -> DataFrame:
+                       table: str = ENRICHED_TABLE, radius_m: float = 100.0, replace: bool = False) -> DataFrame:
     """``run_enrichment`` over a CSV file or folder of landed points (any
     header case and padding; ``lat`` and ``lon`` required) and a parquet
     gazetteer."""
     return run_enrichment(scan_points_csv(spark, csv_path), spark.read.parquet(gazetteer_path), out_dir, table,
-                          radius_m)
+                          radius_m, replace=replace)
 
 
 def run_lookup_enrichment(points_raw: DataFrame, transport: Callable[[str, float], tuple[int, str]],
                           out_dir: str, table: str = ENRICHED_TABLE, run_id: int = 1,
-                          concurrency: int | None = None, sleep: Callable[[float], None] | None = None) -> DataFrame:
+                          concurrency: int | None = None, sleep: Callable[[float], None] | None = None,
+                          replace: bool = False) -> DataFrame:
     """The batch run with a lookup service instead of the gazetteer join.
 
     Validated points are packed into requests of at most 100 points and
@@ -139,7 +142,7 @@ def run_lookup_enrichment(points_raw: DataFrame, transport: Callable[[str, float
     requests = (lookup.batch_requests(points)
                 .select(F.col("batch_no").alias("batch_id"), F.lit(run_id).cast("long").alias("run_id"),
                         F.current_timestamp().alias("created_at"), "request"))
-    requests.write.mode("overwrite").parquet(f"{out_dir}/requests")
+    requests.write.mode("overwrite" if replace else "errorifexists").parquet(f"{out_dir}/requests")
     batches = spark.read.parquet(f"{out_dir}/requests")
     kwargs = {"sleep": sleep} if sleep else {}
     attempts = lookup.send_batches(batches, transport, concurrency=concurrency, **kwargs)
@@ -147,6 +150,6 @@ def run_lookup_enrichment(points_raw: DataFrame, transport: Callable[[str, float
     logged = spark.read.parquet(f"{out_dir}/attempts")
     enriched = _typed(lookup.enrich_from_log(batches, logged).select(*ENRICHED_COLUMNS))
     stored = replace_table(enriched, table, f"{out_dir}/table")
-    write_csv(stored, f"{out_dir}/{ENRICHED_EXPORT}")
-    _, quality_path = write_reports(stored, out_dir)
+    write_csv(stored, f"{out_dir}/{ENRICHED_EXPORT}", replace=replace)
+    _, quality_path = write_reports(stored, out_dir, replace=replace)
     return read_csv(spark, quality_path, QUALITY_STATS)

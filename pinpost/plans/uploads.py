@@ -29,8 +29,8 @@ def load_upload_files(spark: SparkSession, data_dir: str, log_dir: str | None =
     (a fresh folder under the checkpoint folder when ``log_dir`` is not given)."""
     loaded = load_uploads(read_table(spark, data_dir, UPLOAD_LINES))
     log_dir = (log_dir or scratch_path(spark, "upload_load")).rstrip("/")
-    loaded.rejected_files.write.mode("overwrite").parquet(f"{log_dir}/quarantine")
-    loaded.line_counts.write.mode("overwrite").parquet(f"{log_dir}/line_counts")
+    loaded.rejected_files.write.parquet(f"{log_dir}/quarantine")
+    loaded.line_counts.write.parquet(f"{log_dir}/line_counts")
     return loaded.rows
 
 

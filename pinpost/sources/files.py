@@ -24,11 +24,13 @@ _CSV_OPTIONS = {
 }
 
 
-def write_csv(df: DataFrame, path: str, single_file: bool = False) -> None:
-    """Write ``df`` as a CSV folder with a header, replacing earlier contents.
-    ``single_file`` gathers the rows into one part file (small reports only)."""
+def write_csv(df: DataFrame, path: str, single_file: bool = False, replace: bool = False) -> None:
+    """Write ``df`` as a CSV folder with a header.  An existing folder is
+    replaced only with ``replace=True``; otherwise the write fails rather
+    than remove anything.  ``single_file`` gathers the rows into one part
+    file (small reports only)."""
     out = df.coalesce(1) if single_file else df
-    out.write.mode("overwrite").options(**_CSV_OPTIONS).csv(path)
+    out.write.mode("overwrite" if replace else "errorifexists").options(**_CSV_OPTIONS).csv(path)
 
 
 # Reading compares every parsed value with ``nullValue``.  An unquoted empty

@@ -5,6 +5,7 @@ import pytest
 from pinpost.operators import reports
 from pinpost.schemas import ENRICHED
 
+# A made-up enriched table with hand-computed figures.
 ROWS = [
     (51.1, 0.1, "A", "X", "D1", "H1", 10.0),
     (51.2, 0.2, "A", "X", "D1", "H1", 20.0),

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from pinpost.schemas import ENRICHED, QUALITY_STATS, TOP_POSTCODES
 from pinpost.sources.files import read_csv, replace_table, write_csv
 
+# Made-up rows with awkward text for the round trip.
 TRICKY = [
     (51.5, -0.0, "A 1", "Town, \"Old\"", " edge ", "Môn-y-ĉ", 12.5),
     (1e-7, 179.999999, "", "", "tab\tinside", "quote \"\" twice", 0.0),
@@ -18,7 +19,9 @@ def test_csv_round_trip_keeps_text_nulls_and_doubles(spark, scratch):
     df = spark.createDataFrame(TRICKY, ENRICHED)
     path = f"{scratch}/out.csv"
     write_csv(df, path)
-    write_csv(df, path)  # replacing, not appending
+    with pytest.raises(Exception):
+        write_csv(df, path)  # an existing folder is never removed unasked
+    write_csv(df, path, replace=True)  # replacing, not appending
     back = read_csv(spark, path, ENRICHED).collect()
     assert sorted(map(tuple, back), key=repr) == sorted(TRICKY, key=repr)
 

@@ -7,6 +7,7 @@ from pinpost.functions.coordinates import MISSING_TOKENS
 from pinpost.operators import validate
 from pinpost.sources.files import scan_points_csv
 
+# A made-up landed file with deliberately broken values.
 DIRTY_CSV = """ LAT ,Lon,Source
 51.5,-0.12,a
 51.5,-0.12,a
