@@ -295,12 +295,16 @@ def resume_run(batches: DataFrame, attempt_log_path: str, transport: Callable[[s
 
 def batch_requests(points: DataFrame, batch_size: int = BATCH_SIZE, rows_per_bucket: int = 1_000_000,
                    buckets: int | None = None) -> DataFrame:
-    """Pack points (``latitude``, ``longitude``; repeats kept) into request
-    documents of at most ``batch_size`` points: ``batch_no, n_points, request``.
-
-    Rows are spread over hash buckets of about ``rows_per_bucket`` rows; inside
-    a bucket a deterministic row number cuts consecutive batches, so a retried
-    task rebuilds exactly the same requests and no global ordering is needed."""
+    """Pack the ``(longitude, latitude)`` of every row of ``points`` into
+    request documents of at most ``batch_size`` points: ``batch_no,
+    n_points, request``.
+
+    Rows are spread over hash buckets of about ``rows_per_bucket`` rows by all
+    their columns; inside a bucket a deterministic row number cuts
+    consecutive batches, so a retried task rebuilds exactly the same requests
+    and no global ordering is needed.  Pass distinct rows (validated rows
+    are): then a coordinate repeated millions of times, differing in its other
+    columns, spreads over all buckets instead of loading one task."""
     if buckets is None:
         n = points.count()
         buckets = max(1, -(-n // rows_per_bucket))

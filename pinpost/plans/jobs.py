@@ -138,8 +138,7 @@ def run_lookup_enrichment(points_raw: DataFrame, transport: Callable[[str, float
     Returns the quality figures as written."""
     spark = points_raw.sparkSession
     out_dir = out_dir.rstrip("/")
-    points = validate_points(points_raw).select("latitude", "longitude")
-    requests = (lookup.batch_requests(points)
+    requests = (lookup.batch_requests(validate_points(points_raw))
                 .select(F.col("batch_no").alias("batch_id"), F.lit(run_id).cast("long").alias("run_id"),
                         F.current_timestamp().alias("created_at"), "request"))
     requests.write.mode("overwrite" if replace else "errorifexists").parquet(f"{out_dir}/requests")

@@ -96,7 +96,7 @@ def lookup_vs_join_agreement(spark: SparkSession, data_dir: str, radius_m: float
 
 def build_lookup_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validated points packed into request documents of at most 100 points."""
-    return lookup.batch_requests(validate_points(read_table(spark, data_dir, POINT_ROWS)).select("latitude", "longitude"))
+    return lookup.batch_requests(validate_points(read_table(spark, data_dir, POINT_ROWS)))
 
 
 def lookup_retry_waits(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,6 +14,16 @@ from pinpost.sources.tables import POINT_ROWS, POSTCODE_CENTROIDS, read_table
 from pinpost.streaming.sources import read_table_stream, run_until_caught_up
 
 
+def dedup_stream(rows: DataFrame, text_columns: tuple[str, ...] = ("note",)) -> DataFrame:
+    """Drop rows equal in every column to one seen before in the stream.
+
+    Long free-text columns enter the deduplication key as SHA-256 digests,
+    so the state keeps 32 bytes for them however long the text is."""
+    digests = {f"_{c}_key": F.sha2(F.col(c), 256) for c in text_columns if c in rows.columns}
+    keys = [c for c in rows.columns if c not in text_columns] + list(digests)
+    return rows.withColumns(digests).dropDuplicates(keys).drop(*digests)
+
+
 def enriched_point_stream(points: DataFrame, gazetteer: DataFrame, radius_m: float = 100.0,
                           keep_columns: bool = False) -> DataFrame:
     """Validate and enrich a stream of landed rows.
@@ -21,7 +31,7 @@ def enriched_point_stream(points: DataFrame, gazetteer: DataFrame, radius_m: flo
     Rows equal in every column to one already seen are dropped (the
     deduplication state lives in the checkpoint); the gazetteer is a static
     side, joined by grid cell as in the batch job."""
-    valid = keep_numeric_coordinates(points).dropDuplicates()
+    valid = dedup_stream(keep_numeric_coordinates(points))
     enriched = spatial.attach_nearest_postcode(valid, gazetteer, radius_m)
     return enriched if keep_columns else enriched.select(*ENRICHED_COLUMNS)
 

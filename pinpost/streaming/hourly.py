@@ -10,6 +10,7 @@ from pinpost.operators import spatial
 from pinpost.operators.validate import keep_numeric_coordinates
 from pinpost.session import scratch_path
 from pinpost.sources.tables import POINT_ROWS, POSTCODE_CENTROIDS, read_table
+from pinpost.streaming.enrich import dedup_stream
 from pinpost.streaming.sources import read_table_stream, run_until_caught_up
 
 MAX_LATENESS = "48 hours"
@@ -27,8 +28,7 @@ def hourly_postcode_counts(points: DataFrame, gazetteer: DataFrame, radius_m: fl
     on_time = points.where(
         F.col("recorded_at").isNotNull()
         & (F.unix_micros("received_at") - F.unix_micros("recorded_at") <= max_lateness_hours * 3_600_000_000))
-    valid = (keep_numeric_coordinates(on_time)
-             .withWatermark("recorded_at", f"{max_lateness_hours} hours").dropDuplicates())
+    valid = dedup_stream(keep_numeric_coordinates(on_time).withWatermark("recorded_at", f"{max_lateness_hours} hours"))
     matched = spatial.attach_nearest_postcode(valid, gazetteer, radius_m, attributes=[]).where(
         F.col("postcode").isNotNull())
     return (matched.groupBy(F.window("recorded_at", "1 hour"), "postcode").agg(F.count(F.lit(1)).alias("points"))
