@@ -223,9 +223,9 @@ def candidate_postcodes(points: DataFrame, gazetteer: DataFrame, radius_m: float
     joined = _with_trig(_join_cells(coords, cells, "latitude", "longitude", radius_m, broadcast), "latitude",
                         "longitude", radius_m)
     ranked = F.slice(F.array_sort(_distances(radius_m)), 1, k)
-    return (joined.select("latitude", "longitude", F.posexplode(ranked).alias("pos", "c"))
-            .select("latitude", "longitude", (F.col("pos") + 1).alias("rank"),
-                    F.col("c.postcode").alias("postcode"), F.col("c.distance").alias("distance")))
+    rows = F.transform(ranked, lambda c, i: F.struct((i + 1).alias("rank"), c["postcode"].alias("postcode"),
+                                                     c["distance"].alias("distance")))
+    return joined.select("latitude", "longitude", F.inline(rows))
 
 
 def widening_nearest(points: DataFrame, gazetteer: DataFrame,
