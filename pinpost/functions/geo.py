@@ -9,8 +9,6 @@ which lets a cubic grid find every candidate pair with an equi-join.
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -65,7 +63,3 @@ def reach_cells(lat, lon, radius_m: float) -> Column:
         F.struct((lows[0] + i).alias("cx"), (lows[1] + j).alias("cy"), (lows[2] + k).alias("cz"))
         for i in (0, 1) for j in (0, 1) for k in (0, 1)
     ])
-
-
-def degrees_per_metre_lat() -> float:
-    return 180.0 / (math.pi * EARTH_RADIUS_M)

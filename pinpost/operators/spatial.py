@@ -91,11 +91,6 @@ def estimate_cell_table_bytes(gazetteer: DataFrame) -> int:
     return _measure(gazetteer, [])[0]
 
 
-def estimate_attribute_table_bytes(gazetteer: DataFrame, attributes: list[str]) -> int:
-    """Measured upper estimate of the broadcast size of ``postcode_attributes``."""
-    return _measure(gazetteer, attributes)[1]
-
-
 def choose_broadcast(gazetteer: DataFrame, strategy: str = "auto",
                      budget_bytes: int = DEFAULT_BROADCAST_BUDGET_BYTES) -> bool:
     """Whether to broadcast the cell table: ``broadcast``/``shuffle`` force a

@@ -25,7 +25,6 @@ ENRICHED = T.StructType([
 ])
 
 ENRICHED_COLUMNS = [f.name for f in ENRICHED.fields]
-ATTRIBUTE_COLUMNS = ["postcode", "country", "admin_district", "nhs_ha", "distance"]
 
 TOP_POSTCODES = T.StructType([
     T.StructField("postcode", T.StringType()),

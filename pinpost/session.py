@@ -67,15 +67,6 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def local_path(path: str) -> str:
-    """Strip a ``file:`` scheme so Python can open a local path."""
-    if path.startswith("file:"):
-        path = path[len("file:"):]
-        while path.startswith("//"):
-            path = path[1:]
-    return os.path.normpath(path)
-
-
 def ship_package(spark: SparkSession) -> None:
     """Make this package importable by Python workers: zip it once per
     context and distribute it with ``addPyFile``.  Needed before operators

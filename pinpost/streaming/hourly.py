@@ -13,9 +13,6 @@ from pinpost.sources.tables import POINT_ROWS, POSTCODE_CENTROIDS, read_table
 from pinpost.streaming.enrich import dedup_stream
 from pinpost.streaming.sources import read_table_stream, run_until_caught_up
 
-MAX_LATENESS = "48 hours"
-
-
 def hourly_postcode_counts(points: DataFrame, gazetteer: DataFrame, radius_m: float = 100.0,
                            max_lateness_hours: int = 48) -> DataFrame:
     """Matched points per tumbling UTC hour of recording and postcode.

@@ -1,20 +1,17 @@
 """Approximate queries stay within their stated error bounds of the exact
 answers."""
 
-import pytest
 from pyspark.sql import functions as F
 
 from pinpost.functions.calendar import utc_date
 from pinpost.plans import enrichment, stored
 
-
 def test_distinct_postcodes_within_3_percent(spark, sf001):
     table = spark.read.parquet(f"{sf001}/geocoded_points.parquet")
     exact = table.agg(F.count_distinct("postcode")).first()[0]
     approx = stored.approx_distinct_postcodes(spark, sf001).first()[0]
     assert abs(approx - exact) <= 0.03 * exact
 
-
 def test_quantile_ranks(spark, sf001):
     d = sorted(r[0] for r in spark.read.parquet(f"{sf001}/geocoded_points.parquet")
                .where("distance IS NOT NULL").select("distance").collect())
@@ -26,7 +23,6 @@ def test_quantile_ranks(spark, sf001):
         hi = max(i for i, x in enumerate(d) if x == v) + 1
         assert lo - 0.01 * n <= q * n <= hi + 0.01 * n
 
-
 def test_heavy_hitters(spark, sf001):
     table = spark.read.parquet(f"{sf001}/geocoded_points.parquet").where("postcode IS NOT NULL")
     m = table.count()
@@ -40,7 +36,6 @@ def test_heavy_hitters(spark, sf001):
     for p, c in got.items():
         assert abs(c - exact[p]) <= 0.0005 * m
 
-
 def test_daily_devices_within_3_percent(spark, sf001):
     raw = spark.read.parquet(f"{sf001}/point_rows.parquet")
     exact = {r.day: r.n for r in raw.groupBy(utc_date("received_at").alias("day"))
@@ -50,7 +45,6 @@ def test_daily_devices_within_3_percent(spark, sf001):
     for day, n in exact.items():
         assert abs(got[day] - n) <= 0.03 * n + 1e-9
 
-
 def test_unmatched_share_of_busy_devices(spark, sf001):
     rows = enrichment.enriched_points(spark, sf001)
     total = rows.count()
