@@ -48,6 +48,17 @@ def start_hourly_counts(counts: DataFrame, out_path: str, checkpoint_path: str,
     return writer.start()
 
 
+def start_final_hourly_counts(counts: DataFrame, out_path: str, checkpoint_path: str,
+                              available_now: bool = False) -> StreamingQuery:
+    """Write each window's count once, when it is final: in append mode a
+    window is emitted after the watermark passes its end, i.e. when no row on
+    time for it can still arrive.  The file sink commits every window once."""
+    writer = (counts.writeStream.format("parquet").outputMode("append")
+              .option("checkpointLocation", checkpoint_path))
+    writer = writer.trigger(availableNow=True) if available_now else writer
+    return writer.start(out_path)
+
+
 def latest_counts(spark: SparkSession, out_path: str) -> DataFrame:
     """The current count of every (window, postcode) written so far."""
     written = spark.read.parquet(out_path)

@@ -104,3 +104,21 @@ def test_hourly_counts_in_arrival_order(spark, sf001, scratch):
     got = rows_of_spark(hourly.latest_counts(spark, f"{scratch}/out"))
     want = rows_of_duck(duck(sf001), by_query()["stream_postcode_hourly_counts"])
     assert_same_rows(got, want)
+
+
+def test_final_hourly_counts_are_emitted_once_and_final(spark, sf001, scratch):
+    source = f"{scratch}/in"
+    names = split_files(f"{sf001}/point_rows.parquet", source, 4, order_by="received_at")
+    schema = spark.read.parquet(f"{sf001}/point_rows.parquet").schema
+    gaz = spark.read.parquet(f"{sf001}/postcode_centroids.parquet")
+    for batch in (names[:2], names[2:]):
+        arrive(source, batch)
+        stream = read_folder_stream(spark, source, schema, max_files_per_trigger=1)
+        counts = hourly.hourly_postcode_counts(stream, gaz)
+        run_until_caught_up(hourly.start_final_hourly_counts(counts, f"{scratch}/final", f"{scratch}/ck", True))
+    final = spark.read.parquet(f"{scratch}/final").collect()
+    keys = [(r.window_start, r.postcode) for r in final]
+    assert final and len(keys) == len(set(keys))
+    want = {(r[0], r[2]): r[3] for r in rows_of_duck(duck(sf001), by_query()["stream_postcode_hourly_counts"])[1]}
+    for r in final:
+        assert want[(r.window_start.replace(tzinfo=None), r.postcode)] == r.points
