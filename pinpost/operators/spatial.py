@@ -56,8 +56,13 @@ def postcode_cells(gazetteer: DataFrame, radius_m: float = DEFAULT_RADIUS_M) ->
     entry = F.struct(F.col("postcode").alias("postcode"), phi.alias("phi"), lam.alias("lam"),
                      F.cos(phi).alias("cos_phi"))
     exploded = g.select(entry.alias("c"), F.explode(reach_cells("latitude", "longitude", radius_m)).alias("cell"))
-    return (exploded.groupBy(F.col("cell.cx").alias("_cx"), F.col("cell.cy").alias("_cy"), F.col("cell.cz").alias("_cz"))
-            .agg(F.collect_list("c").alias("candidates")))
+    # Grouped by the cell as one struct key, so the table is not already
+    # partitioned the way the join needs: a shuffled join then reads both
+    # sides from their own exchanges, which lets adaptive execution split a
+    # cell that holds a large share of the points.
+    grouped = exploded.groupBy("cell").agg(F.collect_list("c").alias("candidates"))
+    return grouped.select(F.col("cell.cx").alias("_cx"), F.col("cell.cy").alias("_cy"),
+                          F.col("cell.cz").alias("_cz"), "candidates")
 
 
 def postcode_attributes(gazetteer: DataFrame, attributes: list[str]) -> DataFrame:
