@@ -17,8 +17,8 @@ a nested-loop join, so the search is turned into an equi-join:
 One point row in gives one row out, so repeats and unmatched points are kept
 without a join back.  The gazetteer is bounded (a country's postcodes), so the
 cell table is broadcast when its measured size fits a budget and the point
-side is never shuffled; otherwise both sides are shuffled on the cell key and
-adaptive execution splits hot cells.
+side is never shuffled for the join; otherwise both sides are shuffled on the
+cell key, each from its own exchange, so adaptive skew handling can apply.
 """
 
 from __future__ import annotations
