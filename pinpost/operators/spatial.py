@@ -18,7 +18,9 @@ One point row in gives one row out, so repeats and unmatched points are kept
 without a join back.  The gazetteer is bounded (a country's postcodes), so the
 cell table is broadcast when its measured size fits a budget and the point
 side is never shuffled for the join; otherwise both sides are shuffled on the
-cell key, each from its own exchange, so adaptive skew handling can apply.
+cell key plus a salt hashed from each point row, with the cell table repeated
+per salt, so a cell holding a large share of the points spreads over many
+tasks.
 """
 
 from __future__ import annotations
@@ -149,25 +151,35 @@ _TRIG = ["_phi", "_lam", "_cos_phi", "_dlam"]
 
 
 def _join_cells(points: DataFrame, cells: DataFrame, lat: str, lon: str, radius_m: float,
-                broadcast: bool) -> DataFrame:
+                broadcast: bool, salt_buckets: int = 1) -> DataFrame:
     keyed = points.withColumns({
         k: F.when(in_range(lat, lon), v) for k, v in zip(_CELL_KEYS, home_cell(lat, lon, radius_m))})
+    if broadcast:
+        return keyed.join(F.broadcast(cells), _CELL_KEYS, "left").drop(*_CELL_KEYS)
     # Beyond the broadcast budget: shuffle both sides on the cell key and build
     # the per-partition hash table from the (bounded) cell side, so the large
-    # point side is never sorted; adaptive execution splits skewed cells.
-    side = F.broadcast(cells) if broadcast else cells.hint("shuffle_hash")
-    return keyed.join(side, _CELL_KEYS, "left").drop(*_CELL_KEYS)
+    # point side is never sorted.  A cell may hold a large share of the points,
+    # so each point row gets a salt hashed from all its columns (deterministic,
+    # so a retried task sends every row to the same partition again) and the
+    # cell table is repeated once per salt: a hot cell spreads over
+    # ``salt_buckets`` partitions.
+    salted = keyed.withColumn("_salt", F.pmod(F.xxhash64(*[F.col(c) for c in points.columns]), F.lit(salt_buckets)))
+    copies = cells.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salt_buckets - 1)).cast("array<bigint>")))
+    keys = [*_CELL_KEYS, "_salt"]
+    return salted.join(copies.hint("shuffle_hash"), keys, "left").drop(*keys)
 
 
 def attach_nearest_postcode(points: DataFrame, gazetteer: DataFrame, radius_m: float = DEFAULT_RADIUS_M,
                             lat: str = "latitude", lon: str = "longitude", strategy: str = "auto",
                             budget_bytes: int = DEFAULT_BROADCAST_BUDGET_BYTES,
-                            attributes: list[str] | None = None) -> DataFrame:
+                            attributes: list[str] | None = None, salt_buckets: int = 16) -> DataFrame:
     """Add ``postcode``, the attributes and ``distance`` (metres) of the
     nearest postcode within ``radius_m`` to every row of ``points``.
 
     Rows without a match, out of range or with null coordinates get nulls.
-    Every other column is kept and the row count never changes.  The
+    Every other column is kept and the row count never changes.  When the
+    join is shuffled, ``salt_buckets`` spreads each cell over that many
+    partitions (rows equal in every column share one).  The
     attributes are looked up by postcode after the nearest one is chosen,
     from a table broadcast when its measured size fits ``budget_bytes``."""
     attributes = ATTRIBUTES if attributes is None else attributes
@@ -176,7 +188,7 @@ def attach_nearest_postcode(points: DataFrame, gazetteer: DataFrame, radius_m: f
     cell_bytes, table_bytes = _measure(gazetteer, attributes) if strategy == "auto" else (0, 0)
     broadcast = strategy == "broadcast" or (strategy == "auto" and cell_bytes <= budget_bytes)
     cells = postcode_cells(gazetteer, radius_m)
-    joined = _with_trig(_join_cells(points, cells, lat, lon, radius_m, broadcast), lat, lon, radius_m)
+    joined = _with_trig(_join_cells(points, cells, lat, lon, radius_m, broadcast, salt_buckets), lat, lon, radius_m)
     best = F.array_min(_distances(radius_m))
     out = (joined.withColumn("_best", best).drop("candidates", *_TRIG)
            .withColumns({"postcode": F.col("_best.postcode"), "distance": F.col("_best.distance")})
@@ -193,9 +205,10 @@ def attach_nearest_postcode(points: DataFrame, gazetteer: DataFrame, radius_m: f
 def reverse_geocode(points: DataFrame, gazetteer: DataFrame, radius_m: float = DEFAULT_RADIUS_M,
                     strategy: str = "auto", budget_bytes: int = DEFAULT_BROADCAST_BUDGET_BYTES) -> DataFrame:
     """Enriched rows: ``latitude, longitude, postcode, country,
-    admin_district, nhs_ha, distance``; one per input row, other columns dropped."""
-    base = points.select("latitude", "longitude")
-    out = attach_nearest_postcode(base, gazetteer, radius_m, strategy=strategy, budget_bytes=budget_bytes)
+    admin_district, nhs_ha, distance``; one per input row, other columns
+    dropped (after the join, so a shuffled join can salt by whole rows; column
+    pruning keeps them out of the shuffle)."""
+    out = attach_nearest_postcode(points, gazetteer, radius_m, strategy=strategy, budget_bytes=budget_bytes)
     return out.select("latitude", "longitude", "postcode", *ATTRIBUTES, "distance")
 
 
@@ -220,7 +233,7 @@ def candidate_postcodes(points: DataFrame, gazetteer: DataFrame, radius_m: float
     coords = distinct_coordinates(points).where(in_range("latitude", "longitude"))
     broadcast = choose_broadcast(gazetteer, strategy)
     cells = postcode_cells(gazetteer, radius_m)
-    joined = _with_trig(_join_cells(coords, cells, "latitude", "longitude", radius_m, broadcast), "latitude",
+    joined = _with_trig(_join_cells(coords, cells, "latitude", "longitude", radius_m, broadcast, 16), "latitude",
                         "longitude", radius_m)
     ranked = F.slice(F.array_sort(_distances(radius_m)), 1, k)
     rows = F.transform(ranked, lambda c, i: F.struct((i + 1).alias("rank"), c["postcode"].alias("postcode"),

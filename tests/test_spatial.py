@@ -129,3 +129,27 @@ def test_row_count_and_radius_laws(spark, sf001):
     out = reverse_geocode_points(spark, sf001)
     assert out.count() == validate_points(spark.read.parquet(f"{sf001}/point_rows.parquet")).count()
     assert out.where(F.col("distance") > 100).count() == 0
+
+
+def test_hot_cell_spreads_over_partitions(spark, sf0001):
+    # A made-up feed where one coordinate holds a third of the rows (distinct
+    # rows, as validation leaves them).
+    n = 30_000
+    pts = spark.range(n).select(
+        F.col("id"),
+        F.when(F.col("id") % 3 == 0, F.lit(51.471248)).otherwise(50.0 + (F.col("id") % 1000) * 0.005).alias("latitude"),
+        F.when(F.col("id") % 3 == 0, F.lit(-0.013434)).otherwise(-1.0 + (F.col("id") % 997) * 0.004).alias("longitude"))
+    gaz = spark.read.parquet(f"{sf0001}/postcode_centroids.parquet")
+    joined = spatial.attach_nearest_postcode(pts, gaz, strategy="shuffle", attributes=[])
+    # Keep the shuffle's own partitions visible (no merging of small ones).
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        sizes = [r["count"] for r in joined.groupBy(F.spark_partition_id().alias("p")).count().collect()]
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    assert sum(sizes) == n
+    assert max(sizes) < n / 3
+    hot = joined.where(F.col("id") % 3 == 0).select("postcode", "distance").distinct().collect()
+    assert len(hot) == 1 and hot[0].postcode == "QA1 0AA" and hot[0].distance < 1e-6
+    broadcast = spatial.attach_nearest_postcode(pts, gaz, strategy="broadcast", attributes=[])
+    assert joined.exceptAll(broadcast).count() == 0 and broadcast.exceptAll(joined).count() == 0
