@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Iterable, Iterator
 
 import pyarrow as pa
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
@@ -38,6 +40,16 @@ def slices(batches: Iterable[pa.RecordBatch], column: str) -> Iterator[pa.Record
             yield batch.slice(start, step)
 
 
+def in_sections(df: DataFrame, key: str, count: int, name: str) -> DataFrame:
+    """``df`` with an integer column ``name`` that cuts the order by ``key`` (double)
+    into at most ``count`` sections of about equal numbers of rows."""
+    ends = df.approxQuantile(key, [i / count for i in range(1, count)], 0.1 / count) if count > 1 else []
+    if not ends:
+        return df.withColumn(name, F.lit(0))
+    cut = Bucketizer(splits=[-math.inf, *sorted(set(ends)), math.inf], inputCol=key, outputCol=name)
+    return cut.transform(df).withColumn(name, F.col(name).cast("int"))
+
+
 def append_columns(df: DataFrame, text: str, fields: list[StructField],
                    compute: Callable[[list[str]], list[Iterable]]) -> DataFrame:
     """``df`` with new columns computed from the column ``text``.

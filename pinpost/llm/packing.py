@@ -16,11 +16,10 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import zstandard
-from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pinpost.llm.batches import read_table, slices, stored
+from pinpost.llm.batches import in_sections, read_table, slices, stored
 from pinpost.llm.tokenizer import codec, default_file, read_definition
 from pinpost.session import ship_package
 
@@ -112,9 +111,7 @@ def pack_documents(docs: DataFrame, tokenizer_path: str | None = None, end_id: i
     lines = stored(_tokenized(docs, tokenizer_path or default_file("word_bpe_49k.json"), end_id), "token-ids")
     # Sections of the curve with about the same number of documents, each sorted by one task.
     sections = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    places = lines.approxQuantile("key", [i / sections for i in range(1, sections)], 0.1 / sections)
-    cut = Bucketizer(splits=[-math.inf, *sorted(set(places)), math.inf], inputCol="key", outputCol="section")
-    lines = cut.transform(lines).withColumn("section", F.col("section").cast("int"))
+    lines = in_sections(lines, "key", sections, "section")
     starts, total = {}, 0
     for row in lines.groupBy("section").agg(F.sum("n_tokens").alias("n")).orderBy("section").collect():
         starts[row["section"]], total = total, total + row["n"]
