@@ -73,6 +73,19 @@ def append_columns(df: DataFrame, text: str, fields: list[StructField],
     return df.select(*[F.col(f"`{f.name}`") for f in kept]).mapInArrow(run, schema)
 
 
+def keep_rows(df: DataFrame, text: str, keep: Callable[[list[str]], Iterable[bool]]) -> DataFrame:
+    """The rows of ``df`` for which ``keep``, given a list of texts (null: empty),
+    is true.  Rows aren't moved, and columns are unchanged."""
+    ship_package(df.sparkSession)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in slices(batches, text):
+            wanted = keep([t or "" for t in part.column(text).to_pylist()])
+            yield part.filter(pa.array([bool(w) for w in wanted], pa.bool_()))
+
+    return df.mapInArrow(run, df.schema)
+
+
 def _arrow_type(field: StructField) -> pa.DataType:
     from pyspark.sql.pandas.types import to_arrow_type
 
