@@ -26,6 +26,9 @@ from pyspark.sql.types import ArrayType, LongType, StringType, StructField, Stru
 
 from pinpost.llm.batches import append_columns, read_table
 
+# For trying things out; whoever knows the key can turn surrogates back.
+SAMPLE_KEY = "set a secret of your own"
+
 # Sets of characters that replace each other.
 ALPHABETS = ["0123456789", "aeiou", "bcdfghjklmnpqrstvwxyz", "àáâãäåæèéêëìíîïòóôõöøùúûü", "çñßðþ",
              "аеиоуыэюя", "бвгджзклмнпрстфхцчшщ", "αεηιουω", "βγδζθκλμνξπρστφχψ"]
@@ -213,7 +216,7 @@ def replace_private_data(docs: DataFrame, key: str) -> DataFrame:
     return append_columns(docs, "text", [StructField("text", StringType()), StructField("replaced", ArrayType(span))], run)
 
 
-def surrogate_texts(spark: SparkSession, data_dir: str, key: str = "set a secret of your own") -> DataFrame:
+def surrogate_texts(spark: SparkSession, data_dir: str, key: str = SAMPLE_KEY) -> DataFrame:
     """Every document with surrogates for the personal data in it."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
     return replace_private_data(docs, key).select("doc_id", "text", F.size("replaced").alias("n_replaced"), "replaced")
