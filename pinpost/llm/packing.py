@@ -79,7 +79,7 @@ def _tokenized(docs: DataFrame, tokenizer_path: str, end_id: int) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         coder, pack = codec(definition.value), zstandard.ZstdCompressor(1).compress
-        size = 1 + max(coder.slow.get_vocab_size(), end_id)
+        size = max(coder.size, end_id + 1)
         vectors = np.random.default_rng(11).standard_normal((size, DIMENSIONS), np.float32)
         for part in slices(batches, "text"):
             ids = [np.append(coder.encode(t or ""), np.uint32(end_id)).astype("<u4")

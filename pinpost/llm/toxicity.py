@@ -30,6 +30,8 @@ THRESHOLD = 0.7
 BUCKETS = 1 << 21
 WIDTHS, FILTERS, SIZE = (1, 2, 3), 8, 8
 EPOCHS, BATCH, RATE = 6, 64, 0.01
+# A word in fewer training texts counts as never seen.
+LEAST_TEXTS = 2
 # A text of every so many is used for the thresholds instead of the weights.
 CALIBRATION = 4
 # A language needs as many toxic texts there for a threshold of its own.
@@ -73,7 +75,7 @@ class Network:
         """The largest response of each filter in each text (rows of ``embedding``)."""
         if self.responses is None:  # of every embedding at every place of every filter
             self.responses = [[self.embedding @ part for part in own] for own in self.filters]
-        gap = np.zeros(max(WIDTHS), np.int64)  # so that windows don't reach the next text
+        gap = np.zeros(max(WIDTHS), np.int32)  # so that windows don't reach the next text
         ids = np.concatenate([np.r_[t, gap] for t in texts])
         lengths = np.array([max(1, len(t)) for t in texts])
         starts = np.cumsum([0] + [len(t) + len(gap) for t in texts[:-1]])
@@ -93,7 +95,7 @@ class Network:
         if not texts:
             return np.empty(0)
         found = [buckets(t) for t in texts]
-        own = self.raw([self.row_of[b].astype(np.int64) for b, _ in found]) - self.threshold[[n for _, n in found]]
+        own = self.raw([self.row_of[b] for b, _ in found]) - self.threshold[[n for _, n in found]]
         return 1 / (1 + np.exp(-(own + np.log(THRESHOLD / (1 - THRESHOLD)))))
 
 
@@ -128,23 +130,25 @@ def fit_network(texts: list[np.ndarray], languages: np.ndarray, labels: np.ndarr
     """Train on texts given as buckets.  Without both labels, all scores are alike
     and below the threshold."""
     rng = np.random.default_rng(5)
-    seen, inverse = np.unique(np.concatenate([*texts, np.empty(0, np.uint32)]), return_inverse=True)
+    learned = np.arange(len(texts)) % CALIBRATION != 0
+    counts = np.zeros((2, BUCKETS), np.int32)
+    for text, label, own in zip(texts, labels, learned):
+        if own:
+            counts[int(label), np.unique(text)] += 1
+    seen = np.flatnonzero(counts.sum(0) >= LEAST_TEXTS)
+    counts = np.concatenate([np.zeros((2, 1), np.int32), counts[:, seen]], 1)
     row_of = np.zeros(BUCKETS, np.int32)
     row_of[seen] = np.arange(1, len(seen) + 1)
-    ids = np.split(inverse.astype(np.int64) + 1, np.cumsum([len(t) for t in texts])[:-1]) if texts else []
     embedding = (0.05 * rng.standard_normal((len(seen) + 1, SIZE))).astype(np.float32)
     filters = [(0.2 * rng.standard_normal((w, SIZE, FILTERS))).astype(np.float32) for w in WIDTHS]
     columns = FILTERS * len(WIDTHS)
     net = Network(row_of, embedding, filters, np.zeros(columns, np.float32),
                   np.r_[np.full(columns, 0.2), -1].astype(np.float32), np.full(len(_FUNCTION), 1e3))
-    if len(np.unique(labels)) < 2:
+    if len(np.unique(labels[learned])) < 2:
         return net
-    learned = np.arange(len(ids)) % CALIBRATION != 0
-    counts = [np.bincount(np.concatenate([np.unique(t) for t, own in zip(ids, learned & (labels == y)) if own] or [[0]])
-                          .astype(np.int64), minlength=len(embedding)) for y in (0, 1)]
-    size = [max(1, int((learned & (labels == y)).sum())) for y in (0, 1)]
+    size = [int((learned & (labels == y)).sum()) for y in (0, 1)]
     odds = np.log((counts[1] + 0.5) / (size[1] + 1)) - np.log((counts[0] + 0.5) / (size[0] + 1))
-    embedding[:, 0] = np.clip(odds, -3, 3) * np.minimum(1, (counts[0] + counts[1]) / 10)
+    embedding[:, 0] = np.clip(odds, -3, 3) * np.minimum(1, counts.sum(0) / 10)
     for own in filters:
         own[:, 0] = np.abs(own[:, 0]) + 0.3
     embedding[0] = 0
@@ -153,11 +157,11 @@ def fit_network(texts: list[np.ndarray], languages: np.ndarray, labels: np.ndarr
     train = np.flatnonzero(learned)
     for _ in range(EPOCHS):
         for part in np.array_split(rng.permutation(train), max(1, len(train) // BATCH)):
-            adam.update(*_slopes(net, [ids[i] for i in part], labels[part], balance[part]))
+            adam.update(*_slopes(net, [row_of[texts[i]] for i in part], labels[part], balance[part]))
             embedding[0] = 0
     net.responses = None
     rest = np.flatnonzero(~learned)
-    values = np.concatenate([net.raw([ids[i] for i in p]) for p in np.array_split(rest, -(-len(rest) // 256))])
+    values = np.concatenate([net.raw([row_of[texts[i]] for i in p]) for p in np.array_split(rest, -(-len(rest) // 256))])
     net.threshold[:] = _threshold(values, labels[rest]) if labels[rest].any() else 0.0
     for language in range(len(_FUNCTION)):
         own = languages[rest] == language
@@ -170,7 +174,7 @@ def _slopes(net: Network, texts: list[np.ndarray], labels: np.ndarray,
             weight: np.ndarray) -> tuple[np.ndarray, list[np.ndarray]]:
     """The rows of the embedding that matter for one batch, and the slopes of the
     weighted log loss in the order that Adam holds the weights."""
-    pad = np.zeros(max(WIDTHS), np.int64)
+    pad = np.zeros(max(WIDTHS), np.int32)
     padded = [np.r_[text, pad] for text in texts]
     pooled, places = np.empty((len(texts), len(net.bias)), np.float32), []
     column = np.arange(FILTERS)
