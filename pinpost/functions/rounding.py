@@ -16,8 +16,8 @@ def _col(c) -> Column:
 
 
 def _int_div(a: Column, b: Column) -> Column:
-    """Integral division of a non-negative long by a positive long."""
-    return ((a - F.pmod(a, b)) / b).cast("long")
+    """Integral division of longs, exact at any size."""
+    return F.call_function("div", a, b)
 
 
 def pct2(part, whole) -> Column:

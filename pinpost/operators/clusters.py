@@ -14,8 +14,8 @@ decided between grid cells instead of points:
   level by level, and a pair is dropped as soon as one link between its
   cubes is proven.  Once comparing the points of the undecided pairs costs little
   (or the cubes are centimetre-sized leaves), their points are compared.
-* Components of the cube graph come from iterated minimum-label propagation
-  with pointer jumping, checkpointed every round.
+* Components of the cube graph come from ``connected_components``, whose rounds
+  grow with the logarithm of a chain's length.
 
 Work grows with the number of occupied cubes and with the points lying
 within a few centimetres of the radius from each other, never with the
@@ -30,6 +30,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pinpost.functions.geo import EARTH_RADIUS_M, haversine_m, xyz
+from pinpost.operators.components import connected_components
+from pinpost.operators.skew import lookup
 from pinpost.session import materialize
 
 LEVELS = 12
@@ -71,30 +73,6 @@ def _bounds(delta: list[Column], edge: float) -> tuple[Column, Column]:
     return near, far
 
 
-def connected_components(vertices: DataFrame, edges: DataFrame, max_rounds: int = 64) -> DataFrame:
-    """Label every vertex (``id``) with the smallest id of its component,
-    given undirected ``edges`` (``src``, ``dst``).
-
-    Each round takes the minimum label over a vertex and its neighbours, then
-    jumps every label to its own label's label.  Rounds are checkpointed;
-    the loop stops when no label changes and raises if ``max_rounds`` pass."""
-    both = edges.select("src", "dst").unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-    labels = materialize(vertices.select("id", F.col("id").alias("label")))
-    for _ in range(max_rounds):
-        sent = both.join(labels, both["src"] == labels["id"]).select(F.col("dst").alias("id"), "label")
-        merged = labels.unionByName(sent).groupBy("id").agg(F.min("label").alias("label"))
-        hop = merged.select(F.col("id").alias("_via"), F.col("label").alias("_hop"))
-        jumped = (merged.join(hop, merged["label"] == hop["_via"], "left")
-                  .select("id", F.least("label", F.coalesce("_hop", "label")).alias("label")))
-        jumped = materialize(jumped)
-        changed = (jumped.join(labels.withColumnRenamed("label", "_old"), "id")
-                   .where(F.col("label") != F.col("_old")).limit(1).count())
-        labels = jumped
-        if changed == 0:
-            return labels
-    raise RuntimeError(f"components did not settle within {max_rounds} rounds")
-
-
 def point_clusters(points: DataFrame, radius_m: float = 100.0, levels: int = LEVELS,
                    max_point_pairs: int = 20_000_000) -> DataFrame:
     """Cluster distinct ``(latitude, longitude)`` points (in range, not null)
@@ -106,6 +84,8 @@ def point_clusters(points: DataFrame, radius_m: float = 100.0, levels: int = LEV
     most ``max_point_pairs`` distance evaluations (or the leaves are reached)."""
     chord = chord_of(radius_m)
     edge0 = chord / math.sqrt(3.0)
+    if EARTH_RADIUS_M / edge0 >= _OFFSET:
+        raise ValueError(f"a radius of {radius_m} m is too small: cube numbers would not be unique")
     leaf = edge0 / (1 << levels)
     x, y, z = xyz("latitude", "longitude")
     nodes = points.select("latitude", "longitude").withColumns({
@@ -166,10 +146,9 @@ def point_clusters(points: DataFrame, radius_m: float = 100.0, levels: int = LEV
     edges = linked.unionByName(close).dropDuplicates().select(F.col("a").alias("src"), F.col("b").alias("dst"))
 
     labels = connected_components(cubes.select(F.col("cell").alias("id")), edges)
-    members = nodes.select("latitude", "longitude", "cell").join(
-        labels.withColumnRenamed("id", "cell"), "cell")
+    members = materialize(nodes.select("latitude", "longitude", "cell").join(labels.withColumnRenamed("id", "cell"), "cell"))
     summary = members.groupBy("label").agg(
         F.min(F.struct("latitude", "longitude")).alias("first"), F.count(F.lit(1)).alias("cluster_size"))
-    return members.join(summary, "label").select(
+    return lookup(members, summary, "label").select(
         "latitude", "longitude", F.col("first.latitude").alias("cluster_lat"),
         F.col("first.longitude").alias("cluster_lon"), "cluster_size")

@@ -4,7 +4,7 @@ Every vertex points at a smaller or equal vertex of its component.  A round
 offers the label of each edge's one end to the other end and to the vertex
 that end points at, keeps the smallest offer, and then follows every pointer
 once more.  Pointer chains halve each round, so a chain of n vertices settles
-in about log2(n) rounds.  Rounds are checkpointed, and the loop runs until no
+in about log2(n) rounds.  Every round is written to the shared folder, and the loop runs until no
 label changes: every round but the last lowers some label, so it always ends.
 """
 
@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pinpost.operators.skew import lookup
-from pinpost.session import materialize
+from pinpost.session import write_and_read
 
 
 def _follow(labels: DataFrame, vertices: int) -> DataFrame:
@@ -31,9 +31,9 @@ def connected_components(vertices: DataFrame, edges: DataFrame) -> DataFrame:
     Edges are joined on their ends, so keep the number of edges per vertex
     moderate: join the members of a large group as a tree, not as a star.
     No edges, repeated edges and loops are all allowed."""
-    edges = materialize(edges.where(F.col("src") != F.col("dst"))
-                        .select(F.least("src", "dst").alias("src"), F.greatest("src", "dst").alias("dst")).distinct())
-    labels = materialize(vertices.select("id", F.col("id").alias("label")))
+    edges = write_and_read(edges.where(F.col("src") != F.col("dst"))
+                        .select(F.least("src", "dst").alias("src"), F.greatest("src", "dst").alias("dst")).distinct(), "edges")
+    labels = write_and_read(vertices.select("id", F.col("id").alias("label")), "labels")
     total = F.sum(F.col("label").cast("decimal(38,0)"))
     count, before = labels.agg(F.count(F.lit(1)), total).first()
     if edges.isEmpty():
@@ -45,8 +45,8 @@ def connected_components(vertices: DataFrame, edges: DataFrame) -> DataFrame:
         offers = ends.where(F.col("src_label") != F.col("dst_label")).select(F.explode(F.array(
             *[F.struct(F.col(c).alias("id"), low.alias("label"))
               for c in ("src", "dst", "src_label", "dst_label")])).alias("o")).select("o.*")
-        merged = materialize(labels.unionByName(offers).groupBy("id").agg(F.min("label").alias("label")))
-        labels = materialize(_follow(merged, count))
+        merged = write_and_read(labels.unionByName(offers).groupBy("id").agg(F.min("label").alias("label")), "labels")
+        labels = write_and_read(_follow(merged, count), "labels")
         after = labels.agg(total).first()[0]
         if after == before:
             return labels

@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 from pinpost.functions import responses as R
 from pinpost.functions.calendar import utc_hour
 from pinpost.schemas import LOOKUP_ATTEMPTS
-from pinpost.session import ship_package
+from pinpost.session import materialize, path_exists, ship_package
 
 MAX_ATTEMPTS = 5
 BATCH_SIZE = 100
@@ -280,16 +280,23 @@ def echo_mismatches(batches: DataFrame, attempts: DataFrame) -> DataFrame:
 
 # ---------------------------------------------------------------- sending
 
-def resume_run(batches: DataFrame, attempt_log_path: str, transport: Callable[[str, float], tuple[int, str]],
-               **send_options) -> DataFrame:
-    """Restart a stopped run: send only the batches that are not finished,
-    each from its next attempt number, and append every new attempt to the
-    attempt log at ``attempt_log_path``.  Returns the whole log afterwards."""
+def send_logged(batches: DataFrame, attempt_log_path: str, transport: Callable[[str, float], tuple[int, str]],
+                wave_size: int = 5_000, **send_options) -> DataFrame:
+    """Send the batches that the attempt log at ``attempt_log_path`` doesn't show as
+    finished, each from its next attempt number, and return the whole log.
+
+    Batches go out in waves of about ``wave_size``.  The attempts of a wave are
+    appended to the log before the next wave starts, so a stopped run loses one
+    wave at most, and running this again sends no logged batch twice."""
     spark = batches.sparkSession
-    logged = spark.read.schema(LOOKUP_ATTEMPTS).parquet(attempt_log_path)
-    todo = pending_batches(batches, logged).select("batch_id", "next_attempt").join(
-        batches.select("batch_id", "request"), "batch_id")
-    send_batches(todo, transport, **send_options).write.mode("append").parquet(attempt_log_path)
+    logged = (spark.read.schema(LOOKUP_ATTEMPTS).parquet(attempt_log_path) if path_exists(spark, attempt_log_path)
+              else spark.createDataFrame([], LOOKUP_ATTEMPTS))
+    todo = materialize(pending_batches(batches, logged).select("batch_id", "next_attempt")
+                       .join(batches.select("batch_id", "request"), "batch_id"))
+    waves = max(1, -(-todo.count() // wave_size))
+    for wave in range(waves):
+        part = todo.where(F.pmod(F.xxhash64("batch_id"), F.lit(waves)) == wave)
+        send_batches(part, transport, **send_options).write.mode("append").parquet(attempt_log_path)
     return spark.read.schema(LOOKUP_ATTEMPTS).parquet(attempt_log_path)
 
 

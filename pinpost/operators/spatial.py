@@ -190,15 +190,23 @@ def attach_nearest_postcode(points: DataFrame, gazetteer: DataFrame, radius_m: f
     cells = postcode_cells(gazetteer, radius_m)
     joined = _with_trig(_join_cells(points, cells, lat, lon, radius_m, broadcast, salt_buckets), lat, lon, radius_m)
     best = F.array_min(_distances(radius_m))
-    out = (joined.withColumn("_best", best).drop("candidates", *_TRIG)
+    # As a generator's output, the best match is computed once: a later filter on
+    # the postcode is not pushed below it as a second search.
+    out = (joined.withColumn("_best", F.explode(F.array(best))).drop("candidates", *_TRIG)
            .withColumns({"postcode": F.col("_best.postcode"), "distance": F.col("_best.distance")})
            .drop("_best"))
     if not attributes:
         return out
     table = postcode_attributes(gazetteer, attributes)
     small = strategy == "broadcast" or (strategy == "auto" and table_bytes <= budget_bytes)
-    side = F.broadcast(table) if small else table
-    enriched = out.join(side, out["postcode"] == side["_pc"], "left").drop("_pc")
+    if small:
+        enriched = out.join(F.broadcast(table), F.col("postcode") == F.col("_pc"), "left").drop("_pc")
+    else:  # a busy postcode, and all points without one, spread over many tasks
+        salt = F.pmod(F.xxhash64(*points.columns), F.lit(salt_buckets))
+        copies = table.withColumn("_own", F.explode(F.sequence(F.lit(0), F.lit(salt_buckets - 1)).cast("array<bigint>")))
+        enriched = (out.withColumn("_salt", salt)
+                    .join(copies, (F.coalesce("postcode", F.lit("")) == F.col("_pc")) & (F.col("_salt") == F.col("_own")), "left")
+                    .drop("_pc", "_salt", "_own"))
     return enriched.select(*[c for c in out.columns if c != "distance"], *attributes, "distance")
 
 

@@ -131,7 +131,7 @@ def postcode_daily_counts(spark: SparkSession, data_dir: str, radius_m: float =
             .agg(F.count(F.lit(1)).alias("points")))
 
 
-def approx_daily_devices(spark: SparkSession, data_dir: str, rsd: float = 0.01) -> DataFrame:
+def approx_daily_devices(spark: SparkSession, data_dir: str, rsd: float = 0.005) -> DataFrame:
     """HyperLogLog++ estimate of distinct devices per UTC arrival day."""
     raw = read_table(spark, data_dir, POINT_ROWS)
     return raw.groupBy(utc_date("received_at").alias("day")).agg(

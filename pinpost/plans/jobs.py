@@ -8,6 +8,7 @@ outputs go to a fresh folder under the session's shared checkpoint folder.
 from __future__ import annotations
 
 import logging
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -16,7 +17,7 @@ from pyspark.sql import functions as F
 from pinpost.operators import lookup, reports, spatial
 from pinpost.operators.validate import validate_points
 from pinpost.schemas import ENRICHED, ENRICHED_COLUMNS, QUALITY_STATS, TOP_POSTCODES
-from pinpost.session import scratch_path
+from pinpost.session import path_exists, scratch_path
 from pinpost.sources.files import read_csv, replace_table, scan_points_csv, write_csv
 from pinpost.sources.tables import GEOCODED_POINTS, POINT_ROWS, POSTCODE_CENTROIDS, read_table
 
@@ -33,10 +34,10 @@ def _typed(df: DataFrame) -> DataFrame:
 
 
 def export_enriched_csv(spark: SparkSession, data_dir: str, out_path: str | None = None,
-                        radius_m: float = 100.0, replace: bool = False) -> DataFrame:
+                        radius_m: float = 100.0, replace: bool = True) -> DataFrame:
     """Write the enriched points as a CSV folder with a header and return it
-    read back with the seven typed columns.  ``replace=True`` replaces the
-    earlier contents of ``out_path``; without a path a fresh folder is used."""
+    read back with the seven typed columns.  Earlier contents of ``out_path`` are
+    replaced unless ``replace`` is false; without a path a fresh folder is used."""
     from pinpost.plans.enrichment import reverse_geocode_points
 
     out_path = out_path or scratch_path(spark, ENRICHED_EXPORT)
@@ -85,6 +86,14 @@ def reload_reports(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     return top
 
 
+def _check_outputs(spark: SparkSession, out_dir: str, replace: bool) -> None:
+    """Fail before anything is replaced if a run would stop half-way at an output
+    of an earlier one, leaving a new table beside old reports."""
+    found = [n for n in (ENRICHED_EXPORT, TOP_REPORT, QUALITY_REPORT) if path_exists(spark, f"{out_dir}/{n}")]
+    if found and not replace:
+        raise FileExistsError(f"{out_dir} already holds {found}; pass replace=True to replace them")
+
+
 def run_enrichment(points_raw: DataFrame, gazetteer: DataFrame, out_dir: str, table: str = ENRICHED_TABLE,
                    radius_m: float = 100.0, table_path: str | None = None, replace: bool = False) -> DataFrame:
     """The whole batch run over landed rows (``lat``, ``lon`` text and
@@ -99,6 +108,7 @@ def run_enrichment(points_raw: DataFrame, gazetteer: DataFrame, out_dir: str, ta
     ``replace=True``.  Returns the quality figures as written."""
     spark = points_raw.sparkSession
     out_dir = out_dir.rstrip("/")
+    _check_outputs(spark, out_dir, replace)
     loaded = Observation("load")
     enriched = _typed(spatial.reverse_geocode(validate_points(points_raw, loaded), gazetteer, radius_m))
     stored = replace_table(enriched, table, table_path or f"{out_dir}/table")
@@ -109,10 +119,11 @@ def run_enrichment(points_raw: DataFrame, gazetteer: DataFrame, out_dir: str, ta
 
 
 def run_enrichment_job(spark: SparkSession, data_dir: str, out_dir: str | None = None,
-                       table: str = ENRICHED_TABLE, radius_m: float = 100.0) -> DataFrame:
-    """``run_enrichment`` over the landed rows and gazetteer of ``data_dir``."""
+                       table: str = ENRICHED_TABLE, radius_m: float = 100.0, replace: bool = True) -> DataFrame:
+    """``run_enrichment`` over the landed rows and gazetteer of ``data_dir``.  A
+    repeated run replaces table, CSV and reports alike."""
     return run_enrichment(read_table(spark, data_dir, POINT_ROWS), read_table(spark, data_dir, POSTCODE_CENTROIDS),
-                          out_dir or scratch_path(spark, "run"), table, radius_m)
+                          out_dir or scratch_path(spark, "run"), table, radius_m, replace=replace)
 
 
 def run_csv_enrichment(spark: SparkSession, csv_path: str, gazetteer_path: str, out_dir: str,
@@ -131,22 +142,24 @@ def run_lookup_enrichment(points_raw: DataFrame, transport: Callable[[str, float
     """The batch run with a lookup service instead of the gazetteer join.
 
     Validated points are packed into requests of at most 100 points and
-    written; every request is posted with retries and every attempt appended
-    to the attempt log; the log is read back and turned into enriched rows
+    written; every request is posted with retries, in waves whose attempts are
+    appended to the attempt log as each ends; the log is read back and turned into enriched rows
     (accepted answers, or request points padded with nulls when a batch failed
     five times); the table is replaced and both reports are written from it.
-    Returns the quality figures as written."""
+    Each run keeps its requests and attempts in a folder of its own below
+    ``out_dir``, so no earlier answer can enter.  Returns the quality figures as
+    written."""
     spark = points_raw.sparkSession
     out_dir = out_dir.rstrip("/")
+    _check_outputs(spark, out_dir, replace)
+    run_dir = f"{out_dir}/lookup-{uuid.uuid4().hex[:12]}"
     requests = (lookup.batch_requests(validate_points(points_raw))
                 .select(F.col("batch_no").alias("batch_id"), F.lit(run_id).cast("long").alias("run_id"),
                         F.current_timestamp().alias("created_at"), "request"))
-    requests.write.mode("overwrite" if replace else "errorifexists").parquet(f"{out_dir}/requests")
-    batches = spark.read.parquet(f"{out_dir}/requests")
+    requests.write.parquet(f"{run_dir}/requests")
+    batches = spark.read.parquet(f"{run_dir}/requests")
     kwargs = {"sleep": sleep} if sleep else {}
-    attempts = lookup.send_batches(batches, transport, concurrency=concurrency, **kwargs)
-    attempts.write.mode("append").parquet(f"{out_dir}/attempts")
-    logged = spark.read.parquet(f"{out_dir}/attempts")
+    logged = lookup.send_logged(batches, f"{run_dir}/attempts", transport, concurrency=concurrency, **kwargs)
     enriched = _typed(lookup.enrich_from_log(batches, logged).select(*ENRICHED_COLUMNS))
     stored = replace_table(enriched, table, f"{out_dir}/table")
     write_csv(stored, f"{out_dir}/{ENRICHED_EXPORT}", replace=replace)

@@ -61,12 +61,27 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return f"{base}/pinpost-{uuid.uuid4().hex[:12]}/{name}"
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists in any store that Spark can read."""
+    target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(target)
+
+
 def materialize(df: DataFrame) -> DataFrame:
     """Cut lineage by writing ``df`` to the shared checkpoint folder."""
     checkpoint_dir(df.sparkSession)
     return df.checkpoint(eager=True)
 
 
+def write_and_read(df: DataFrame, name: str) -> DataFrame:
+    """Cut lineage by writing ``df`` as a table in the shared folder.  Unlike a
+    checkpoint this also forgets what the optimizer derived about the rows, which
+    piles up when a loop joins its own results again and again."""
+    path = scratch_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def ship_package(spark: SparkSession) -> None:
     """Make this package importable by Python workers: zip it once per
     context and distribute it with ``addPyFile``.  Needed before operators

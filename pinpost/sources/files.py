@@ -9,10 +9,15 @@ header that does not match, instead of silently swapping columns.
 
 from __future__ import annotations
 
+import csv
+from functools import reduce
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from pinpost.operators.validate import normalize_headers
+from pinpost.operators.validate import normalize_headers, require_coordinates
 
 _CSV_OPTIONS = {
     "header": "true",
@@ -39,24 +44,40 @@ def write_csv(df: DataFrame, path: str, single_file: bool = False, replace: bool
 _READ_NULL = "\u0000"
 
 
-def read_csv(spark: SparkSession, path: str, schema: T.StructType, multi_line: bool = False) -> DataFrame:
+def read_csv(spark: SparkSession, path: str, schema: T.StructType, multi_line: bool = True) -> DataFrame:
     """Read a CSV folder written by ``write_csv`` with a known schema; the
     header must name the schema's columns.  Nulls and empty strings stay
-    distinct."""
+    distinct.  With ``multi_line``, text may hold line breaks, and each file of
+    the folder is read by one task."""
     return (spark.read.schema(schema).options(**_CSV_OPTIONS).option("nullValue", _READ_NULL)
             .option("enforceSchema", "false").option("multiLine", str(multi_line).lower()).csv(path))
 
 
-def scan_points_csv(spark: SparkSession, path: str, mode: str = "PERMISSIVE") -> DataFrame:
-    """Read landed points from CSV: every column as text, names trimmed and
-    lower-cased, ``lat``/``lon`` required.  Values are not parsed here; the
-    validation step decides what is numeric."""
-    raw = (spark.read.options(**_CSV_OPTIONS).option("inferSchema", "false").option("mode", mode)
-           .option("nullValue", None).csv(path))
-    df = normalize_headers(raw)
-    if not {"lat", "lon"} <= set(df.columns):
-        raise ValueError(f"the input needs 'lat' and 'lon' columns, found {df.columns}")
-    return df
+def scan_points_csv(spark: SparkSession, path: str) -> DataFrame:
+    """Read landed points from a CSV file or folder: every column as text, names
+    trimmed and lower-cased.
+
+    The files may differ in their columns and in the order of these; each value
+    belongs to the column that its own file's header names, and a column that a
+    file lacks is null there.  Fields may hold line breaks.  Raises ``ValueError`` if
+    a header lacks ``lat`` or ``lon``, or has names that collide.  Values are not
+    parsed here; the validation step decides what is numeric."""
+    # A header is the first line of a file's first part; only the different ones matter.
+    lines = spark.read.text(path).select("value", "_metadata.file_path", "_metadata.file_block_start",
+                                             F.monotonically_increasing_id().alias("place"))
+    headers = (lines.where(F.col("file_block_start") == 0).groupBy("file_path")
+               .agg(F.min_by("value", "place").alias("header"))
+               .groupBy("header").agg(F.collect_list("file_path").alias("files")).orderBy("header").collect())
+    if not headers:
+        raise ValueError(f"no header in {path}")
+    parts = []
+    for header, files in headers:
+        names = next(csv.reader([header.lstrip("\ufeff")]))
+        empty = normalize_headers(spark.createDataFrame([], T.StructType([T.StructField(n, T.StringType()) for n in names])))
+        require_coordinates(empty)
+        parts.append(spark.read.schema(empty.schema).options(**_CSV_OPTIONS).option("nullValue", _READ_NULL)
+                     .option("multiLine", "true").csv([unquote(f) for f in files]))
+    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
 
 
 def replace_table(df: DataFrame, table: str, path: str | None = None, jdbc_url: str | None = None,

@@ -25,8 +25,9 @@ from pinpost.functions.coordinates import trim_space
 # One field: a quoted run (quotes doubled inside, possibly unterminated) plus
 # any text up to the next comma, or an unquoted run without commas.  The
 # look-behind anchors every match at the line start or right after a comma.
-_FIELD = r'(?<=^|,)("[^"]*(?:""[^"]*)*"?[^,]*|[^,]*)'
-_QUOTED = r'^"([^"]*(?:""[^"]*)*)"?([\s\S]*)$'
+# Repeats are possessive, so a field may hold any number of doubled quotes.
+_FIELD = r'(?<=^|,)("[^"]*+(?:""[^"]*+)*+"?[^,]*|[^,]*)'
+_QUOTED = r'^"([^"]*+(?:""[^"]*+)*+)"?([\s\S]*)$'
 
 # Columns an upload may carry, in output order.
 UPLOAD_COLUMNS = ["lat", "lon", "source", "device_id", "recorded_at", "note"]

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from pinpost.functions.coordinates import zero_signless
 from pinpost.operators import spatial
 from pinpost.operators.validate import coordinate_rejects, keep_numeric_coordinates
 from pinpost.schemas import ENRICHED_COLUMNS
@@ -18,10 +19,12 @@ def dedup_stream(rows: DataFrame, text_columns: tuple[str, ...] = ("note",)) ->
     """Drop rows equal in every column to one seen before in the stream.
 
     Long free-text columns enter the deduplication key as SHA-256 digests,
-    so the state keeps 32 bytes for them however long the text is."""
+    so the state keeps 32 bytes for them however long the text is.  Coordinates
+    of -0 become 0, which streaming deduplication would tell apart."""
     digests = {f"_{c}_key": F.sha2(F.col(c), 256) for c in text_columns if c in rows.columns}
     keys = [c for c in rows.columns if c not in text_columns] + list(digests)
-    return rows.withColumns(digests).dropDuplicates(keys).drop(*digests)
+    signless = {c: zero_signless(c) for c in ("latitude", "longitude") if c in rows.columns}
+    return rows.withColumns(signless | digests).dropDuplicates(keys).drop(*digests)
 
 
 def enriched_point_stream(points: DataFrame, gazetteer: DataFrame, radius_m: float = 100.0,

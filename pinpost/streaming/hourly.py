@@ -1,8 +1,16 @@
-"""Hourly postcode counts over the landed-row stream."""
+"""Hourly postcode counts over the landed-row stream.
+
+Counts are additive, so each micro-batch writes the counts of its own rows and
+readers add them up.  No watermark closes a window: a row counts by its own
+times alone, and neither the order of arrival nor a device with a wrong clock can
+drop another row.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from datetime import datetime
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -13,58 +21,54 @@ from pinpost.sources.tables import POINT_ROWS, POSTCODE_CENTROIDS, read_table
 from pinpost.streaming.enrich import dedup_stream
 from pinpost.streaming.sources import read_table_stream, run_until_caught_up
 
-def hourly_postcode_counts(points: DataFrame, gazetteer: DataFrame, radius_m: float = 100.0,
-                           max_lateness_hours: int = 48) -> DataFrame:
-    """Matched points per tumbling UTC hour of recording and postcode.
 
-    A row counts only if it landed at most ``max_lateness_hours`` after it was
-    recorded, a rule of the row itself, so arrival order never changes a
-    count.  The watermark on ``recorded_at`` uses the same bound: once it
-    passes a window's end, the window can receive nothing more and its state
-    is dropped."""
+MAX_LATENESS_HOURS = 48
+
+
+def on_time_matches(points: DataFrame, gazetteer: DataFrame, radius_m: float = 100.0,
+                    max_lateness_hours: int = MAX_LATENESS_HOURS) -> DataFrame:
+    """Matched points that landed at most ``max_lateness_hours`` after they were
+    recorded: ``recorded_at``, ``received_at`` and ``postcode``.  Rows equal to one
+    seen before in the stream are dropped; their keys are the checkpointed state."""
     on_time = points.where(
         F.col("recorded_at").isNotNull()
         & (F.unix_micros("received_at") - F.unix_micros("recorded_at") <= max_lateness_hours * 3_600_000_000))
-    valid = dedup_stream(keep_numeric_coordinates(on_time).withWatermark("recorded_at", f"{max_lateness_hours} hours"))
-    matched = spatial.attach_nearest_postcode(valid, gazetteer, radius_m, attributes=[]).where(
-        F.col("postcode").isNotNull())
-    return (matched.groupBy(F.window("recorded_at", "1 hour"), "postcode").agg(F.count(F.lit(1)).alias("points"))
-            .select(F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end"),
-                    "postcode", "points"))
+    valid = dedup_stream(keep_numeric_coordinates(on_time))
+    matched = spatial.attach_nearest_postcode(valid, gazetteer, radius_m, attributes=[])
+    return matched.where(F.col("postcode").isNotNull()).select("recorded_at", "received_at", "postcode")
 
 
-def start_hourly_counts(counts: DataFrame, out_path: str, checkpoint_path: str,
+def start_hourly_counts(matches: DataFrame, out_path: str, checkpoint_path: str,
                         available_now: bool = False) -> StreamingQuery:
-    """Write the counts in update mode: each micro-batch writes the windows
-    it changed into its own ``epoch=N`` folder, replacing that folder if the
-    batch is replayed.  The newest row of a window is its count; a window's
-    last row is final once the watermark passes its end."""
+    """Count each micro-batch of ``on_time_matches`` per UTC hour and postcode into
+    its own ``epoch=N`` folder, which a replayed batch replaces."""
     def write(batch: DataFrame, epoch: int) -> None:
-        batch.withColumn("epoch", F.lit(epoch)).write.mode("overwrite").parquet(f"{out_path}/epoch={epoch}")
+        (batch.groupBy(F.window("recorded_at", "1 hour"), "postcode")
+         .agg(F.count(F.lit(1)).alias("points"), F.max("received_at").alias("received_at"))
+         .select("window", "postcode", "points", "received_at")
+         .write.mode("overwrite").parquet(f"{out_path}/epoch={epoch}"))
 
-    writer = (counts.writeStream.outputMode("update").foreachBatch(write)
-              .option("checkpointLocation", checkpoint_path))
+    writer = matches.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint_path)
     writer = writer.trigger(availableNow=True) if available_now else writer
     return writer.start()
 
 
-def start_final_hourly_counts(counts: DataFrame, out_path: str, checkpoint_path: str,
-                              available_now: bool = False) -> StreamingQuery:
-    """Write each window's count once, when it is final: in append mode a
-    window is emitted after the watermark passes its end, i.e. when no row on
-    time for it can still arrive.  The file sink commits every window once."""
-    writer = (counts.writeStream.format("parquet").outputMode("append")
-              .option("checkpointLocation", checkpoint_path))
-    writer = writer.trigger(availableNow=True) if available_now else writer
-    return writer.start(out_path)
+def hourly_counts(spark: SparkSession, out_path: str) -> DataFrame:
+    """The count of every (window, postcode) so far."""
+    written = spark.read.schema("window struct<start: timestamp, end: timestamp>, postcode string, points long, "
+                                "received_at timestamp, epoch long").parquet(out_path)
+    return (written.groupBy("window", "postcode").agg(F.sum("points").alias("points"))
+            .select(F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end"),
+                    "postcode", "points"))
 
 
-def latest_counts(spark: SparkSession, out_path: str) -> DataFrame:
-    """The current count of every (window, postcode) written so far."""
-    written = spark.read.parquet(out_path)
-    newest = Window.partitionBy("window_start", "postcode").orderBy(F.desc("epoch"))
-    return (written.withColumn("_n", F.row_number().over(newest)).where(F.col("_n") == 1)
-            .select("window_start", "window_end", "postcode", "points"))
+def final_hourly_counts(spark: SparkSession, out_path: str, landed_until: datetime,
+                        max_lateness_hours: int = MAX_LATENESS_HOURS) -> DataFrame:
+    """The counts that no further row can change, once every row received up to
+    ``landed_until`` has been streamed: those of windows that ended more than
+    ``max_lateness_hours`` before."""
+    closed = F.lit(landed_until) - F.make_dt_interval(hours=F.lit(max_lateness_hours))
+    return hourly_counts(spark, out_path).where(F.col("window_end") <= closed)
 
 
 def stream_postcode_hourly_counts(spark: SparkSession, data_dir: str, out_dir: str | None = None,
@@ -72,7 +76,7 @@ def stream_postcode_hourly_counts(spark: SparkSession, data_dir: str, out_dir: s
     """Run the hourly counts over the landed rows of ``data_dir`` until caught
     up and return the current counts."""
     out_dir = (out_dir or scratch_path(spark, "stream_hourly")).rstrip("/")
-    counts = hourly_postcode_counts(read_table_stream(spark, data_dir, POINT_ROWS),
-                                    read_table(spark, data_dir, POSTCODE_CENTROIDS), radius_m)
+    counts = on_time_matches(read_table_stream(spark, data_dir, POINT_ROWS),
+                             read_table(spark, data_dir, POSTCODE_CENTROIDS), radius_m)
     run_until_caught_up(start_hourly_counts(counts, f"{out_dir}/counts", f"{out_dir}/checkpoint", True))
-    return latest_counts(spark, f"{out_dir}/counts")
+    return hourly_counts(spark, f"{out_dir}/counts")

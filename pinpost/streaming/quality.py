@@ -21,7 +21,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from pinpost.functions.rounding import pct2, round2
-from pinpost.session import scratch_path
+from pinpost.session import path_exists, scratch_path
 from pinpost.sources.tables import GEOCODED_POINTS
 from pinpost.streaming.sources import read_table_stream, run_until_caught_up
 
@@ -37,14 +37,8 @@ TOTALS = T.StructType([
 ])
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
-
-
 def _previous_totals(spark: SparkSession, state: str, epoch: int) -> Row | None:
-    if not _exists(spark, state):
+    if not path_exists(spark, state):
         return None
     rows = spark.read.schema(TOTALS).parquet(state).where(F.col("epoch") < epoch) \
         .orderBy(F.desc("epoch")).limit(1).collect()
@@ -87,8 +81,8 @@ def update_running_totals(batch: DataFrame, epoch: int, state_dir: str) -> None:
         F.avg(d).alias("mean_distance"),
         (F.var_pop(d) * F.count(d)).alias("m2_distance")).first()
     fresh = batch.where(F.col("postcode").isNotNull()).select("postcode").dropDuplicates()
-    if _exists(spark, seen):
-        known = spark.read.parquet(seen).where(F.col("epoch") < epoch).select("postcode")
+    if path_exists(spark, seen):
+        known = spark.read.schema("postcode string, epoch long").parquet(seen).where(F.col("epoch") < epoch).select("postcode")
         fresh = fresh.join(known, "postcode", "left_anti")
     fresh.write.mode("overwrite").parquet(f"{seen}/epoch={epoch}")
     added = spark.read.parquet(f"{seen}/epoch={epoch}").count()

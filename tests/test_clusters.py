@@ -84,3 +84,16 @@ def test_unmatched_clusters_on_landed_points(spark, sf001):
     got = {(r.latitude, r.longitude): (r.cluster_lat, r.cluster_lon, r.cluster_size)
            for r in unmatched_point_clusters(spark, sf001).collect()}
     assert got == want
+
+
+def test_a_long_chain_is_one_cluster(spark):
+    metre = 1 / 111_195.0
+    # A road that runs south and back north: the smallest cube lies in its middle.
+    road = [(51.0 + abs(i - 100) * 90 * metre, 0.5 + i * 20 * metre) for i in range(199)]
+    clusters = point_clusters(spark.createDataFrame(road, "latitude double, longitude double")).collect()
+    assert {(r.cluster_lat, r.cluster_size) for r in clusters} == {(51.0, 199)}
+
+
+def test_a_radius_too_small_for_unique_cubes_is_refused(spark):
+    with pytest.raises(ValueError):
+        point_clusters(spark.createDataFrame([(1.0, 2.0)], "latitude double, longitude double"), 5.0)

@@ -150,7 +150,7 @@ def test_resume_sends_only_unfinished_batches(spark, scratch):
     good = json.dumps({"result": [{"query": {"latitude": 1.0, "longitude": 2.0}, "result": []}]})
     attempts_frame(spark, [(1, 1, t, 200, None, 5, good), (2, 1, t, 500, None, 5, None),
                            (2, 2, t, None, "timeout", None, None)]).write.parquet(f"{scratch}/log")
-    log = lookup.resume_run(batches, f"{scratch}/log", Script([("ok",), ("ok",)]), sleep=lambda s: None)
+    log = lookup.send_logged(batches, f"{scratch}/log", Script([("ok",), ("ok",)]), sleep=lambda s: None)
     new = sorted((r.batch_id, r.attempt) for r in log.collect() if r.attempted_at != t)
     assert new == [(2, 3), (3, 1)]
     assert lookup.pending_batches(batches, log).count() == 0
@@ -169,3 +169,26 @@ def test_request_packing_laws_on_landed_points(spark, sf001):
     assert all(len(json.loads(r.request)["geolocations"]) == r.n_points for r in requests)
     want = Counter((r.longitude, r.latitude) for r in validate_point_rows(spark, sf001).collect())
     assert sent == want
+
+
+def test_a_stopped_run_keeps_its_waves(spark, scratch):
+    batches = batches_frame(spark, [(i, [(float(i), 2.0)]) for i in range(12)])
+
+    def answer(request, timeout):
+        points = json.loads(request)["geolocations"]
+        return 200, json.dumps({"result": [{"query": p, "result": []} for p in points]})
+
+    def stop(seconds):
+        raise KeyboardInterrupt("stopped")
+
+    def fail_late(request, timeout):
+        if '"latitude":7.0' in request.replace(" ", "") or '"latitude":7' in request.replace(" ", ""):
+            return 500, None
+        return answer(request, timeout)
+
+    with pytest.raises(Exception):
+        lookup.send_logged(batches, f"{scratch}/log", fail_late, wave_size=2, sleep=stop)
+    kept = {r.batch_id: r.attempted_at for r in spark.read.parquet(f"{scratch}/log").collect()}
+    log = lookup.send_logged(batches, f"{scratch}/log", answer, wave_size=2, sleep=lambda s: None).collect()
+    assert 0 < len(kept) < 12 and len(log) == 12
+    assert all(r.attempted_at == kept[r.batch_id] for r in log if r.batch_id in kept)

@@ -76,3 +76,10 @@ def test_shares_round_separately(spark):
 def test_grouped_quality(table):
     by = {r["nhs_ha"]: r["total_records"] for r in reports.quality_stats(table, by=["nhs_ha"]).collect()}
     assert by == {"H1": 4, "H2": 1, None: 3}
+
+
+def test_shares_are_exact_for_very_large_counts(spark):
+    from pinpost.functions.rounding import pct2
+
+    counts = spark.createDataFrame([(1_012_450_164_667, 1_043_058_527_691), (1, 0)], "part long, whole long")
+    assert [r[0] for r in counts.select(pct2("part", "whole")).collect()] == [97.07, None]

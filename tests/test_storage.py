@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from pinpost.schemas import ENRICHED, QUALITY_STATS, TOP_POSTCODES
-from pinpost.sources.files import read_csv, replace_table, write_csv
+from pinpost.sources.files import read_csv, replace_table, scan_points_csv, write_csv
 
 # Made-up rows with awkward text for the round trip.
 TRICKY = [
@@ -78,3 +78,47 @@ def test_csv_run_writes_table_csv_and_reports(spark, scratch, sf0001):
     assert spark.table("case_run").count() == 2
     for report in ("enriched_postcodes.csv", "top_postcodes.csv", "quality_stats.csv"):
         assert glob.glob(f"{scratch}/run/{report}/part-*")
+
+
+def test_csv_keeps_line_breaks(spark, scratch):
+    rows = [(1.0, 2.0, "A", "x", "two\nlines", None, 3.0)]
+    write_csv(spark.createDataFrame(rows, ENRICHED), f"{scratch}/lines.csv")
+    assert [tuple(r) for r in read_csv(spark, f"{scratch}/lines.csv", ENRICHED).collect()] == rows
+
+
+def made_up_files(folder, **texts):
+    """CSV files that are made up for the tests."""
+    import os
+
+    os.makedirs(folder)
+    for name, text in texts.items():
+        with open(f"{folder}/{name}.csv", "w", encoding="utf-8", newline="") as fh:
+            fh.write(text)
+
+
+def test_points_are_bound_by_each_files_own_header(spark, scratch):
+    made_up_files(f"{scratch}/in", a='lat,lon,note\n1,2,"a\nb"\n', b=' LON ,Lat,extra\n2,1,""\n2,1,\n')
+    got = {(r.lat, r.lon, r.note, r.extra) for r in scan_points_csv(spark, f"{scratch}/in").collect()}
+    assert got == {("1", "2", "a\nb", None), ("1", "2", None, ""), ("1", "2", None, None)}
+
+
+@pytest.mark.parametrize("header", ["lat,x", "lat,lon,latitude", "lat,lon,LAT"])
+def test_unusable_headers_are_refused(spark, scratch, header):
+    made_up_files(f"{scratch}/in", good="lat,lon\n1,2\n", bad=f"{header}\n1,2,3\n")
+    with pytest.raises(ValueError):
+        scan_points_csv(spark, f"{scratch}/in")
+
+
+def test_a_repeated_run_replaces_everything_or_nothing(spark, scratch, sf0001):
+    from pinpost.plans.jobs import run_enrichment
+
+    gazetteer = spark.read.parquet(f"{sf0001}/postcode_centroids.parquet")
+    points = [spark.createDataFrame([(str(i), "1", "x") for i in range(n)], "lat string, lon string, source string")
+              for n in (5, 3)]
+    run_enrichment(points[0], gazetteer, f"{scratch}/run", table="case_repeated")
+    with pytest.raises(FileExistsError):
+        run_enrichment(points[1], gazetteer, f"{scratch}/run", table="case_repeated")
+    assert spark.table("case_repeated").count() == 5
+    stats = run_enrichment(points[1], gazetteer, f"{scratch}/run", table="case_repeated", replace=True)
+    assert stats.first().total_records == spark.table("case_repeated").count() == 3
+    assert read_csv(spark, f"{scratch}/run/enriched_postcodes.csv", ENRICHED).count() == 3

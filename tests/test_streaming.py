@@ -2,9 +2,12 @@
 between parts, end with the same rows as the batch queries."""
 
 import os
+from datetime import datetime, timedelta
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
+
 
 from pinpost.operators import lookup, reports, spatial, validate
 from pinpost.plans.reference_sql import by_query
@@ -91,34 +94,38 @@ def test_lookup_log_stream_emits_each_batch_once(spark, sf001, scratch):
     assert got.select("batch_id").distinct().count() == want.select("batch_id").distinct().count()
 
 
-def test_hourly_counts_in_arrival_order(spark, sf001, scratch):
+@pytest.mark.parametrize("newest_first", [False, True])
+def test_hourly_counts_whatever_the_arrival_order(spark, sf001, scratch, newest_first):
     source = f"{scratch}/in"
     names = split_files(f"{sf001}/point_rows.parquet", source, 4, order_by="received_at")
     schema = spark.read.parquet(f"{sf001}/point_rows.parquet").schema
     gaz = spark.read.parquet(f"{sf001}/postcode_centroids.parquet")
-    for batch in (names[:2], names[2:]):
+    for batch in (names[2:], names[:2]) if newest_first else (names[:2], names[2:]):
         arrive(source, batch)
         stream = read_folder_stream(spark, source, schema, max_files_per_trigger=1)
-        counts = hourly.hourly_postcode_counts(stream, gaz)
-        run_until_caught_up(hourly.start_hourly_counts(counts, f"{scratch}/out", f"{scratch}/ck", True))
-    got = rows_of_spark(hourly.latest_counts(spark, f"{scratch}/out"))
+        matches = hourly.on_time_matches(stream, gaz)
+        run_until_caught_up(hourly.start_hourly_counts(matches, f"{scratch}/out", f"{scratch}/ck", True))
+    got = rows_of_spark(hourly.hourly_counts(spark, f"{scratch}/out"))
     want = rows_of_duck(duck(sf001), by_query()["stream_postcode_hourly_counts"])
     assert_same_rows(got, want)
-
-
-def test_final_hourly_counts_are_emitted_once_and_final(spark, sf001, scratch):
-    source = f"{scratch}/in"
-    names = split_files(f"{sf001}/point_rows.parquet", source, 4, order_by="received_at")
-    schema = spark.read.parquet(f"{sf001}/point_rows.parquet").schema
-    gaz = spark.read.parquet(f"{sf001}/postcode_centroids.parquet")
-    for batch in (names[:2], names[2:]):
-        arrive(source, batch)
-        stream = read_folder_stream(spark, source, schema, max_files_per_trigger=1)
-        counts = hourly.hourly_postcode_counts(stream, gaz)
-        run_until_caught_up(hourly.start_final_hourly_counts(counts, f"{scratch}/final", f"{scratch}/ck", True))
-    final = spark.read.parquet(f"{scratch}/final").collect()
-    keys = [(r.window_start, r.postcode) for r in final]
-    assert final and len(keys) == len(set(keys))
-    want = {(r[0], r[2]): r[3] for r in rows_of_duck(duck(sf001), by_query()["stream_postcode_hourly_counts"])[1]}
-    for r in final:
-        assert want[(r.window_start.replace(tzinfo=None), r.postcode)] == r.points
+    until = datetime(2026, 4, 1)
+    final = hourly.final_hourly_counts(spark, f"{scratch}/out", until)
+    ends = {r.window_end for r in final.select("window_end").distinct().collect()}
+    assert ends and max(ends) <= until - timedelta(hours=48)
+
+
+def test_stream_drops_a_repeat_that_differs_in_the_sign_of_zero(spark, scratch):
+    rows = spark.createDataFrame([(51.5, 0.0, "a"), (51.5, -0.0, "a"), (51.5, 0.0, "b")],
+                                 "latitude double, longitude double, source string")
+    rows.coalesce(1).write.parquet(f"{scratch}/in")
+    stream = enrich.dedup_stream(read_folder_stream(spark, f"{scratch}/in", rows.schema))
+    run_until_caught_up(stream.writeStream.format("parquet").option("checkpointLocation", f"{scratch}/ck")
+                        .trigger(availableNow=True).start(f"{scratch}/out"))
+    assert spark.read.parquet(f"{scratch}/out").count() == 2
+
+
+def test_quality_stream_restarts_after_a_half_written_state(spark, scratch):
+    os.makedirs(f"{scratch}/state/postcodes/epoch=0/_temporary")
+    batch = spark.createDataFrame([("A", 1.0), (None, None)], "postcode string, distance double")
+    quality.update_running_totals(batch, 0, f"{scratch}/state")
+    assert quality.current_quality_stats(spark, f"{scratch}/state").first().valid_postcodes == 1

@@ -5,6 +5,7 @@ import os
 
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from pinpost.plans import uploads as plans
 from pinpost.sources.uploads import UPLOAD_COLUMNS, load_uploads, upload_headers
@@ -130,3 +131,11 @@ def test_split_agrees_on_odd_lines(spark):
     got = [list(r.f) for r in df.select(parse_fields(F.col("t")).alias("f")).collect()]
     want = [[v if v != "" else None for v in split_line(s)] for s in samples]
     assert got == want
+
+
+def test_a_field_with_very_many_doubled_quotes(spark):
+    from pinpost.sources import uploads
+
+    text = '1,"' + '""' * 100_000 + '",2'
+    fields = spark.createDataFrame([(text,)], "text string").selectExpr("text").select(uploads.split_fields(F.col("text"))).first()[0]
+    assert len(fields) == 3
