@@ -69,11 +69,10 @@ class Codec:
     special tokens, truncation or padding."""
 
     def __init__(self, definition: str):
-        self.slow = Tokenizer.from_str(definition)
-        self.slow.no_truncation()
-        self.slow.no_padding()
+        self.definition = definition
         parts = json.loads(definition)
         self.specials = [t["content"] for t in parts["added_tokens"]]
+        self.size = 1 + max([*parts["model"]["vocab"].values(), *(t["id"] for t in parts["added_tokens"])])
         pre, vocab = parts["pre_tokenizer"] or {}, parts["model"]["vocab"]
         self.words = WORD_END == parts["model"].get("end_of_word_suffix")
         known = (pre.get("pretokenizers", [{}])[0].get("pattern") == {"Regex": WORD_SPLIT} if self.words
@@ -93,6 +92,14 @@ class Codec:
             self.fast = tiktoken.Encoding("own", pat_str=r"\S+ " if self.words else BYTE_LEVEL_SPLIT,
                                           mergeable_ranks=ranks, special_tokens={})
 
+    @functools.cached_property
+    def slow(self) -> Tokenizer:
+        """The tokenizer itself, read only when a text needs it."""
+        tokenizer = Tokenizer.from_str(self.definition)
+        tokenizer.no_truncation()
+        tokenizer.no_padding()
+        return tokenizer
+
     def encode(self, text: str) -> np.ndarray:
         """The ids of ``text`` as unsigned 32-bit integers."""
         if self.fast is None or ("<" in text and any(s in text for s in self.specials)):
