@@ -161,7 +161,7 @@ def _join_of_size(distinct: DataFrame, size: int, least: float, epsilon: float)
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             units = matrix(batch.column("embedding"), size)
-            units /= np.linalg.norm(units, axis=1, keepdims=True)
+            units = units / np.linalg.norm(units, axis=1, keepdims=True)
             at = units @ axes
             cells = np.clip(np.floor(at[:, :ORDERED] / epsilon) + half, 0, 2 * half - 1).astype(np.int64)
             order = np.zeros(len(units), np.int64)
