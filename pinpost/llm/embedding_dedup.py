@@ -125,11 +125,12 @@ def near_duplicate_vectors(vectors: DataFrame, least: float = LEAST_COSINE) -> D
     it directly), ``component_id`` (the smallest ``vec_id`` reachable by links) and
     ``kept`` (whether it is that one).  Vectors that are null, empty, zero or hold
     null, NaN or infinite components link with nothing, nor do vectors of
-    different lengths.  ``vec_id`` must be unique and not null."""
+    different lengths and rows without a ``vec_id``.  A repeated row links with its
+    copies."""
     spark = vectors.sparkSession
     ship_package(spark)
     epsilon = math.sqrt(2 - 2 * least) + 1e-9
-    good = f"{usable('embedding')} and exists(embedding, x -> x != 0)"
+    good = f"vec_id is not null and {usable('embedding')} and exists(embedding, x -> x != 0)"
     rows = vectors.select("vec_id", F.expr(f"if({good}, embedding, null)").alias("embedding"))
     distinct = stored(rows.where("embedding is not null").groupBy("embedding")
                       .agg(F.min("vec_id").alias("id"), F.count(F.lit(1)).alias("weight")), "distinct-vectors")

@@ -142,18 +142,20 @@ def link_shard(values: np.ndarray, mask: int, radius: int, most_bits: int, fores
 
 
 def fingerprints(docs: DataFrame, words: int = SHINGLE_WORDS) -> DataFrame:
-    """``doc_id`` and ``fingerprint`` (the 64 bits as a signed long) of every
-    whole ``text``; a null text counts as empty."""
+    """``doc_id``, ``fingerprint`` (the 64 bits as a signed long) and ``content``
+    (a hash that tells texts apart) of every whole ``text``; a null text counts
+    as empty."""
     ship_package(docs.sparkSession)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches, "text"):
             prints = np.array([fingerprint(t or "", words) for t in part.column("text").to_pylist()], np.uint64)
-            yield pa.RecordBatch.from_arrays([part.column("doc_id"), pa.array(prints.view(np.int64))],
-                                             names=["doc_id", "fingerprint"])
+            yield pa.RecordBatch.from_arrays([part.column("doc_id"), pa.array(prints.view(np.int64)), part.column("content")],
+                                             names=["doc_id", "fingerprint", "content"])
 
     id_type = docs.schema["doc_id"].dataType.simpleString()
-    return docs.select("doc_id", "text").mapInArrow(run, f"doc_id {id_type}, fingerprint long")
+    return (docs.select("doc_id", "text", F.xxhash64("text").alias("content"))
+            .mapInArrow(run, f"doc_id {id_type}, fingerprint long, content long"))
 
 
 def near_duplicate_groups(docs: DataFrame, words: int = SHINGLE_WORDS, most_bits: int = MOST_BITS) -> DataFrame:
@@ -163,6 +165,12 @@ def near_duplicate_groups(docs: DataFrame, words: int = SHINGLE_WORDS, most_bits
     Returns one row per input row: ``doc_id``, ``fingerprint`` (signed long) and
     ``component_id``, the smallest ``doc_id`` of the group.  Empty and null texts
     share fingerprint 0.  A row with a null ``doc_id`` takes part in linking."""
+    return _grouped(docs, words, most_bits).select("doc_id", "fingerprint", "component_id")
+
+
+def _grouped(docs: DataFrame, words: int, most_bits: int) -> DataFrame:
+    """``near_duplicate_groups`` with two more columns: the ``content`` of the row, and a
+    ``label`` that tells groups apart even where documents share an id or lack one."""
     spark = docs.sparkSession
     prints = stored(fingerprints(docs, words), "fingerprints")
     distinct = stored(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("id")), "distinct-fingerprints")
@@ -199,8 +207,8 @@ def near_duplicate_groups(docs: DataFrame, words: int = SHINGLE_WORDS, most_bits
     labels = distinct.join(ids.withColumnRenamed("id", "fingerprint"), "fingerprint")
     labels = stored(labels, "fingerprint-labels")
     names = labels.groupBy("label").agg(F.min("id").alias("component_id"))
-    table = lookup(labels.select("fingerprint", "label"), names, "label", count).select("fingerprint", "component_id")
-    return lookup(prints, table, "fingerprint").select("doc_id", "fingerprint", "component_id")
+    table = lookup(labels.select("fingerprint", "label"), names, "label", count)
+    return lookup(prints, table, "fingerprint")
 
 
 def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -210,8 +218,16 @@ def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def drop_near_duplicates(docs: DataFrame) -> DataFrame:
-    """Keep one document of each near-duplicate group, the one with the smallest
-    ``doc_id``.  Rows repeated with that id all stay; columns are unchanged."""
-    kept = (near_duplicate_groups(docs).where(F.col("doc_id").eqNullSafe(F.col("component_id")))
-            .select(F.col("doc_id").alias("_kept")).distinct())
-    return docs.join(kept, F.col("doc_id").eqNullSafe(F.col("_kept")), "left_semi")
+    """Keep one row of each near-duplicate group, with the smallest ``doc_id`` in it;
+    columns are unchanged.  Of rows repeated with that id, one stays too.  Groups
+    of other texts under the same id, or without ids, keep a row of their own."""
+    kept = (_grouped(docs, SHINGLE_WORDS, MOST_BITS).where(F.col("doc_id").eqNullSafe(F.col("component_id")))
+            .groupBy("label", "doc_id", "content").agg(F.count(F.lit(1)).alias("rows"))
+            .groupBy("label").agg(F.min(F.struct("content", "doc_id", "rows")).alias("kept")).select("kept.*"))
+    kept = stored(kept, "kept-documents")
+    same = docs["doc_id"].eqNullSafe(kept["doc_id"]) & (F.xxhash64(docs["text"]) == kept["content"])
+    repeated = kept.where("rows > 1")
+    if repeated.isEmpty():
+        return docs.join(kept, same, "left_semi")
+    return (docs.join(kept.where("rows = 1"), same, "left_semi")
+            .unionByName(docs.join(repeated, same, "left_semi").dropDuplicates(["doc_id", "text"])))

@@ -89,7 +89,7 @@ def _as_matrix(rows: pd.DataFrame) -> np.ndarray:
 
 
 def _build_shard(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
-    rows = rows.sort_values("id")
+    rows = rows.sort_values(["id", "point"]).drop_duplicates("id")
     points = _as_matrix(rows)
     order, bounds, boxes = build_tree(points)
     return pd.DataFrame({"shard": [key[0]], "width": [points.shape[1]], "ids": [rows["id"].to_numpy()[order].tobytes()],
@@ -99,10 +99,11 @@ def _build_shard(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
 def top_products(candidates: DataFrame, queries: DataFrame, k: int = 5, scale: int = 256) -> DataFrame:
     """The ``k`` candidates with the largest inner product for every query.
 
-    Both have ``vec_id`` (long, unique) and ``embedding``; a component x counts as
+    Both have ``vec_id`` (long) and ``embedding``; a component x counts as
     floor(scale * x).  A query never finds the row of its own id.  Vectors that are
-    null or empty or hold null, NaN or infinite components take no part, and only
-    vectors of the same length are compared.  Returns ``query_id``, ``rank`` from 1,
+    null or empty or hold null, NaN or infinite components take no part, nor do rows
+    without an id, and only vectors of the same length are compared.  Of several
+    rows with one id, one counts.  Returns ``query_id``, ``rank`` from 1,
     ``vec_id`` and ``score``; equal scores rank by ``vec_id``."""
     spark = candidates.sparkSession
     ship_package(spark)
@@ -114,9 +115,11 @@ def top_products(candidates: DataFrame, queries: DataFrame, k: int = 5, scale: i
             yield pa.RecordBatch.from_arrays([batch.column("vec_id"), pa.array(points, pa.binary())], names=["id", "point"])
 
     def points_of(df: DataFrame) -> DataFrame:
-        return df.select("vec_id", "embedding").where(usable("embedding")).mapInArrow(whole, "id long, point binary")
+        return (df.select("vec_id", "embedding").where(f"vec_id is not null and {usable('embedding')}")
+                .mapInArrow(whole, "id long, point binary"))
 
-    points, asked = stored(points_of(candidates), "search-points"), stored(points_of(queries), "search-queries")
+    points = stored(points_of(candidates), "search-points")
+    asked = stored(points_of(queries).groupBy("id").agg(F.min("point").alias("point")), "search-queries")
     shards = max(1, -(-points.count() // SHARD_SIZE))
     blocks = max(1, -(-asked.count() // QUERIES_AT_ONCE))
     width = F.octet_length("point")
