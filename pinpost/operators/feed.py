@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pinpost.functions.calendar import hours_between, utc_date
-from pinpost.functions.coordinates import parse_coordinate
-from pinpost.operators.validate import validate_points
+from pinpost.functions.coordinates import in_range, parse_coordinate
+from pinpost.session import write_and_read
 
 _STORED = ["lat", "lon", "source", "device_id", "recorded_at", "received_at", "note"]
 
@@ -64,29 +64,48 @@ def duplicate_point_report(raw: DataFrame) -> DataFrame:
     that differ only in channel among valid rows, and the number of distinct
     coordinates that need a lookup.
 
-    Each figure is a count of groups; the groupings are cascaded so that each
-    level aggregates the (smaller) output of the previous one."""
-    exact = raw.groupBy(*_STORED).agg(F.count(F.lit(1)).alias("n"))
-    # Distinct raw rows, parsed; equal parsed rows collapse further.
-    valid = validate_points(exact.drop("n"))
-    no_source = valid.drop("source").dropDuplicates()
-    coords = valid.select("latitude", "longitude").dropDuplicates()
-    parts = [
-        exact.agg(F.sum("n").alias("raw_rows"), F.count(F.lit(1)).alias("distinct_rows")),
-        valid.agg(F.count(F.lit(1)).alias("valid_rows")),
-        no_source.agg(F.count(F.lit(1)).alias("valid_without_source")),
-        coords.agg(F.count(F.lit(1)).alias("distinct_coordinates")),
-    ]
-    figures = ["raw_rows", "distinct_rows", "valid_rows", "valid_without_source", "distinct_coordinates"]
-    stacked = None
-    for part in parts:
-        filled = part.select(*[(F.col(c) if c in part.columns else F.lit(0)).cast("long").alias(c) for c in figures])
-        stacked = filled if stacked is None else stacked.unionByName(filled)
-    totals = stacked.agg(*[F.coalesce(F.sum(c), F.lit(0)).cast("long").alias(c) for c in figures])
-    return totals.select(
-        "raw_rows",
-        (F.col("raw_rows") - F.col("distinct_rows")).alias("exact_repeat_rows"),
-        "valid_rows",
-        (F.col("valid_rows") - F.col("valid_without_source")).alias("source_only_repeat_rows"),
-        "distinct_coordinates",
-    )
+    One scan: every figure counts groups, and each grouping takes the groups of the
+    one before it, with the counts so far carried along.  Rejected rows have no
+    values after parsing, so they end in one group that counts only as landed."""
+    lat, lon = parse_coordinate("lat"), parse_coordinate("lon")
+    valid, ok = lat.isNotNull() & lon.isNotNull(), F.col("_ok")
+    rest = ["device_id", "recorded_at", "received_at", "note"]
+    groups = F.count(F.lit(1))
+    carried = ["raw_rows", "distinct_rows", "valid_rows", "valid_without_source"]
+
+    def sums(n: int) -> list:
+        return [F.sum(c).alias(c) for c in carried[:n]]
+
+    exact = raw.groupBy(*_STORED).agg(groups.alias("raw_rows"))
+    parsed = exact.select("raw_rows", valid.alias("_ok"), F.when(valid, lat).alias("latitude"), F.when(valid, lon).alias("longitude"),
+                          *[F.when(valid, F.col(c)).alias(c) for c in ["source", *rest]])
+    rows = parsed.groupBy("_ok", "latitude", "longitude", "source", *rest).agg(*sums(1), groups.alias("distinct_rows"))
+    without_source = rows.groupBy("_ok", "latitude", "longitude", *rest).agg(*sums(2), groups.alias("valid_rows"))
+    places = without_source.groupBy("_ok", "latitude", "longitude").agg(*sums(3), groups.alias("valid_without_source"))
+
+    def total(value) -> Column:
+        return F.coalesce(F.sum(value), F.lit(0))
+
+    return places.agg(
+        total("raw_rows").alias("raw_rows"),
+        (total("raw_rows") - total("distinct_rows")).alias("exact_repeat_rows"),
+        total(F.when(ok, F.col("valid_rows"))).alias("valid_rows"),
+        total(F.when(ok, F.col("valid_rows") - F.col("valid_without_source"))).alias("source_only_repeat_rows"),
+        F.count_if(ok).alias("distinct_coordinates"))
+
+
+def key_skew(points: DataFrame, cells_per_degree: int = 500) -> DataFrame:
+    """Rows of each device, channel and grid cell of validated ``points``, against the
+    median of all keys of that dimension.  Columns ``dimension, key, points,
+    median_points, ratio``; points out of range lie in no cell.
+
+    One pass counts all three; the median is taken over the counts."""
+    cell = F.concat_ws(",", *[F.floor(F.col(c) * float(cells_per_degree)).cast("string") for c in ("latitude", "longitude")])
+    keys = F.array(*[F.struct(F.lit(d).alias("dimension"), k.cast("string").alias("key")) for d, k in
+                     (("device", F.col("device_id")), ("channel", F.col("source")), ("cell", F.when(in_range("latitude", "longitude"), cell)))])
+    counts = (points.select(F.inline(keys)).where((F.col("dimension") != "cell") | F.col("key").isNotNull())
+              .groupBy("dimension", "key").agg(F.count(F.lit(1)).alias("points")))
+    counts = write_and_read(counts, "key-counts")
+    medians = counts.groupBy("dimension").agg(F.median("points").alias("median_points"))
+    return (counts.join(F.broadcast(medians), "dimension")
+            .select("dimension", "key", "points", "median_points", (F.col("points") / F.col("median_points")).alias("ratio")))

@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pinpost.functions.coordinates import zero_signless
+from pinpost.functions.coordinates import in_range, zero_signless
+from pinpost.functions.geo import EARTH_RADIUS_M
+from pinpost.session import ship_package
 
 
 def gazetteer_problems(gazetteer: DataFrame) -> DataFrame:
@@ -36,3 +40,63 @@ def colocated_postcodes(gazetteer: DataFrame) -> DataFrame:
     return (pairs.groupBy("latitude", "longitude")
             .agg(F.count(F.lit(1)).alias("n"), F.sort_array(F.collect_list("postcode")).alias("postcodes"))
             .where(F.col("n") >= 2))
+
+
+# Areas below this, in square kilometres, are rounding errors of points in one line.
+_LEAST_AREA = 1e-6
+
+
+def convex_hull(x: np.ndarray, y: np.ndarray) -> np.ndarray:
+    """The corners of the smallest convex polygon around the points, in order."""
+    points = np.unique(np.stack([x, y], 1), axis=0).tolist()
+    if len(points) < 3:
+        return np.array(points).reshape(-1, 2)
+
+    def half(ordered: list) -> list:
+        out: list = []
+        for px, py in ordered:
+            while len(out) > 1 and ((out[-1][0] - out[-2][0]) * (py - out[-2][1])
+                                    <= (out[-1][1] - out[-2][1]) * (px - out[-2][0])):
+                out.pop()
+            out.append((px, py))
+        return out[:-1]
+
+    return np.array(half(points) + half(points[::-1]))
+
+
+def polygon_area(corners: np.ndarray) -> float:
+    """The area of a polygon with ``corners`` in order."""
+    if len(corners) < 3:
+        return 0.0
+    x, y = (corners - corners[0]).T
+    return float(abs(x @ np.roll(y, -1) - y @ np.roll(x, -1)) / 2)
+
+
+def district_density(gazetteer: DataFrame) -> DataFrame:
+    """Postcodes per square kilometre of the convex extent of each (country,
+    district), on an equal-area plane.  Columns ``country, admin_district, postcodes,
+    area_km2, postcodes_per_km2``; one place, or places in one line, have area 0 and
+    no density.
+
+    A district's polygon is the polygon around the corners of its parts, so parts
+    are reduced first and no task holds all postcodes of a large district."""
+    ship_package(gazetteer.sparkSession)
+    radius = EARTH_RADIUS_M / 1000.0
+    keys = ["country", "admin_district"]
+    placed = (gazetteer.where(in_range("latitude", "longitude") & F.col("admin_district").isNotNull())
+              .select(*keys, (F.radians("longitude") * radius).alias("x"), (F.sin(F.radians("latitude")) * radius).alias("y"),
+                      F.lit(1).cast("long").alias("n")))
+
+    def corners(rows: pd.DataFrame) -> pd.DataFrame:
+        found = convex_hull(rows["x"].to_numpy(), rows["y"].to_numpy())
+        return pd.DataFrame({"country": rows["country"].iloc[0], "admin_district": rows["admin_district"].iloc[0],
+                             "x": found[:, 0], "y": found[:, 1], "n": [int(rows["n"].sum())] + [0] * (len(found) - 1)})
+
+    def area(rows: pd.DataFrame) -> pd.DataFrame:
+        own = polygon_area(convex_hull(rows["x"].to_numpy(), rows["y"].to_numpy()))
+        return pd.DataFrame({"country": [rows["country"].iloc[0]], "admin_district": [rows["admin_district"].iloc[0]],
+                             "postcodes": [int(rows["n"].sum())], "area_km2": [own if own >= _LEAST_AREA else 0.0]})
+
+    parts = placed.groupBy(*keys, F.pmod(F.xxhash64("x", "y"), F.lit(16))).applyInPandas(corners, placed.schema)
+    areas = parts.groupBy(*keys).applyInPandas(area, "country string, admin_district string, postcodes long, area_km2 double")
+    return areas.withColumn("postcodes_per_km2", F.when(F.col("area_km2") > 0, F.col("postcodes") / F.col("area_km2")))

@@ -212,6 +212,30 @@ def enrich_from_log(batches: DataFrame, attempts: DataFrame) -> DataFrame:
     return answered.unionByName(padded)
 
 
+def answer_cache(batches: DataFrame, attempts: DataFrame) -> DataFrame:
+    """One answer for every coordinate pair that the logged runs got answered: the
+    five attributes of the newest one, nulls included, its ``batch_id``, and how many
+    ``answers`` the pair has.
+
+    An answer counts if it echoes the coordinates requested at its place.  Appending
+    the log of a new run to ``batches`` and ``attempts`` adds its answers."""
+    asked = request_points(batches).select("batch_id", "position", F.col("latitude").alias("_lat"), F.col("longitude").alias("_lon"))
+    attributes = list(NULL_ATTRIBUTES)
+    answers = (enrich_from_log(batches, attempts).where("ok").join(asked, ["batch_id", "position"])
+               .where((F.col("latitude") == F.col("_lat")) & (F.col("longitude") == F.col("_lon")))
+               .join(batches.select("batch_id", "created_at"), "batch_id"))
+    newest = F.max_by(F.struct(*attributes, "batch_id"), F.struct("created_at", "batch_id", "position"))
+    return (answers.groupBy("latitude", "longitude").agg(newest.alias("newest"), F.count(F.lit(1)).alias("answers"))
+            .select("latitude", "longitude", *[f"newest.{c}" for c in [*attributes, "batch_id"]], "answers"))
+
+
+def uncached_points(points: DataFrame, cache: DataFrame) -> DataFrame:
+    """The coordinates of ``points`` that ``cache`` has no answer for, each once: what a
+    new run still has to request."""
+    return (points.select("latitude", "longitude").dropDuplicates()
+            .join(cache.select("latitude", "longitude"), ["latitude", "longitude"], "left_anti"))
+
+
 # ---------------------------------------------------------------- health
 
 def failure_hourly(batches: DataFrame, attempts: DataFrame) -> DataFrame:

@@ -35,9 +35,10 @@ from pinpost.functions.geo import EARTH_RADIUS_M, GRID_SLACK_M, home_cell, reach
 
 DEFAULT_RADIUS_M = 100.0
 # Largest cell table broadcast to every executor; above it the join shuffles.
-DEFAULT_BROADCAST_BUDGET_BYTES = 256 * 1024 * 1024
-# Estimated bytes of one candidate entry besides its text fields.
-_ENTRY_OVERHEAD_BYTES = 72
+DEFAULT_BROADCAST_BUDGET_BYTES = 512 * 1024 * 1024
+# Bytes of one candidate entry besides its text, with the row, key and hash slot of a
+# cell of its own: most cells hold one or two entries.
+_ENTRY_OVERHEAD_BYTES = 160
 _CELL_KEYS = ["_cx", "_cy", "_cz"]
 ATTRIBUTES = ["country", "admin_district", "nhs_ha"]
 
@@ -220,6 +221,32 @@ def reverse_geocode(points: DataFrame, gazetteer: DataFrame, radius_m: float = D
     return out.select("latitude", "longitude", "postcode", *ATTRIBUTES, "distance")
 
 
+def repair_enriched(stored: DataFrame, gazetteer: DataFrame, radius_m: float = DEFAULT_RADIUS_M) -> DataFrame:
+    """Enriched rows with the gaps of an outage mended, one per row of ``stored``.
+
+    Rows without a postcode are matched again; if one is found, all attributes come
+    from it.  Rows with a postcode keep it and their distance, and take missing area
+    attributes from the gazetteer.  Repairing twice changes nothing more."""
+    lost = F.col("_old.postcode").isNull()
+    # Only rows without a postcode have coordinates here, so only they are searched for.
+    masked = (stored.select(F.struct("latitude", "longitude", "postcode", *ATTRIBUTES, "distance").alias("_old"))
+              .select("_old", *[F.when(lost, F.col(f"_old.{c}")).alias(c) for c in ("latitude", "longitude")]))
+    found = (attach_nearest_postcode(masked, gazetteer, radius_m, attributes=[])
+             .select("_old", F.col("distance").alias("_new_distance"), F.coalesce("_old.postcode", "postcode").alias("postcode")))
+    # Of a repeated postcode, the row that matching uses, so that both agree.
+    unusable = ~F.coalesce(in_range("latitude", "longitude"), F.lit(False))
+    table = (gazetteer.where(F.col("postcode").isNotNull()).groupBy("postcode")
+             .agg(F.min(F.struct(unusable.alias("_last"), *ATTRIBUTES)).alias("_own")))
+    if _measure(gazetteer, ATTRIBUTES)[1] <= DEFAULT_BROADCAST_BUDGET_BYTES:
+        table = F.broadcast(table)
+    rematched = lost & F.col("postcode").isNotNull()
+    return found.join(table, "postcode", "left").select(
+        "_old.latitude", "_old.longitude", "postcode",
+        *[F.when(rematched, F.col(f"_own.{a}")).when(lost, F.col(f"_old.{a}"))
+          .otherwise(F.coalesce(f"_old.{a}", f"_own.{a}")).alias(a) for a in ATTRIBUTES],
+        F.when(rematched, F.col("_new_distance")).otherwise(F.col("_old.distance")).alias("distance"))
+
+
 def distinct_coordinates(points: DataFrame) -> DataFrame:
     """Distinct ``(latitude, longitude)`` pairs.  Grouping normalizes floating
     keys, so -0 and 0 are one coordinate and come out as 0."""

@@ -8,10 +8,11 @@ from pyspark.sql import functions as F
 
 from pinpost.functions.calendar import utc_date
 from pinpost.functions.coordinates import in_range
-from pinpost.functions.rounding import pct2
+from pinpost.functions.rounding import pct, pct2
 from pinpost.operators import spatial
 from pinpost.operators.reports import quality_stats
 from pinpost.operators.validate import keep_numeric_coordinates, validate_points
+from pinpost.session import write_and_read
 from pinpost.sources.tables import POINT_ROWS, POSTCODE_CENTROIDS, read_table
 
 RADIUS_M = 100.0
@@ -149,8 +150,8 @@ def approx_unmatched_share_by_device(spark: SparkSession, data_dir: str, radius_
     geocoded, which bounds the standard error of each share by
     ``0.5 / sqrt(sample_rows)``; devices with fewer rows are taken whole."""
     points = _points(spark, data_dir)
-    per_device = points.groupBy("device_id").agg(F.count(F.lit(1)).alias("rows"))
-    total = points.agg(F.count(F.lit(1)).alias("n")).first()["n"]
+    per_device = write_and_read(points.groupBy("device_id").agg(F.count(F.lit(1)).alias("rows")), "device-rows")
+    total = per_device.agg(F.sum("rows")).first()[0] or 0
     busy = (per_device.where(F.col("device_id").isNotNull() & (F.col("rows") >= F.lit(total * busy_share)))
             .withColumn("fraction", F.least(F.lit(1.0), F.lit(float(sample_rows)) / F.col("rows"))))
     sampled = (points.join(F.broadcast(busy.select("device_id", "fraction")), "device_id", "inner")
@@ -179,3 +180,16 @@ def district_postcode_usage(spark: SparkSession, data_dir: str, radius_m: float
             .groupBy("country", "admin_district")
             .agg(F.count(F.lit(1)).alias("postcodes"), F.count("_used").alias("used_postcodes"))
             .withColumn("pct_used", pct2("used_postcodes", "postcodes")))
+
+
+def enrichment_drift(spark: SparkSession, data_dir: str, radius_m: float = RADIUS_M) -> DataFrame:
+    """The matched share per arrival day and channel, and its change in percentage
+    points since the channel's last day with rows.  The window sees one row per
+    day and channel, never the points."""
+    rows = enriched_points(spark, data_dir, radius_m)
+    days = (rows.groupBy(utc_date("received_at").alias("day"), "source")
+            .agg(F.count(F.lit(1)).alias("valid_rows"), F.count("postcode").alias("matched_rows"))
+            .withColumn("pct_matched", pct("matched_rows", "valid_rows")))
+    before = Window.partitionBy("source").orderBy("day")
+    return (days.withColumn("previous_day", F.lag("day").over(before))
+            .withColumn("change", F.col("pct_matched") - F.lag("pct_matched").over(before)))

@@ -16,3 +16,8 @@ def gazetteer_validation(spark: SparkSession, data_dir: str) -> DataFrame:
 def colocated_postcodes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Coordinates shared by several postcodes."""
     return gazetteer.colocated_postcodes(read_table(spark, data_dir, POSTCODE_CENTROIDS))
+
+
+def postcode_density_by_district(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Postcodes per square kilometre of each district, to size search radii."""
+    return gazetteer.district_density(read_table(spark, data_dir, POSTCODE_CENTROIDS))

@@ -7,6 +7,7 @@ outputs go to a fresh folder under the session's shared checkpoint folder.
 
 from __future__ import annotations
 
+import datetime as dt
 import logging
 import uuid
 from collections.abc import Callable
@@ -14,8 +15,9 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from pinpost.functions.calendar import utc_date
 from pinpost.operators import lookup, reports, spatial
-from pinpost.operators.validate import validate_points
+from pinpost.operators.validate import keep_numeric_coordinates, validate_points
 from pinpost.schemas import ENRICHED, ENRICHED_COLUMNS, QUALITY_STATS, TOP_POSTCODES
 from pinpost.session import path_exists, scratch_path
 from pinpost.sources.files import read_csv, replace_table, scan_points_csv, write_csv
@@ -165,3 +167,53 @@ def run_lookup_enrichment(points_raw: DataFrame, transport: Callable[[str, float
     write_csv(stored, f"{out_dir}/{ENRICHED_EXPORT}", replace=replace)
     _, quality_path = write_reports(stored, out_dir, replace=replace)
     return read_csv(spark, quality_path, QUALITY_STATS)
+
+
+def run_daily_enrichment(points_raw: DataFrame, gazetteer: DataFrame, table_path: str,
+                         days: list[dt.date] | None = None, radius_m: float = 100.0) -> DataFrame:
+    """Enrich the landed rows of the given arrival ``days`` (UTC; all that occur if not
+    given) into the table at ``table_path``, which has one partition for each day.
+
+    The rows of these days are replaced and all other days stay, so a run can be
+    repeated, and days can come in any order.  New partitions take the place of old
+    ones when the whole write has succeeded.  Returns the stored table, with ``day``."""
+    spark = points_raw.sparkSession
+    dated = points_raw.withColumn("day", utc_date("received_at"))
+    if days is None:
+        days = [r[0] for r in dated.select("day").distinct().collect()]
+    dated = dated.where(F.col("day").isin(days))
+    enriched = spatial.attach_nearest_postcode(validate_points(dated), gazetteer, radius_m).select(*ENRICHED_COLUMNS, "day")
+    # Partitions are replaced only by new rows, so days left without any are emptied by themselves.
+    filled = {r[0] for r in keep_numeric_coordinates(dated).select("day").distinct().collect()}
+    (enriched.repartition("day", F.pmod(F.xxhash64(*ENRICHED_COLUMNS), F.lit(8))).write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy("day").parquet(table_path))
+    for day in set(days) - filled:
+        part = f"{table_path.rstrip('/')}/day={day}"
+        if path_exists(spark, part):
+            enriched.drop("day").limit(0).write.mode("overwrite").parquet(part)
+    return spark.read.schema(enriched.schema).parquet(table_path)
+
+
+def run_daily_enrichment_job(spark: SparkSession, data_dir: str, table_path: str | None = None,
+                             days: list[dt.date] | None = None) -> DataFrame:
+    """``run_daily_enrichment`` over the landed rows of ``data_dir``; returns the quality
+    figures of every stored day."""
+    stored = run_daily_enrichment(read_table(spark, data_dir, POINT_ROWS), read_table(spark, data_dir, POSTCODE_CENTROIDS),
+                                  table_path or scratch_path(spark, "daily"), days)
+    return reports.quality_stats(stored, by=["day"])
+
+
+def repair_enriched_table(spark: SparkSession, data_dir: str, table: str = "repaired_postcodes",
+                          path: str | None = None, source: str | None = None) -> DataFrame:
+    """Repair the stored enriched rows (the table ``source`` if named, else
+    ``geocoded_points`` of ``data_dir``) and make ``table`` hold the result.
+
+    The repaired rows are written to a new folder first (``path``, which must not
+    exist yet), so a failed run leaves the table as it was, also when ``table`` and
+    ``source`` are the same."""
+    stored = spark.table(source) if source else read_table(spark, data_dir, GEOCODED_POINTS)
+    path = path or scratch_path(spark, table)
+    repaired = _typed(spatial.repair_enriched(stored, read_table(spark, data_dir, POSTCODE_CENTROIDS)))
+    repaired.write.parquet(path)
+    spark.sql(f"DROP TABLE IF EXISTS {table}")
+    return spark.catalog.createTable(table, path, "parquet")

@@ -102,3 +102,8 @@ def build_lookup_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 def lookup_retry_waits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Waits between logged attempts against the doubling backoff."""
     return lookup.retry_waits(read_table(spark, data_dir, LOOKUP_ATTEMPTS))
+
+
+def lookup_answer_cache(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The newest logged answer for every coordinate pair."""
+    return lookup.answer_cache(*_logs(spark, data_dir))

@@ -60,3 +60,8 @@ def late_arriving_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 def redelivered_point_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Landed rows delivered again later."""
     return feed.redelivered_point_rows(read_table(spark, data_dir, POINT_ROWS))
+
+
+def feed_skew_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Valid rows per device, channel and grid cell against the median."""
+    return feed.key_skew(validate_point_rows(spark, data_dir))

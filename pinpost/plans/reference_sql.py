@@ -453,6 +453,50 @@ GENERATE_REPORTS_SQL = TOP_POSTCODES_SQL
 RELOAD_REPORTS_SQL = TOP_POSTCODES_SQL
 
 
+ENRICHMENT_DRIFT_SQL = f"""WITH {_ENRICHED},
+d AS (SELECT CAST(timezone('UTC', received_at) AS DATE) AS day, source, count(*) AS valid_rows,
+             count(postcode) AS matched_rows, 100.0 * count(postcode) / count(*) AS pct_matched
+      FROM rg GROUP BY 1, 2)
+SELECT *, lag(day) OVER w AS previous_day, pct_matched - lag(pct_matched) OVER w AS change
+FROM d WINDOW w AS (PARTITION BY source ORDER BY day)"""
+
+FEED_SKEW_REPORT_SQL = f"""WITH {_VALID},
+k AS (SELECT 'device' AS dimension, device_id AS key FROM valid
+      UNION ALL SELECT 'channel', source FROM valid
+      UNION ALL SELECT 'cell', CAST(CAST(floor(latitude * 500) AS BIGINT) AS VARCHAR) || ',' ||
+                               CAST(CAST(floor(longitude * 500) AS BIGINT) AS VARCHAR)
+      FROM valid WHERE {_in_range('latitude', 'longitude')}),
+c AS (SELECT dimension, key, count(*) AS points FROM k GROUP BY 1, 2)
+SELECT *, median(points) OVER (PARTITION BY dimension) AS median_points,
+       points / median(points) OVER (PARTITION BY dimension) AS ratio FROM c"""
+
+LOOKUP_ANSWER_CACHE_SQL = f"""WITH {_ENRICH_LOG}
+SELECT e.latitude + 0.0 AS latitude, e.longitude + 0.0 AS longitude, e.postcode, e.country, e.admin_district, e.nhs_ha,
+       e.distance, e.batch_id, count(*) OVER (PARTITION BY e.latitude + 0.0, e.longitude + 0.0) AS answers
+FROM enriched e JOIN req r ON e.batch_id = r.batch_id AND e.position = r.position
+                          AND e.latitude = r.latitude AND e.longitude = r.longitude
+JOIN lookup_batches b ON b.batch_id = e.batch_id
+WHERE e.ok
+QUALIFY row_number() OVER (PARTITION BY e.latitude + 0.0, e.longitude + 0.0
+                           ORDER BY b.created_at DESC, e.batch_id DESC, e.position DESC) = 1"""
+
+RUN_DAILY_ENRICHMENT_JOB_SQL = f"""WITH {_ENRICHED},
+dated AS (SELECT *, CAST(timezone('UTC', received_at) AS DATE) AS day FROM rg)
+{_quality('dated', 'day')}"""
+
+REPAIR_ENRICHED_TABLE_SQL = f"""WITH {_GAZ},
+coords AS (SELECT DISTINCT latitude, longitude FROM geocoded_points WHERE postcode IS NULL),
+{_nearest('coords', 100.0)}
+SELECT s.latitude, s.longitude, coalesce(s.postcode, b.postcode) AS postcode,
+       CASE WHEN b.postcode IS NOT NULL THEN b.country ELSE coalesce(s.country, g.country) END AS country,
+       CASE WHEN b.postcode IS NOT NULL THEN b.admin_district ELSE coalesce(s.admin_district, g.admin_district) END AS admin_district,
+       CASE WHEN b.postcode IS NOT NULL THEN b.nhs_ha ELSE coalesce(s.nhs_ha, g.nhs_ha) END AS nhs_ha,
+       CASE WHEN b.postcode IS NOT NULL THEN b.distance ELSE s.distance END AS distance
+FROM geocoded_points s
+LEFT JOIN best b ON s.postcode IS NULL AND s.latitude = b.latitude AND s.longitude = b.longitude
+LEFT JOIN postcode_centroids g ON s.postcode = g.postcode"""
+
+
 def by_query() -> dict[str, str]:
     """Reference SQL keyed by query name."""
     return {name[:-4].lower(): sql for name, sql in globals().items()

@@ -9,7 +9,9 @@ from pyspark.sql import functions as F
 from pinpost.operators import spatial
 from pinpost.functions.coordinates import parse_coordinate
 from pinpost.operators.validate import keep_numeric_coordinates, reject_reason
-from pinpost.session import scratch_path
+from pinpost.plans.jobs import write_reports
+from pinpost.session import scratch_path, write_and_read
+from pinpost.sources.files import replace_table
 from pinpost.sources.tables import POSTCODE_CENTROIDS, UPLOAD_LINES, read_table
 from pinpost.sources.uploads import load_uploads, upload_headers
 
@@ -87,3 +89,45 @@ def upload_load_log(spark: SparkSession, data_dir: str) -> DataFrame:
                       F.coalesce(F.col("data_lines"), F.lit(0)).cast("long").alias("data_lines"),
                       count("valid_rows"), count("dropped_missing"), count("dropped_non_numeric"),
                       count("dropped_duplicate"))
+
+
+def upload_status(lines: DataFrame) -> DataFrame:
+    """Per upload its ``status`` and ``repeat_of``: ``unusable`` by its header, ``repeat``
+    if an upload with a smaller id has exactly the same lines, else ``loaded``.
+
+    Files are compared by their number of lines and two sums of line hashes, so no
+    file is gathered, and the order of lines in the table doesn't matter."""
+    line = [F.col("line_no"), F.col("text"), F.col("text").isNull()]
+    digest = [F.sum(F.xxhash64(*own).cast("decimal(38,0)")).alias(name) for name, own in
+              (("_a", line), ("_b", [F.lit("line"), *reversed(line)]))]
+    files = lines.groupBy("upload_id").agg(F.count(F.lit(1)).alias("_n"), *digest)
+    usable = upload_headers(lines).groupBy("upload_id").agg(F.bool_and("usable").alias("usable"))
+    files = write_and_read(files.join(usable, "upload_id", "left"), "upload-digests")
+    firsts = files.groupBy("_n", "_a", "_b").agg(F.min("upload_id").alias("first_id"))
+    usable, repeat = F.coalesce("usable", F.lit(False)), F.col("first_id") < F.col("upload_id")
+    return files.join(firsts, ["_n", "_a", "_b"]).select(
+        "upload_id", F.when(~usable, "unusable").when(repeat, "repeat").otherwise("loaded").alias("status"),
+        F.when(usable & repeat, F.col("first_id")).alias("repeat_of"))
+
+
+def run_upload_enrichment_job(spark: SparkSession, data_dir: str, out_dir: str | None = None,
+                              table: str = "enriched_uploads", radius_m: float = 100.0) -> DataFrame:
+    """The whole run over uploaded files: quarantine unusable ones, skip those uploaded
+    before, enrich the rest, replace ``table`` with their rows and write both reports
+    from it.  Returns one row per upload with its status and its stored and matched rows."""
+    out_dir = (out_dir or scratch_path(spark, "upload_run")).rstrip("/")
+    lines = read_table(spark, data_dir, UPLOAD_LINES)
+    status = write_and_read(upload_status(lines), "upload-status")
+    new = status.where("status = 'loaded'").select("upload_id")
+    upload_headers(lines).where("not usable").select("upload_id", "file_name", "reason") \
+        .write.mode("overwrite").parquet(f"{out_dir}/quarantine")
+    points = validate_uploaded_rows(load_uploads(lines.join(new, "upload_id", "left_semi")).rows)
+    enriched = spatial.attach_nearest_postcode(points.select("upload_id", "latitude", "longitude"),
+                                               read_table(spark, data_dir, POSTCODE_CENTROIDS), radius_m)
+    stored = replace_table(enriched.select("upload_id", "latitude", "longitude", "postcode", *spatial.ATTRIBUTES, "distance"),
+                           table, f"{out_dir}/table")
+    write_reports(stored, out_dir, replace=True)
+    counts = stored.groupBy("upload_id").agg(F.count(F.lit(1)).alias("stored"), F.count("postcode").alias("matched"))
+    return status.join(counts, "upload_id", "left").select(
+        "upload_id", "status", "repeat_of", F.coalesce("stored", F.lit(0)).alias("stored_rows"),
+        F.coalesce("matched", F.lit(0)).alias("matched_rows"))
