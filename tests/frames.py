@@ -25,9 +25,7 @@ def _norm(v):
     if v is None:
         return None
     if isinstance(v, float):
-        if math.isnan(v):
-            return None
-        return float(v) + 0.0
+        return "NaN" if math.isnan(v) else float(v) + 0.0
     if isinstance(v, (np.floating,)):
         return _norm(float(v))
     if isinstance(v, (np.integer,)):

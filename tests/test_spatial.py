@@ -120,7 +120,8 @@ def test_plan_has_no_nested_loop_or_python(spark, sf001):
         assert ("ShuffledHashJoin" in plan) == (strategy == "shuffle")
         assert "BroadcastHashJoin" in plan
     plan = reverse_geocode_points(spark, sf001)._jdf.queryExecution().executedPlan().toString()
-    assert "PushedFilters" in plan or "ReadSchema" in plan
+    assert all(part.startswith("struct<postcode:string,latitude:double,longitude:double") or part.startswith("struct<lat:string,lon:string")
+               for part in plan.split("ReadSchema: ")[1:])
 
 
 def test_row_count_and_radius_laws(spark, sf001):
