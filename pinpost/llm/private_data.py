@@ -33,6 +33,10 @@ SAMPLE_KEY = "set a secret of your own"
 ALPHABETS = ["0123456789", "aeiou", "bcdfghjklmnpqrstvwxyz", "àáâãäåæèéêëìíîïòóôõöøùúûü", "çñßðþ",
              "аеиоуыэюя", "бвгджзклмнпрстфхцчшщ", "αεηιουω", "βγδζθκλμνξπρστφχψ"]
 HEX = "0123456789abcdef"
+# Formats with more values than this aren't numbered; their letters are permuted directly.
+MOST_NUMBERED = 1 << 256
+# Longer values are rare and not worth remembering.
+LONGEST_CACHED = 500
 FEMALE = {"latin": "anna maria laura julia emma clara elena sofia nina ida marta alice".split(),
           "cyrillic": "анна мария елена ольга ирина нина вера софия".split()}
 MALE = {"latin": "paul peter john marco felix hugo leon oscar simon victor martin david".split(),
@@ -73,24 +77,38 @@ def _next(value: int, bits: int, key: bytes) -> int:
     return a << bits | b
 
 
+def _shift(letters: list[str], sets: list[str], key: bytes) -> list[str]:
+    """Other letters of the same sets, one to one, in time proportional to their
+    number: each half in turn moves by steps drawn from the other."""
+    half = len(letters) // 2
+    ends = [(letters[:half], sets[:half]), (letters[half:], sets[half:])]
+    for n in range(4):
+        (own, own_sets), (other, _) = ends[n % 2], ends[1 - n % 2]
+        steps = hashlib.shake_256(key + bytes([n]) + "".join(other).encode()).digest(8 * len(own))
+        ends[n % 2] = [s[(s.index(c) + int.from_bytes(steps[8 * i:8 * i + 8], "big")) % len(s)]
+                       for i, (c, s) in enumerate(zip(own, own_sets))], own_sets
+    return ends[0][0] + ends[1][0]
+
+
 def permute(value: str, kind: str, key: bytes, valid: Callable[[str], bool] = lambda _: True,
             alphabets: list[str] | None = None) -> str:
     """Another string of the same format, one to one.  ``valid`` must hold for
     ``value`` and holds for the result.  A string without a replaceable character,
     or without another valid one, stays as it is."""
     sets = [next((a for a in alphabets or ALPHABETS if c in a), "") for c in value]
-    size = at = 0
-    total = 1
+    # Values of one format share a permutation, and each format has its own.
+    shape = "".join(chr(len(s) + 32) if s else c for c, s in zip(value, sets))
+    own_key = hashlib.blake2b(f"{kind}|{shape}".encode(), key=key).digest()
+    at, total = 0, 1
     for letter, letters in zip(value, sets):
         if letters:
             at = at * len(letters) + letters.index(letter)
             total *= len(letters)
+        if total > MOST_NUMBERED:
+            return _permute_long(value, sets, own_key, valid)
     if total == 1:
         return value
     size = max(1, -(-(total - 1).bit_length() // 2))
-    # Values of one format share a permutation, and each format has its own.
-    shape = "".join(chr(len(s) + 32) if s else c for c, s in zip(value, sets))
-    own_key = hashlib.blake2b(f"{kind}|{shape}".encode(), key=key).digest()
     while True:
         at = _next(at, size, own_key)
         if at >= total:
@@ -106,6 +124,16 @@ def permute(value: str, kind: str, key: bytes, valid: Callable[[str], bool] = la
             return found
 
 
+def _permute_long(value: str, sets: list[str], key: bytes, valid: Callable[[str], bool]) -> str:
+    letters, used = [c for c, s in zip(value, sets) if s], [s for s in sets if s]
+    while True:
+        letters = _shift(letters, used, key)
+        left = iter(letters)
+        found = "".join(next(left) if s else c for c, s in zip(value, sets))
+        if found == value or valid(found):
+            return found
+
+
 def _like(found: str, model: str) -> str:
     """``found`` with capitals where ``model`` has them."""
     return "".join(f.upper() if m != m.lower() and len(f.upper()) == 1 else f for f, m in zip(found, model))
@@ -192,7 +220,7 @@ def replace_private(text: str, key: bytes) -> tuple[str, list[tuple[int, int, st
     """``text`` with surrogates, and their starts, ends and kinds in it."""
     out, at, size, spans = [], 0, 0, []
     for start, end, kind in find_private(text):
-        new = surrogate(kind, text[start:end], key)
+        new = (surrogate if end - start <= LONGEST_CACHED else surrogate.__wrapped__)(kind, text[start:end], key)
         size += start - at
         out += [text[at:start], new]
         spans.append((size, size + len(new), {"f": "first name", "m": "first name", "": "first name"}.get(kind, kind)))
