@@ -4,7 +4,7 @@ Found are e-mail addresses, phone numbers, IP addresses, payment card and bank
 account numbers, social security numbers, secret tokens and names after a title.
 Each is replaced by a made-up value of the same type and format: digits stay
 digits, vowels stay vowels of the same script, punctuation and capitals stay in
-place, valid card numbers stay valid, first names keep their gender.
+place, valid card numbers stay valid, listed first names keep their gender.
 
 A surrogate comes from a keyed permutation of all values with one format.  So the
 same value gets the same surrogate in every document, different values get
@@ -41,8 +41,8 @@ FEMALE = {"latin": "anna maria laura julia emma clara elena sofia nina ida marta
           "cyrillic": "анна мария елена ольга ирина нина вера софия".split()}
 MALE = {"latin": "paul peter john marco felix hugo leon oscar simon victor martin david".split(),
         "cyrillic": "иван павел петр антон олег игорь борис виктор".split()}
-_TITLES = {"f": r"Mrs|Ms|Miss|Frau|Mme|Madame|Mlle|Sra|Señora|Srta|Госпожа|г-жа",
-           "m": r"Mr|Mister|Herr|Monsieur|Sr|Señor|Господин|г-н", "": r"Dr|Prof"}
+_TITLES = (r"Mrs|Ms|Miss|Frau|Mme|Madame|Mlle|Sra|Señora|Srta|Госпожа|г-жа"
+           r"|Mr|Mister|Herr|Monsieur|Sr|Señor|Господин|г-н|Dr|Prof")
 _NAME = r"[^\W\d_a-zß-öø-ÿа-я][^\W\d_]+(?:-[^\W\d_]+)?"
 
 _EMAIL = re.compile(r"(?<![\w.+-])[\w.+%-]+@[\w-]+(?:\.[\w-]+)+")
@@ -55,8 +55,8 @@ _NUMBER = re.compile(  # the look-ahead only makes it fast
 _IBAN = re.compile(r"(?=[A-Z])(?<!\w)[A-Z]{2}\d\d(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?(?!\w)")
 _SECRET = re.compile(r"[=:]\s*[\"']?([\w+/.-]{8,}={0,2})")
 _SECRET_NAME = re.compile(r"(?:token|secret|passw(?:or)?d|key)\W{0,3}$", re.I)
-_TITLE = re.compile("|".join(_TITLES.values()))
-_TITLED = re.compile(rf"(?<!\w)(?:(?P<f>{_TITLES['f']})|(?P<m>{_TITLES['m']})|(?:{_TITLES['']}))\.? ({_NAME})(?: ({_NAME}))?(?!\w)")
+_TITLE = re.compile(_TITLES)
+_TITLED = re.compile(rf"(?<!\w)(?:{_TITLES})\.? ({_NAME})(?: ({_NAME}))?(?!\w)")
 
 
 def _round(half: int, n: int, bits: int, key: bytes) -> int:
@@ -174,23 +174,23 @@ def surrogate(kind: str, value: str, key: bytes) -> str:
         return _digits_into(value, digits[:country] + permute(digits[country:], kind, key))
     if kind == "secret" and not set(low) - set(HEX):
         return _like(permute(low, kind, key, alphabets=[HEX]), value)
-    if kind in ("f", "m", ""):
-        return _like_name(_first_name(low, kind, key), value)
+    if kind in ("first name", "surname"):
+        return "-".join(_other_name(part, key) for part in value.split("-"))
     return _like(permute(low, kind, key), value)
 
 
-def _first_name(name: str, gender: str, key: bytes) -> str:
-    """Another name from the lists if the name is listed, else a made-up one that is not."""
+def _other_name(name: str, key: bytes) -> str:
+    """Another name from the lists if the name is listed, else a made-up one that is
+    not.  Title and place don't matter: Mrs Kate Hill, Dr Kate Hill and Ms Kate are
+    the same Kate."""
+    low = name.lower()
     for names in [*FEMALE.values(), *MALE.values()]:
-        if name in names:
+        if low in names:
             order = sorted(names, key=lambda n: hashlib.blake2b(n.encode(), key=key).digest())
-            return order[(order.index(name) + 1) % len(order)]
+            found = order[(order.index(low) + 1) % len(order)]
+            return found.upper() if name.isupper() else found.capitalize()
     listed = {n for names in [*FEMALE.values(), *MALE.values()] for n in names}
-    return permute(name, f"first-{gender}", key, lambda n: n not in listed)
-
-
-def _like_name(found: str, model: str) -> str:
-    return found.upper() if model.isupper() else found[:1].upper() + found[1:] if "-" not in found else found.title()
+    return _like(permute(low, "name", key, lambda n: n not in listed), name)
 
 
 def find_private(text: str) -> list[tuple[int, int, str]]:
@@ -204,10 +204,9 @@ def find_private(text: str) -> list[tuple[int, int, str]]:
         found += [(*m.span(1), "secret") for m in _SECRET.finditer(text)
                   if _SECRET_NAME.search(text, max(0, m.start() - 12), m.start())]
     for m in _TITLED.finditer(text) if _TITLE.search(text) else ():
-        gender = m.lastgroup if m.lastgroup in ("f", "m") else "f" if m["f"] else "m" if m["m"] else ""
-        if m[4]:
-            found.append((*m.span(3), gender))
-        found.append((*m.span(4 if m[4] else 3), "surname"))
+        if m[2]:
+            found.append((*m.span(1), "first name"))
+        found.append((*m.span(2 if m[2] else 1), "surname"))
     apart, end = [], 0
     for start, stop, kind in sorted(found, key=lambda f: (f[0], -f[1])):
         if start >= end:
@@ -223,7 +222,7 @@ def replace_private(text: str, key: bytes) -> tuple[str, list[tuple[int, int, st
         new = (surrogate if end - start <= LONGEST_CACHED else surrogate.__wrapped__)(kind, text[start:end], key)
         size += start - at
         out += [text[at:start], new]
-        spans.append((size, size + len(new), {"f": "first name", "m": "first name", "": "first name"}.get(kind, kind)))
+        spans.append((size, size + len(new), kind))
         size += len(new)
         at = end
     return ("".join([*out, text[at:]]) if spans else text), spans
