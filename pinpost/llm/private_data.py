@@ -1,7 +1,8 @@
 """Replacing personal data in texts with surrogates.
 
 Found are e-mail addresses, phone numbers, IP addresses, payment card and bank
-account numbers, social security numbers, secret tokens and names after a title.
+account numbers, social security numbers, secret tokens and names after a title,
+these also where the same text has them without one.
 Each is replaced by a made-up value of the same type and format: digits stay
 digits, vowels stay vowels of the same script, punctuation and capitals stay in
 place, valid card numbers stay valid, listed first names keep their gender.
@@ -43,7 +44,8 @@ MALE = {"latin": "paul peter john marco felix hugo leon oscar simon victor marti
         "cyrillic": "иван павел петр антон олег игорь борис виктор".split()}
 _TITLES = (r"Mrs|Ms|Miss|Frau|Mme|Madame|Mlle|Sra|Señora|Srta|Госпожа|г-жа"
            r"|Mr|Mister|Herr|Monsieur|Sr|Señor|Господин|г-н|Dr|Prof")
-_NAME = r"[^\W\d_a-zß-öø-ÿа-я][^\W\d_]+(?:-[^\W\d_]+)?"
+_WORD = r"[^\W\d_a-zß-öø-ÿа-я][^\W\d_]+"
+_NAME = rf"(?!(?:{_TITLES})(?!\w)){_WORD}(?:-[^\W\d_]+)?"
 
 _EMAIL = re.compile(r"(?<![\w.+-])[\w.+%-]+@[\w-]+(?:\.[\w-]+)+")
 _NUMBER = re.compile(  # the look-ahead only makes it fast
@@ -57,6 +59,7 @@ _SECRET = re.compile(r"[=:]\s*[\"']?([\w+/.-]{8,}={0,2})")
 _SECRET_NAME = re.compile(r"(?:token|secret|passw(?:or)?d|key)\W{0,3}$", re.I)
 _TITLE = re.compile(_TITLES)
 _TITLED = re.compile(rf"(?<!\w)(?:{_TITLES})\.? ({_NAME})(?: ({_NAME}))?(?!\w)")
+_CAPITALIZED = re.compile(rf"(?<!\w){_WORD}(?!\w)")
 
 
 def _round(half: int, n: int, bits: int, key: bytes) -> int:
@@ -203,10 +206,13 @@ def find_private(text: str) -> list[tuple[int, int, str]]:
     if "=" in text or ":" in text:
         found += [(*m.span(1), "secret") for m in _SECRET.finditer(text)
                   if _SECRET_NAME.search(text, max(0, m.start() - 12), m.start())]
+    named: dict[str, str] = {}
     for m in _TITLED.finditer(text) if _TITLE.search(text) else ():
-        if m[2]:
-            found.append((*m.span(1), "first name"))
-        found.append((*m.span(2 if m[2] else 1), "surname"))
+        for group, kind in ((1, "first name"), (2, "surname")) if m[2] else ((1, "surname"),):
+            found.append((*m.span(group), kind))
+            named |= {part.lower(): kind for part in m[group].split("-")}
+    if named:  # in lower case they are taken for usual words, as in "a white hill"
+        found += [(*m.span(), named[m[0].lower()]) for m in _CAPITALIZED.finditer(text) if m[0].lower() in named]
     apart, end = [], 0
     for start, stop, kind in sorted(found, key=lambda f: (f[0], -f[1])):
         if start >= end:
