@@ -19,6 +19,7 @@ from __future__ import annotations
 import functools
 import hashlib
 import re
+import unicodedata
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -30,9 +31,10 @@ from pinpost.llm.batches import append_columns, read_table
 # For trying things out; whoever knows the key can turn surrogates back.
 SAMPLE_KEY = "set a secret of your own"
 
-# Sets of characters that replace each other.
+# Sets of characters that replace each other; other letters have the ones near them in their script.
 ALPHABETS = ["0123456789", "aeiou", "bcdfghjklmnpqrstvwxyz", "àáâãäåæèéêëìíîïòóôõöøùúûü", "çñßðþ",
-             "аеиоуыэюя", "бвгджзклмнпрстфхцчшщ", "αεηιουω", "βγδζθκλμνξπρστφχψ"]
+             "аеиоуыэюя", "бвгджзклмнпрстфхцчшщ", "αεηιουω", "βγδζθκλμνξπρστφχψ",
+             "".join(map(chr, range(0x4E00, 0xA000))), "".join(map(chr, range(0xAC00, 0xD7A4)))]
 HEX = "0123456789abcdef"
 # Formats with more values than this aren't numbered; their letters are permuted directly.
 MOST_NUMBERED = 1 << 256
@@ -62,6 +64,18 @@ _TITLED = re.compile(rf"(?<!\w)(?:{_TITLES})\.? ({_NAME})(?: ({_NAME}))?(?!\w)")
 _CAPITALIZED = re.compile(rf"(?<!\w){_WORD}(?!\w)")
 
 
+@functools.cache
+def _alphabet(char: str) -> str:
+    """The characters that can replace ``char``, itself among them, or none."""
+    listed = next((a for a in ALPHABETS if char in a), "")
+    if listed or not char.isalnum() or char != char.lower():
+        return listed
+    kind = lambda c: (unicodedata.category(c), unicodedata.name(c, "").split(" ")[0])
+    start = ord(char) & ~127
+    return "".join(c for c in map(chr, range(start, start + 128)) if c.isalnum() and kind(c) == kind(char)
+                   and c == c.lower() and not any(c in a for a in ALPHABETS))
+
+
 def _round(half: int, n: int, bits: int, key: bytes) -> int:
     data = half.to_bytes(16, "big") + bytes([n, bits & 255])
     return int.from_bytes(hashlib.blake2b(data, key=key, digest_size=16).digest(), "big") & ((1 << bits) - 1)
@@ -98,7 +112,7 @@ def permute(value: str, kind: str, key: bytes, valid: Callable[[str], bool] = la
     """Another string of the same format, one to one.  ``valid`` must hold for
     ``value`` and holds for the result.  A string without a replaceable character,
     or without another valid one, stays as it is."""
-    sets = [next((a for a in alphabets or ALPHABETS if c in a), "") for c in value]
+    sets = [next((a for a in alphabets if c in a), "") if alphabets else _alphabet(c) for c in value]
     # Values of one format share a permutation, and each format has its own.
     shape = "".join(chr(len(s) + 32) if s else c for c, s in zip(value, sets))
     own_key = hashlib.blake2b(f"{kind}|{shape}".encode(), key=key).digest()
@@ -226,6 +240,8 @@ def replace_private(text: str, key: bytes) -> tuple[str, list[tuple[int, int, st
     out, at, size, spans = [], 0, 0, []
     for start, end, kind in find_private(text):
         new = (surrogate if end - start <= LONGEST_CACHED else surrogate.__wrapped__)(kind, text[start:end], key)
+        if new == text[start:end]:  # nothing in it can be replaced, as in a row of dots for a password
+            continue
         size += start - at
         out += [text[at:start], new]
         spans.append((size, size + len(new), kind))
