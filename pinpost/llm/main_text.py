@@ -3,8 +3,9 @@
 Every paragraph earns points for its length and its commas, less for the share
 of its text that is links.  Its parent gets all points, the grandparent half,
 and each further ancestor less.  The element with most points holds the
-article; an ``article`` or ``main`` element around it is taken whole, and siblings
-that score well or read like prose are kept with it.  Menus, footers, sidebars,
+article.  If it lies in an ``article`` or ``main`` element, all such elements are taken
+whole.  Otherwise the article is what the lowest element around it and all other
+long paragraphs holds, and what reads like prose beside that.  Menus, footers, sidebars,
 notices, adverts, forms, comments by readers and code never count as text.
 """
 
@@ -42,15 +43,16 @@ _NOISE = re.compile(
     r"share|sharing|social|related|recommend\w*|newsletter|subscribe|signup|login|popup|modal|overlay|widgets?|"
     r"contentinfo|complementary|search|pagination|pager|toolbar|skip-link|dialog)(?![a-z])")
 _PAGE_HEADER = re.compile(r"(?<![a-z])(?:header|masthead|topbar)(?![a-z])")
+_SENTENCE_END = re.compile(r"[.!?…。！？؟।][\"'»”’)\]]*(?:\s|\Z)")
 _MARKS = re.compile(r"""(?:^|\s)(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""", re.I)
 
 
 class _Node:
-    __slots__ = ("tag", "parent", "noise", "length", "linked", "commas", "score", "all_length", "all_linked")
+    __slots__ = ("tag", "parent", "noise", "length", "linked", "commas", "score", "all_length", "all_linked", "prose")
 
     def __init__(self, tag: str, parent: _Node | None, noise: bool):
         self.tag, self.parent, self.noise = tag, parent, noise
-        self.length = self.linked = self.commas = self.all_length = self.all_linked = 0
+        self.length = self.linked = self.commas = self.all_length = self.all_linked = self.prose = 0
         self.score = 0.0
 
 
@@ -116,12 +118,19 @@ def _read(page: str, by_name: bool) -> tuple[list[_Node], list[tuple[_Node, str]
     return nodes, texts
 
 
+def _is_prose(node: _Node) -> bool:
+    """Whether the element's own text is a long paragraph."""
+    return node.length >= 80 and node.linked < 0.25 * node.length
+
+
 def _best(nodes: list[_Node]) -> _Node | None:
     """The container with most points, or None if nothing has any."""
     for node in reversed(nodes):  # children come after their parents
         node.all_length += node.length
         node.all_linked += node.linked
+        node.prose += not node.noise and _is_prose(node)
         if node.parent and not node.noise:
+            node.parent.prose += node.prose
             node.parent.all_length += node.all_length
             node.parent.all_linked += node.all_linked
     for node in nodes:
@@ -136,21 +145,56 @@ def _best(nodes: list[_Node]) -> _Node | None:
     return found if found.score > 0 and not found.noise else None
 
 
-def _kept(best: _Node, nodes: list[_Node]) -> set[int]:
-    """Ids of the elements to take whole."""
-    around = best
-    while around:
-        if around.tag in ("article", "main"):
-            return {id(around)}
-        around = around.parent
-    kept = {id(best)}
+def _kept(best: _Node, nodes: list[_Node], texts: list[tuple[_Node, str]]) -> set[int]:
+    """Ids of the elements whose text belongs to the article."""
+    around, node = set(), best
+    while node:
+        around.add(id(node))
+        node = node.parent
+    kept: set[int] = set()
+    for node in nodes:  # parents first
+        if not node.noise and (id(node.parent) in kept or node.tag in ("article", "main") and (
+                id(node) in around or 2 * node.all_linked < node.all_length)):
+            kept.add(id(node))
+    if id(best) in kept:
+        return kept
+
+    top = best
+    while top.prose < nodes[0].prose:
+        top = top.parent
+    above, node = set(), top.parent
+    while node:
+        above.add(id(node))
+        node = node.parent
+    sentences = {id(node) for node, text in texts if _SENTENCE_END.search(text) and "©" not in text}
+    bare = above & sentences  # text that stands directly in an element around the article
+    for node in reversed(nodes):
+        if id(node) in sentences and not node.noise:
+            sentences.add(id(node.parent))
+    # Elements that hold paragraphs of the article themselves are taken whole, links and all.
+    whole = {id(n if n.tag in ("div", "section", *_CONTENT) else n.parent) for n in nodes if not n.noise and _is_prose(n)} - around
+    whole.add(id(best))
+    kept = {id(top)}
+    # Next to the page's first and last paragraph stand its name and its small print.
+    paragraphs = [i for i, n in enumerate(nodes) if not n.noise and _is_prose(n)]
+    edge = set() if top is not nodes[0] or not paragraphs else {
+        id(n) for i, n in enumerate(nodes) if n.parent is top and not n.prose and not paragraphs[0] < i < paragraphs[-1]}
     for node in nodes:
-        if node.parent is best.parent and node is not best and not node.noise and node.all_length:
-            links = node.all_linked / node.all_length
-            if node.tag in _HEADINGS or links < 0.25 and (node.score >= 0.2 * best.score or node.all_length >= 80
-                                                          or node.tag == "p" and not links):
-                kept.add(id(node))
-    return kept
+        if node.noise or node is top or id(node) in above:
+            continue
+        links = node.all_linked / max(1, node.all_length)
+        if id(node.parent) in whole:
+            take = True
+        elif id(node.parent) in kept and id(node) not in edge:  # between the paragraphs, only menus are left out
+            take = node.prose or node.tag in _HEADINGS or links < 0.5
+        else:
+            take = (id(node.parent) in above or id(node) in edge) and node.all_length and (node.tag in _HEADINGS or links < 0.25 and (
+                id(node) in sentences or node.score >= 0.2 * best.score or node.all_length >= 80 or node.tag == "p" and not links))
+        if take:
+            kept.add(id(node))
+            if id(node.parent) in whole or not node.prose:
+                whole.add(id(node))
+    return kept | bare
 
 
 def main_text(page: str) -> str:
@@ -161,10 +205,8 @@ def main_text(page: str) -> str:
         nodes, texts = _read(page, by_name)
         best = _best(nodes)
         if best:
-            kept, inside = _kept(best, nodes), {}
-            for node in nodes:  # parents first
-                inside[id(node)] = not node.noise and (id(node) in kept or inside.get(id(node.parent), False))
-            return " ".join("".join(t for node, t in texts if inside[id(node)]).split())
+            kept = _kept(best, nodes, texts)
+            return " ".join("".join(t for node, t in texts if id(node) in kept).split())
     return ""
 
 
