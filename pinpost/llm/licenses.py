@@ -41,6 +41,12 @@ NOTICES = [
      "this work is licensed under the gnu general public license version 3"),
     ("gpl-2", "gnu general public license version 2",
      "this work is licensed under the gnu general public license version 2"),
+    # File headers; "either" stands where later versions may be used too.
+    *((f"gpl-{n}", f"gnu general public license as published by the free software foundation {either}version {n}",
+       "this program is free software you can redistribute it and or modify it under the terms of the gnu general public "
+       f"license as published by the free software foundation {either}version {n} of the license"
+       + (" or at your option any later version" if either else ""))
+      for n in (3, 2) for either in ("either ", "")),
     ("lgpl", "gnu lesser general public license", "licensed under the gnu lesser general public license"),
     ("agpl-3", "gnu affero general public license", "licensed under the gnu affero general public license version 3"),
     ("bsd", "redistribution and use in source and binary forms",
