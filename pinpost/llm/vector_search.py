@@ -27,6 +27,8 @@ from pinpost.session import ship_package
 SHARD_SIZE = 8_192
 QUERIES_AT_ONCE = 1_024
 LEAF_SIZE = 128
+# A vector's product with itself stays below this.  So all scores fit into 64 bits, and components into 32.
+MOST_SCORE = 1 << 62
 
 
 def build_tree(points: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -55,11 +57,14 @@ def build_tree(points: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 def search_tree(queries: np.ndarray, own_ids: np.ndarray, least: np.ndarray, points: np.ndarray, ids: np.ndarray,
                 bounds: np.ndarray, boxes: np.ndarray, k: int) -> Iterator[tuple[int, int, int]]:
     """For each query the (query id, id, score) of its k best points, ties to the
-    smaller id, without the point of its own id and without scores under ``least``."""
+    smaller id, without the point of its own id and without scores under ``least``.
+    Scores are exact if ``queries`` and ``points`` are integers, or small enough for floats."""
     # A component's largest product lies at the box's high end if the query's is positive.
     reach = np.maximum(queries, 0) @ boxes[:, 1].T + np.minimum(queries, 0) @ boxes[:, 0].T
+    if queries.dtype.kind == "i":  # the bounds are floats all the same, so they are widened by more than their rounding
+        reach += np.abs(queries) @ np.abs(boxes).max(1).T * 2.0**-36
     for query, own, kth, best_of in zip(queries, own_ids.tolist(), least.tolist(), reach):
-        found: list[tuple[float, int]] = []  # the k best, the worst of them first
+        found: list[tuple[float | int, int]] = []  # the k best, the worst of them first
         heap = [(-best_of[0], 0)]
         while heap and -heap[0][0] >= kth:
             node = heapq.heappop(heap)[1]
@@ -71,7 +76,7 @@ def search_tree(queries: np.ndarray, own_ids: np.ndarray, least: np.ndarray, poi
                 continue
             scores = points[start:end] @ query
             for i in np.flatnonzero(scores >= kth).tolist():
-                item = (float(scores[i]), -int(ids[start + i]))
+                item = (scores[i].item(), -int(ids[start + i]))
                 if -item[1] == own:
                     continue
                 if len(found) < k:
@@ -103,15 +108,21 @@ def top_products(candidates: DataFrame, queries: DataFrame, k: int = 5, scale: i
     floor(scale * x).  A query never finds the row of its own id.  Vectors that are
     null or empty or hold null, NaN or infinite components take no part, nor do rows
     without an id, and only vectors of the same length are compared.  Of several
-    rows with one id, one counts.  Returns ``query_id``, ``rank`` from 1,
+    rows with one id, one counts.  A vector whose
+    product with itself needs more than 62 bits raises an error.  Returns ``query_id``, ``rank`` from 1,
     ``vec_id`` and ``score``; equal scores rank by ``vec_id``."""
     spark = candidates.sparkSession
     ship_package(spark)
 
+    def point(vector: list[float]) -> bytes:
+        found = np.floor(scale * np.asarray(vector, np.float64))
+        if not found @ found < MOST_SCORE:
+            raise ValueError(f"scores of a vector with components up to {np.abs(vector).max():g} don't fit into 64 bits")
+        return found.astype(np.int32).tobytes()
+
     def whole(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            points = [np.floor(scale * np.asarray(v, np.float64)).astype(np.int32).tobytes()
-                      for v in batch.column("embedding").to_pylist()]
+            points = [point(v) for v in batch.column("embedding").to_pylist()]
             yield pa.RecordBatch.from_arrays([batch.column("vec_id"), pa.array(points, pa.binary())], names=["id", "point"])
 
     def points_of(df: DataFrame) -> DataFrame:
@@ -133,8 +144,11 @@ def top_products(candidates: DataFrame, queries: DataFrame, k: int = 5, scale: i
         for tree in right.itertuples() if len(left) else []:
             get = lambda name, kind: np.frombuffer(getattr(tree, name), kind)
             ids = get("ids", np.int64)
-            found += search_tree(_as_matrix(left).astype(np.float64), left["id"].to_numpy(), left["least"].to_numpy(),
-                                 get("points", np.int32).reshape(len(ids), -1).astype(np.float64), ids,
+            asked, points = _as_matrix(left), get("points", np.int32).reshape(len(ids), -1)
+            largest = [max(abs(int(m.min())), abs(int(m.max()))) for m in (asked, points)]
+            # Floats are faster, and exact up to 53 bits.
+            kind = np.float64 if tree.width * largest[0] * largest[1] < 1 << 53 else np.int64
+            found += search_tree(asked.astype(kind), left["id"].to_numpy(), left["least"].to_numpy(), points.astype(kind), ids,
                                  get("bounds", np.int32).reshape(-1, 2),
                                  get("boxes", np.int32).reshape(-1, 2, tree.width).astype(np.float64), k)
         return pd.DataFrame(found, columns=["query_id", "vec_id", "score"])
@@ -146,10 +160,10 @@ def top_products(candidates: DataFrame, queries: DataFrame, k: int = 5, scale: i
                 .applyInPandas(search, "query_id long, vec_id long, score long"))
 
     home = F.pmod(F.col("block"), F.lit(shards))
-    first = stored(visit(asked.withColumns({"shard": home, "least": F.lit(float("-inf"))})), "search-first")
-    kth = (first.groupBy("query_id").agg(F.min("score").cast("double").alias("kth"), F.count(F.lit(1)).alias("n"))
+    first = stored(visit(asked.withColumns({"shard": home, "least": F.lit(-MOST_SCORE)})), "search-first")
+    kth = (first.groupBy("query_id").agg(F.min("score").alias("kth"), F.count(F.lit(1)).alias("n"))
            .where(F.col("n") >= k).select(F.col("query_id").alias("id"), "kth"))
-    others = (asked.join(kth, "id", "left").withColumn("least", F.coalesce("kth", F.lit(float("-inf")))).drop("kth")
+    others = (asked.join(kth, "id", "left").withColumn("least", F.coalesce("kth", F.lit(-MOST_SCORE))).drop("kth")
               .withColumn("shard", F.explode(F.sequence(F.lit(0), F.lit(shards - 1)))).where(F.col("shard") != home))
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return (first.unionByName(visit(others)).withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)
