@@ -32,10 +32,10 @@ from pinpost.llm.batches import stored
 from pinpost.llm.vectors import usable
 from pinpost.session import ship_package
 
-SHARD_SIZE = 16_384
+SHARD_SIZE = 8_192
 ANCHORS_AT_ONCE = 8_192
 # Anchors joined at once within a task, and dimensions added at once.
-ROWS, STEP = 256, 8
+ROWS, STEP = 128, 8
 # Thresholds tried before the end of the window, as shares of the highest possible score.
 THRESHOLDS = (0.6, 0.35)
 # Scores below this are exact in double precision.
@@ -78,7 +78,7 @@ class ScoreIndex:
                 rows, scores = rows[keep], scores[:, keep]
         passed = np.minimum(indexed[rows], len(self.cuts) - 1)
         who, at = np.nonzero(scores + _most_left(ahead, self.left[rows], passed) >= least[:, None])
-        exact = np.einsum("ij,ij->i", anchors[who], self.points[rows[at]])
+        exact = (anchors @ self.points[rows].T)[who, at]
         good = exact >= least[who]
         return who[good], rows[at[good]], exact[good]
 
