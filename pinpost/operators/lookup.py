@@ -23,11 +23,13 @@ import time
 from collections.abc import Callable, Iterator
 
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pinpost.functions import responses as R
 from pinpost.functions.calendar import utc_hour
+from pinpost.functions.coordinates import zero_signless
+from pinpost.operators.asof import latest_before
 from pinpost.schemas import LOOKUP_ATTEMPTS
 from pinpost.session import materialize, path_exists, ship_package
 
@@ -69,42 +71,66 @@ def distinct_attempts(attempts: DataFrame) -> DataFrame:
     return keyed.dropDuplicates([*_LOG_COLUMNS, "_body_key"]).drop("_body_key")
 
 
-def classify_attempts(attempts: DataFrame, batches: DataFrame) -> DataFrame:
+def _row(item, i, *attributes) -> Column:
+    """One enriched row, as a struct: ``position``, coordinates and attributes."""
+    return F.struct(i.cast("int").alias("position"), *item, *attributes)
+
+
+def request_rows(request) -> Column:
+    """The points of a request as an array of enriched rows with null attributes."""
+    return F.transform(R.request_geolocations(request), lambda g, i: _row(
+        [R.field(g, f"$.{c}", "double").alias(c) for c in ("latitude", "longitude")], i, *_null_attributes()))
+
+
+def _judged(body) -> Column:
+    """What a response body holds: ``fault`` (``not_json``, ``no_result`` or
+    ``non_object_item``), the number of ``items``, and the enriched rows of its ``answer``.
+
+    Document and items are bound to names of their own, so each body is parsed once."""
+    def judge(doc: Column, items: Column) -> Column:
+        sound = F.forall(items, R.is_object)
+        fault = (F.when(~R.is_object(doc), F.lit("not_json")).when(items.isNull(), F.lit("no_result"))
+                 .when(~sound, F.lit("non_object_item")))
+        answer = F.transform(items, lambda item, i: _row(
+            [R.field(item, f"$.query.{c}", "double").alias(c) for c in ("latitude", "longitude")], i, *R.first_candidate(item)))
+        return F.struct(fault.alias("fault"), F.size(items).alias("items"), F.when(fault.isNull(), answer).alias("answer"))
+
+    return F.get(F.transform(F.array(R.parse(body)), lambda doc: F.get(F.transform(
+        F.array(R.array_at(doc, "$.result")), lambda items: judge(doc, items)), F.lit(0))), F.lit(0))
+
+
+def classify_attempts(attempts: DataFrame, batches: DataFrame, drop_repeats: bool = True) -> DataFrame:
     """Each distinct logged attempt (``batch_id, attempt, attempted_at,
     status, error, elapsed_ms``) with ``n_points`` of its batch,
     ``acceptable``, the first ``invalid_reason`` of a rejected 200 response
     (``not_json``, ``no_result``, ``item_count`` or ``non_object_item``), and
-    ``accepted_body``, the body of an acceptable attempt.
+    ``answer``, the enriched rows of an acceptable attempt.
 
-    Each body is parsed once, where the log row is read; repeated rows are
-    then dropped on the log columns and the body digest, so only accepted
-    bodies travel through the shuffle, and only to queries that use them."""
-    sizes = batch_sizes(batches).select("batch_id", "n_points")
-    doc = R.parse("body")
-    items = R.array_at(doc, "$.result")
-    all_objects = F.forall(items, lambda e: R.is_object(e))
+    Each body is parsed once, where the log row is read, and goes no further.  Repeated
+    rows are then dropped on the log columns and the body digest, unless ``drop_repeats``
+    is false because the caller counts attempt numbers only once anyway."""
     is_200 = F.coalesce(F.col("status") == 200, F.lit(False))
-    reason = (F.when(~R.is_object(doc), F.lit("not_json"))
-              .when(items.isNull(), F.lit("no_result"))
-              .when(F.coalesce(F.size(items) != F.col("n_points"), F.lit(True)), F.lit("item_count"))
-              .when(~all_objects, F.lit("non_object_item")))
-    rows = (attempts.join(sizes, "batch_id", "left")
+    read = attempts.select(*_LOG_COLUMNS, F.when(is_200, _judged("body")).alias("read"),
+                           *([F.sha2(F.col("body"), 256).alias("_body_key")] if drop_repeats else []))
+    fault = F.col("read.fault")
+    reason = (F.when(fault.isin("not_json", "no_result"), fault)
+              .when(F.coalesce(F.col("read.items") != F.col("n_points"), F.lit(True)), F.lit("item_count"))
+              .otherwise(fault))
+    rows = (read.join(batch_sizes(batches).select("batch_id", "n_points"), "batch_id", "left")
             .withColumn("invalid_reason", F.when(is_200, reason))
             .withColumn("acceptable", is_200 & F.col("invalid_reason").isNull())
-            .select(*_LOG_COLUMNS, "n_points", "invalid_reason", "acceptable",
-                    F.when(F.col("acceptable"), F.col("body")).alias("accepted_body"),
-                    F.sha2(F.col("body"), 256).alias("_body_key")))
-    return rows.dropDuplicates([*_LOG_COLUMNS, "_body_key"]).drop("_body_key")
+            .withColumn("answer", F.when(F.col("acceptable"), F.col("read.answer"))).drop("read"))
+    return rows.dropDuplicates([*_LOG_COLUMNS, "_body_key"]).drop("_body_key") if drop_repeats else rows
 
 
 def batch_progress(classified: DataFrame) -> DataFrame:
     """Per batch with logged attempts: ``attempts`` (distinct numbers),
     ``accepted_attempt``, ``accepted`` (the chosen attempt's number, time and
-    body), first and last attempt time, and the highest attempt number.
+    answer), first and last attempt time, and the highest attempt number.
 
     ``accepted`` is the lowest-numbered acceptable attempt, taken with a
     mergeable ``min`` so each task pre-aggregates before the shuffle."""
-    chosen = F.struct(F.col("attempt"), F.col("attempted_at"), F.col("accepted_body").alias("body"))
+    chosen = F.struct("attempt", "attempted_at", "answer")
     return classified.groupBy("batch_id").agg(
         F.count_distinct("attempt").cast("int").alias("attempts"),
         F.min(F.when(F.col("acceptable"), F.col("attempt"))).alias("accepted_attempt"),
@@ -135,7 +161,7 @@ def attempt_summary(batches: DataFrame, attempts: DataFrame) -> DataFrame:
 
 def invalid_responses(batches: DataFrame, attempts: DataFrame) -> DataFrame:
     """Logged 200 responses that cannot be trusted, with the first reason."""
-    return (classify_attempts(attempts, batches).drop("accepted_body").where(F.col("invalid_reason").isNotNull())
+    return (classify_attempts(attempts, batches).drop("answer").where(F.col("invalid_reason").isNotNull())
             .select("batch_id", "attempt", F.col("invalid_reason").alias("reason")))
 
 
@@ -183,16 +209,25 @@ def _null_attributes() -> list:
     return [F.lit(None).cast(t).alias(n) for n, t in NULL_ATTRIBUTES.items()]
 
 
-def padded_rows(batches: DataFrame, state: DataFrame) -> DataFrame:
-    """Request points of exhausted batches with five null attributes."""
-    exhausted = state.where(F.col("state") == "exhausted").select("batch_id")
-    pts = request_points(batches).join(exhausted, "batch_id", "left_semi")
-    return pts.select("batch_id", "position", "latitude", "longitude", *_null_attributes())
+def _finished_rows(batches: DataFrame, attempts: DataFrame) -> DataFrame:
+    """One row per point of every finished batch: ``batch_id, created_at, known_at`` (when the accepted
+    answer came), ``row`` (the enriched row), ``asked`` (the request's row at its place) and ``ok``.
+
+    The logs are read three times in all: the attempts, the sizes of the requests and their points."""
+    progress = (classify_attempts(attempts, batches, drop_repeats=False)
+                .groupBy("batch_id").agg(F.count_distinct("attempt").alias("tried"),
+                                         F.min(F.when(F.col("acceptable"), F.struct("attempt", "attempted_at", "answer"))).alias("accepted")))
+    ok = F.col("accepted").isNotNull()
+    rows = F.when(ok, F.col("accepted.answer")).when(F.col("tried") >= MAX_ATTEMPTS, F.col("points"))
+    asked = batches.select("batch_id", *[c for c in ("created_at",) if c in batches.columns], request_rows("request").alias("points"))
+    return (asked.join(progress, "batch_id").select("*", ok.alias("ok"), F.explode(rows).alias("row"))
+            .select(*[c for c in asked.columns if c != "points"], F.col("accepted.attempted_at").alias("known_at"), "row",
+                    F.get("points", F.col("row.position")).alias("asked"), "ok"))
 
 
 def pad_failed_batches(batches: DataFrame, attempts: DataFrame) -> DataFrame:
     """Points of batches that failed every attempt, kept with null attributes."""
-    return padded_rows(batches, batch_state(batches, attempts))
+    return enrich_from_log(batches, attempts).where(~F.col("ok")).drop("ok")
 
 
 def enrich_from_log(batches: DataFrame, attempts: DataFrame) -> DataFrame:
@@ -200,16 +235,14 @@ def enrich_from_log(batches: DataFrame, attempts: DataFrame) -> DataFrame:
     its lowest acceptable response (coordinates echoed by the service, first
     candidate's attributes, ``ok`` true); for each exhausted batch, its request
     points with null attributes and ``ok`` false.  Pending batches give nothing."""
-    state = batch_state(batches, attempts)
-    done = state.where(F.col("state") == "done").select("batch_id", F.col("accepted.body").alias("body"))
-    items = done.select("batch_id", F.posexplode(R.array_at(R.parse("body"), "$.result")).alias("position", "item"))
-    answered = items.select(
-        "batch_id", F.col("position").cast("int").alias("position"),
-        R.field("item", "$.query.latitude", "double").alias("latitude"),
-        R.field("item", "$.query.longitude", "double").alias("longitude"),
-        *R.first_candidate("item"), F.lit(True).alias("ok"))
-    padded = padded_rows(batches, state).withColumn("ok", F.lit(False))
-    return answered.unionByName(padded)
+    return _finished_rows(batches, attempts).select("batch_id", "row.*", "ok")
+
+
+def echoed_answers(batches: DataFrame, attempts: DataFrame) -> DataFrame:
+    """The answers that echo the coordinates requested at their place, misses included:
+    the enriched row with ``batch_id``, ``created_at`` of its batch and ``known_at``, when it came."""
+    same = [F.col(f"row.{c}") == F.col(f"asked.{c}") for c in ("latitude", "longitude")]
+    return _finished_rows(batches, attempts).where(F.col("ok") & same[0] & same[1]).select("batch_id", "created_at", "known_at", "row.*")
 
 
 def answer_cache(batches: DataFrame, attempts: DataFrame) -> DataFrame:
@@ -219,16 +252,27 @@ def answer_cache(batches: DataFrame, attempts: DataFrame) -> DataFrame:
 
     An answer counts if it echoes the coordinates requested at its place.  Appending
     the log of a new run to ``batches`` and ``attempts`` adds its answers."""
-    asked = request_points(batches).select("batch_id", "position", F.col("latitude").alias("_lat"), F.col("longitude").alias("_lon"))
     attributes = list(NULL_ATTRIBUTES)
-    answers = (enrich_from_log(batches, attempts).where("ok").join(asked, ["batch_id", "position"])
-               .where((F.col("latitude") == F.col("_lat")) & (F.col("longitude") == F.col("_lon")))
-               .join(batches.select("batch_id", "created_at"), "batch_id"))
     newest = F.max_by(F.struct(*attributes, "batch_id"), F.struct("created_at", "batch_id", "position"))
-    return (answers.groupBy("latitude", "longitude").agg(newest.alias("newest"), F.count(F.lit(1)).alias("answers"))
+    return (echoed_answers(batches, attempts).groupBy("latitude", "longitude")
+            .agg(newest.alias("newest"), F.count(F.lit(1)).alias("answers"))
             .select("latitude", "longitude", *[f"newest.{c}" for c in [*attributes, "batch_id"]], "answers"))
 
 
+def answers_known(batches: DataFrame, attempts: DataFrame) -> DataFrame:
+    """Every requested point with the newest answer for its coordinates that had come before its own
+    batch was made, from any run: ``known_at``, ``answer_batch_id``, ``postcode`` and ``distance``, null for a miss.
+    All four are null if there was none or a coordinate is missing.  One row per requested point."""
+    pair = ["latitude", "longitude"]
+    asked = (request_points(batches).drop("run_id").join(batches.select("batch_id", "created_at"), "batch_id")
+             .select("batch_id", "position", *[zero_signless(c).alias(c) for c in pair], "created_at"))
+    answers = echoed_answers(batches, attempts).select(
+        *[zero_signless(c).alias(c) for c in pair], "known_at", F.struct("known_at", "batch_id", "position", "postcode", "distance").alias("answer"))
+    found = latest_before(asked, answers, pair, "created_at", "known_at", "answer")
+    return found.select("batch_id", "position", *pair, "answer.known_at", F.col("answer.batch_id").alias("answer_batch_id"),
+                        "answer.postcode", "answer.distance")
+
+
 def uncached_points(points: DataFrame, cache: DataFrame) -> DataFrame:
     """The coordinates of ``points`` that ``cache`` has no answer for, each once: what a
     new run still has to request."""
@@ -241,7 +285,7 @@ def uncached_points(points: DataFrame, cache: DataFrame) -> DataFrame:
 def failure_hourly(batches: DataFrame, attempts: DataFrame) -> DataFrame:
     """Per UTC hour of attempt: attempts, accepted, HTTP errors, missing
     responses and rejected 200 bodies."""
-    c = classify_attempts(attempts, batches).drop("accepted_body")
+    c = classify_attempts(attempts, batches).drop("answer")
     status = F.col("status")
     return c.groupBy(utc_hour("attempted_at").alias("hour")).agg(
         F.count(F.lit(1)).alias("attempts"),

@@ -276,6 +276,18 @@ def candidate_postcodes(points: DataFrame, gazetteer: DataFrame, radius_m: float
     return joined.select("latitude", "longitude", F.inline(rows))
 
 
+def attach_candidates(points: DataFrame, gazetteer: DataFrame, radius_m: float = DEFAULT_RADIUS_M,
+                      strategy: str = "auto") -> DataFrame:
+    """Add ``candidates`` to every row of ``points``: all postcodes within ``radius_m`` as an array of
+    ``distance`` and ``postcode``, nearest first.  Of postcodes with equal coordinates only the smallest counts.
+    Without one in reach the array is empty or null."""
+    places = (usable_postcodes(gazetteer).where("postcode is not null").groupBy("latitude", "longitude").agg(F.min("postcode").alias("postcode")))
+    joined = _with_trig(_join_cells(points, postcode_cells(places, radius_m), "latitude", "longitude", radius_m,
+                                    choose_broadcast(gazetteer, strategy), 16), "latitude", "longitude", radius_m)
+    # As a generator's output the array is computed once, also if a later filter reads it.
+    return joined.select(*points.columns, F.explode(F.array(F.array_sort(_distances(radius_m)))).alias("candidates"))
+
+
 def widening_nearest(points: DataFrame, gazetteer: DataFrame,
                      radii: tuple[float, ...] = (100.0, 200.0, 400.0, 800.0, 1600.0),
                      strategy: str = "auto") -> DataFrame:

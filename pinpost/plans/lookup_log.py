@@ -107,3 +107,9 @@ def lookup_retry_waits(spark: SparkSession, data_dir: str) -> DataFrame:
 def lookup_answer_cache(spark: SparkSession, data_dir: str) -> DataFrame:
     """The newest logged answer for every coordinate pair."""
     return lookup.answer_cache(*_logs(spark, data_dir))
+
+
+def answers_known_at_arrival(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per requested point the newest answer for its coordinates that was known before,
+    to show what a cache of answers would have saved."""
+    return lookup.answers_known(*_logs(spark, data_dir))

@@ -20,8 +20,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from pinpost.functions import responses as R
-from pinpost.operators.lookup import MAX_ATTEMPTS, classify_attempts
+from pinpost.operators.lookup import MAX_ATTEMPTS, classify_attempts, request_rows
 from pinpost.session import scratch_path, ship_package
 from pinpost.sources.tables import LOOKUP_ATTEMPTS, LOOKUP_BATCHES, read_table
 from pinpost.streaming.sources import read_table_stream, run_until_caught_up
@@ -49,29 +48,10 @@ def attempt_events(attempts: DataFrame, batches: DataFrame) -> DataFrame:
     """One row per arriving attempt: its number, whether it is acceptable,
     the enriched rows it would give (``answer``) and the request points of
     its batch (``padding``), both as arrays of row structs."""
-    c = classify_attempts(attempts, batches)
-
-    def item_row(item, i):
-        return F.struct(
-            i.cast("int").alias("position"),
-            R.field(item, "$.query.latitude", "double").alias("latitude"),
-            R.field(item, "$.query.longitude", "double").alias("longitude"),
-            *R.first_candidate(item))
-
-    def pad_row(g, i):
-        return F.struct(
-            i.cast("int").alias("position"),
-            R.field(g, "$.latitude", "double").alias("latitude"),
-            R.field(g, "$.longitude", "double").alias("longitude"),
-            *[F.lit(None).cast(t).alias(n) for n, t in (("postcode", "string"), ("country", "string"),
-                                                        ("admin_district", "string"), ("nhs_ha", "string"),
-                                                        ("distance", "double"))])
-
-    accepted_items = R.array_at(R.parse("accepted_body"), "$.result")
-    answer = F.when(F.col("acceptable"), F.transform(accepted_items, item_row))
-    requests = batches.select("batch_id", F.transform(R.request_geolocations("request"), pad_row).alias("padding"))
-    return (c.select("batch_id", "attempt", "acceptable", answer.alias("answer"))
-            .join(requests, "batch_id", "left"))
+    # Attempt numbers are kept as a set, so repeated log rows need no state of their own.
+    c = classify_attempts(attempts, batches, drop_repeats=False)
+    requests = batches.select("batch_id", request_rows("request").alias("padding"))
+    return c.select("batch_id", "attempt", "acceptable", "answer").join(requests, "batch_id", "left")
 
 
 def _finish_batches(key: tuple, events: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
