@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pinpost.functions.coordinates import in_range, zero_signless
@@ -72,31 +72,52 @@ def polygon_area(corners: np.ndarray) -> float:
     return float(abs(x @ np.roll(y, -1) - y @ np.roll(x, -1)) / 2)
 
 
-def district_density(gazetteer: DataFrame) -> DataFrame:
-    """Postcodes per square kilometre of the convex extent of each (country,
-    district), on an equal-area plane.  Columns ``country, admin_district, postcodes,
-    area_km2, postcodes_per_km2``; one place, or places in one line, have area 0 and
-    no density.
+def plane_km(latitude, longitude) -> tuple[Column, Column]:
+    """A point in degrees on an equal-area plane, in kilometres."""
+    radius = EARTH_RADIUS_M / 1000.0
+    return F.radians(longitude) * radius, F.sin(F.radians(latitude)) * radius
+
+
+_DISTRICT = ["country", "admin_district"]
+
+
+def _district_corners(gazetteer: DataFrame) -> DataFrame:
+    """Places of each district that can be corners of its outline, with the number of postcodes ``n`` spread over them.
 
     A district's polygon is the polygon around the corners of its parts, so parts
     are reduced first and no task holds all postcodes of a large district."""
     ship_package(gazetteer.sparkSession)
-    radius = EARTH_RADIUS_M / 1000.0
-    keys = ["country", "admin_district"]
+    x, y = plane_km("latitude", "longitude")
     placed = (gazetteer.where(in_range("latitude", "longitude") & F.col("admin_district").isNotNull())
-              .select(*keys, (F.radians("longitude") * radius).alias("x"), (F.sin(F.radians("latitude")) * radius).alias("y"),
-                      F.lit(1).cast("long").alias("n")))
+              .select(*_DISTRICT, x.alias("x"), y.alias("y"), F.lit(1).cast("long").alias("n")))
 
     def corners(rows: pd.DataFrame) -> pd.DataFrame:
         found = convex_hull(rows["x"].to_numpy(), rows["y"].to_numpy())
         return pd.DataFrame({"country": rows["country"].iloc[0], "admin_district": rows["admin_district"].iloc[0],
                              "x": found[:, 0], "y": found[:, 1], "n": [int(rows["n"].sum())] + [0] * (len(found) - 1)})
 
-    def area(rows: pd.DataFrame) -> pd.DataFrame:
-        own = polygon_area(convex_hull(rows["x"].to_numpy(), rows["y"].to_numpy()))
+    return placed.groupBy(*_DISTRICT, F.pmod(F.xxhash64("x", "y"), F.lit(16))).applyInPandas(corners, placed.schema)
+
+
+def district_outlines(gazetteer: DataFrame) -> DataFrame:
+    """The smallest convex polygon around the postcodes of each (country, district), on the plane of
+    ``plane_km``: ``country, admin_district, postcodes, area_km2, corners``.  One place, or places in one
+    line, have area 0."""
+    def outline(rows: pd.DataFrame) -> pd.DataFrame:
+        found = convex_hull(rows["x"].to_numpy(), rows["y"].to_numpy())
+        area = polygon_area(found)
         return pd.DataFrame({"country": [rows["country"].iloc[0]], "admin_district": [rows["admin_district"].iloc[0]],
-                             "postcodes": [int(rows["n"].sum())], "area_km2": [own if own >= _LEAST_AREA else 0.0]})
+                             "postcodes": [int(rows["n"].sum())], "area_km2": [area if area >= _LEAST_AREA else 0.0],
+                             "corners": [[{"x": x, "y": y} for x, y in found.tolist()]]})
+
+    return _district_corners(gazetteer).groupBy(*_DISTRICT).applyInPandas(
+        outline, "country string, admin_district string, postcodes long, area_km2 double, corners array<struct<x: double, y: double>>")
+
 
-    parts = placed.groupBy(*keys, F.pmod(F.xxhash64("x", "y"), F.lit(16))).applyInPandas(corners, placed.schema)
-    areas = parts.groupBy(*keys).applyInPandas(area, "country string, admin_district string, postcodes long, area_km2 double")
-    return areas.withColumn("postcodes_per_km2", F.when(F.col("area_km2") > 0, F.col("postcodes") / F.col("area_km2")))
+def district_density(gazetteer: DataFrame) -> DataFrame:
+    """Postcodes per square kilometre of the convex extent of each (country,
+    district), on an equal-area plane.  Columns ``country, admin_district, postcodes,
+    area_km2, postcodes_per_km2``; one place, or places in one line, have area 0 and
+    no density."""
+    return district_outlines(gazetteer).drop("corners").withColumn(
+        "postcodes_per_km2", F.when(F.col("area_km2") > 0, F.col("postcodes") / F.col("area_km2")))

@@ -10,6 +10,8 @@ from pinpost.functions.calendar import utc_date
 from pinpost.functions.coordinates import in_range
 from pinpost.functions.rounding import pct, pct2
 from pinpost.operators import spatial
+from pinpost.operators.gazetteer import district_outlines, plane_km
+from pinpost.operators.outlines import holding_outlines
 from pinpost.operators.reports import quality_stats
 from pinpost.operators.validate import keep_numeric_coordinates, validate_points
 from pinpost.session import write_and_read
@@ -56,6 +58,19 @@ def candidate_postcodes_within_radius(spark: SparkSession, data_dir: str, radius
     return spatial.candidate_postcodes(_coordinates(spark, data_dir), _gazetteer(spark, data_dir), radius_m, k)
 
 
+def points_in_district_outlines(spark: SparkSession, data_dir: str, radius_m: float = RADIUS_M) -> DataFrame:
+    """The coordinates without a postcode within ``radius_m``, each with the number of district outlines
+    that hold it and the district of the smallest one."""
+    lost = (coordinate_postcode_cache(spark, data_dir, radius_m).where(F.col("postcode").isNull() & in_range("latitude", "longitude"))
+            .select("latitude", "longitude"))
+    districts = (district_outlines(_gazetteer(spark, data_dir)).where(F.col("country").isNotNull() & (F.col("area_km2") > 0))
+                 .select(F.struct("area_km2", "admin_district", "country").alias("outline"), "corners"))
+    smallest = F.array_min("held_by")
+    return holding_outlines(lost, districts, *plane_km("latitude", "longitude")).select(
+        "latitude", "longitude", F.size("held_by").cast("long").alias("outlines"), smallest["country"].alias("country"),
+        smallest["admin_district"].alias("admin_district"))
+
+
 def widening_radius_geocode(spark: SparkSession, data_dir: str) -> DataFrame:
     """Nearest postcode per distinct coordinate, widening 100 m to 1600 m."""
     return spatial.widening_nearest(_coordinates(spark, data_dir), _gazetteer(spark, data_dir))
