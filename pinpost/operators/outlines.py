@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pinpost.session import ship_package, write_and_read
 
 # Cells that all outlines together cover, roughly, whatever their size and number.
-CELLS = 200_000
+CELLS = 50_000
 # Largest number of (outline, cell) rows that is sent to every executor; each is some 200 bytes.
 MOST_BROADCAST = 2_000_000
 # A point this close to an edge, in units of the plane, counts as on it.

@@ -9,12 +9,13 @@ from pyspark.sql import functions as F
 from pinpost.functions.calendar import utc_date
 from pinpost.functions.coordinates import in_range
 from pinpost.functions.rounding import pct, pct2
-from pinpost.operators import spatial
+from pinpost.operators import spatial, trends
 from pinpost.operators.gazetteer import district_outlines, plane_km
 from pinpost.operators.outlines import holding_outlines
 from pinpost.operators.reports import quality_stats
+from pinpost.operators.summaries import daily_summaries, period_figures
 from pinpost.operators.validate import keep_numeric_coordinates, validate_points
-from pinpost.session import write_and_read
+from pinpost.session import scratch_path, write_and_read
 from pinpost.sources.tables import POINT_ROWS, POSTCODE_CENTROIDS, read_table
 
 RADIUS_M = 100.0
@@ -208,3 +209,17 @@ def enrichment_drift(spark: SparkSession, data_dir: str, radius_m: float = RADIU
     before = Window.partitionBy("source").orderBy("day")
     return (days.withColumn("previous_day", F.lag("day").over(before))
             .withColumn("change", F.col("pct_matched") - F.lag("pct_matched").over(before)))
+
+
+def period_quality_sketches(spark: SparkSession, data_dir: str, summary_path: str | None = None) -> DataFrame:
+    """The quality figures of the 30 days up to each arrival day.  One small summary per day is stored at
+    ``summary_path``, where it replaces that day's alone, and every period is answered from these."""
+    summaries = daily_summaries(enriched_points(spark, data_dir).withColumn("day", utc_date("received_at")))
+    path = summary_path or scratch_path(spark, "daily-summaries")
+    (summaries.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("day").parquet(path))
+    return period_figures(spark.read.schema(summaries.schema).parquet(path))
+
+
+def rising_postcodes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Postcodes whose points grew in the last week beyond chance and beyond the overall trend."""
+    return trends.rising_postcodes(enriched_points(spark, data_dir).select("postcode", "recorded_at"))

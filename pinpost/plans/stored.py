@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pinpost.operators import reports
+from pinpost.operators import dependencies, reports
 from pinpost.schemas import ENRICHED_COLUMNS
 from pinpost.sources.tables import GEOCODED_POINTS, read_table
 
@@ -76,3 +76,8 @@ def approx_distance_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_top_postcodes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Postcodes with at least 0.15% of the stored postcode rows."""
     return reports.heavy_hitter_postcodes(_stored(spark, data_dir))
+
+
+def attribute_dependencies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which columns of the stored enriched table determine others, with at most 1% of exceptions."""
+    return dependencies.attribute_dependencies(_stored(spark, data_dir).select(*ENRICHED_COLUMNS))
