@@ -16,10 +16,12 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from pinpost.functions.calendar import utc_date
+from pinpost.functions.coordinates import zero_signless
 from pinpost.operators import lookup, reports, spatial
+from pinpost.operators.skew import lookup as lookup_rows
 from pinpost.operators.validate import keep_numeric_coordinates, validate_points
 from pinpost.schemas import ENRICHED, ENRICHED_COLUMNS, QUALITY_STATS, TOP_POSTCODES
-from pinpost.session import path_exists, scratch_path
+from pinpost.session import path_exists, scratch_path, write_and_read
 from pinpost.sources.files import read_csv, replace_table, scan_points_csv, write_csv
 from pinpost.sources.tables import GEOCODED_POINTS, POINT_ROWS, POSTCODE_CENTROIDS, read_table
 
@@ -129,11 +131,13 @@ def run_enrichment_job(spark: SparkSession, data_dir: str, out_dir: str | None =
 
 
 def run_csv_enrichment(spark: SparkSession, csv_path: str, gazetteer_path: str, out_dir: str,
-                       table: str = ENRICHED_TABLE, radius_m: float = 100.0, replace: bool = False) -> DataFrame:
+                       table: str = ENRICHED_TABLE, radius_m: float = 100.0, replace: bool = True,
+                       multi_line: bool = True) -> DataFrame:
     """``run_enrichment`` over a CSV file or folder of landed points (any
     header case and padding; ``lat`` and ``lon`` required) and a parquet
-    gazetteer."""
-    return run_enrichment(scan_points_csv(spark, csv_path), spark.read.parquet(gazetteer_path), out_dir, table,
+    gazetteer.  A repeated run replaces table, CSV and reports alike.  Turn ``multi_line`` off
+    for large files without line breaks in their fields: then many tasks read each file."""
+    return run_enrichment(scan_points_csv(spark, csv_path, multi_line), spark.read.parquet(gazetteer_path), out_dir, table,
                           radius_m, replace=replace)
 
 
@@ -169,6 +173,58 @@ def run_lookup_enrichment(points_raw: DataFrame, transport: Callable[[str, float
     return read_csv(spark, quality_path, QUALITY_STATS)
 
 
+def run_cached_lookup(points_raw: DataFrame, transport: Callable[[str, float], tuple[int, str]], out_dir: str,
+                      concurrency: int | None = None, sleep: Callable[[float], None] | None = None) -> DataFrame:
+    """The daily run with a lookup service that is never asked the same thing twice.
+
+    Validates the landed rows of one arrival day or several, requests the coordinates that the cache in ``out_dir``
+    lacks, each once, and adds their answers to it, misses included.  The points of a request that failed
+    five times are stored with null attributes and not cached, so the next run asks for them again.
+    Each row is stored under its ``day`` in ``out_dir/table``, where these days' rows are replaced and all others stay, and both
+    reports are written from the stored table.
+
+    Returns per day the ``stored_rows``, the ``matched_rows`` among them, the distinct ``coordinates``, how
+    many of these were ``cached``, by an earlier day or run, and how many this run ``requested``."""
+    spark = points_raw.sparkSession
+    out_dir = out_dir.rstrip("/")
+    run_dir, cache_path = f"{out_dir}/runs/{uuid.uuid4().hex[:12]}", f"{out_dir}/cache"
+    pair, attributes = ["latitude", "longitude"], list(lookup.NULL_ATTRIBUTES)
+    points = write_and_read(validate_points(points_raw.withColumn("day", utc_date("received_at"))).select(
+        *[zero_signless(c).alias(c) for c in pair], "day"), "cached-run-points")
+
+    def cached() -> DataFrame:
+        return spark.read.schema(", ".join(f"{c} double" for c in pair) + ", " + ", ".join(
+            f"{n} {t}" for n, t in lookup.NULL_ATTRIBUTES.items())).parquet(cache_path)
+
+    coordinates = points.groupBy(*pair).agg(F.min("day").alias("day"))
+    new = coordinates.join(cached(), pair, "left_anti") if path_exists(spark, cache_path) else coordinates
+    new.write.parquet(f"{run_dir}/coordinates")
+    new = spark.read.parquet(f"{run_dir}/coordinates")
+    (lookup.batch_requests(new.select(*pair)).select(F.col("batch_no").alias("batch_id"), F.lit(1).cast("long").alias("run_id"),
+                                                     F.current_timestamp().alias("created_at"), "request").write.parquet(f"{run_dir}/requests"))
+    batches = spark.read.parquet(f"{run_dir}/requests")
+    kwargs = {"sleep": sleep} if sleep else {}
+    log_rows = lookup.send_logged(batches, f"{run_dir}/attempts", transport, concurrency=concurrency, **kwargs)
+    lookup.answer_cache(batches, log_rows).select(*pair, *attributes).write.mode("append").parquet(cache_path)
+
+    key = F.struct(*pair).alias("at")
+    answers = cached().select(key, F.struct(*attributes).alias("answer"))
+    enriched = (lookup_rows(points.select(key, "day"), answers, "at")
+                .select("at.*", *[f"answer.{a}" for a in attributes], "day").select(*ENRICHED_COLUMNS, "day"))
+    (enriched.hint("rebalance", "day").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("day").parquet(f"{out_dir}/table"))
+    stored = spark.read.schema(enriched.schema).parquet(f"{out_dir}/table")
+    write_reports(stored, out_dir, replace=True)
+
+    asked = new.groupBy("day").agg(F.count(F.lit(1)).alias("requested"))
+    sizes = points.distinct().groupBy("day").agg(F.count(F.lit(1)).alias("coordinates"))
+    rows = stored.groupBy("day").agg(F.count(F.lit(1)).alias("stored_rows"), F.count("postcode").alias("matched_rows"))
+    requested = F.coalesce("requested", F.lit(0))
+    return (sizes.join(rows, "day").join(asked, "day", "left")
+            .select("day", "stored_rows", "matched_rows", "coordinates", (F.col("coordinates") - requested).alias("cached"),
+                    requested.alias("requested")))
+
+
 def run_daily_enrichment(points_raw: DataFrame, gazetteer: DataFrame, table_path: str,
                          days: list[dt.date] | None = None, radius_m: float = 100.0) -> DataFrame:
     """Enrich the landed rows of the given arrival ``days`` (UTC; all that occur if not
@@ -185,7 +241,8 @@ def run_daily_enrichment(points_raw: DataFrame, gazetteer: DataFrame, table_path
     enriched = spatial.attach_nearest_postcode(validate_points(dated), gazetteer, radius_m).select(*ENRICHED_COLUMNS, "day")
     # Partitions are replaced only by new rows, so days left without any are emptied by themselves.
     filled = {r[0] for r in keep_numeric_coordinates(dated).select("day").distinct().collect()}
-    (enriched.repartition("day", F.pmod(F.xxhash64(*ENRICHED_COLUMNS), F.lit(8))).write.mode("overwrite")
+    # Adaptive execution gives a large day as many write tasks as its size needs.
+    (enriched.hint("rebalance", "day").write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy("day").parquet(table_path))
     for day in set(days) - filled:
         part = f"{table_path.rstrip('/')}/day={day}"
@@ -215,5 +272,9 @@ def repair_enriched_table(spark: SparkSession, data_dir: str, table: str = "repa
     path = path or scratch_path(spark, table)
     repaired = _typed(spatial.repair_enriched(stored, read_table(spark, data_dir, POSTCODE_CENTROIDS)))
     repaired.write.parquet(path)
-    spark.sql(f"DROP TABLE IF EXISTS {table}")
-    return spark.catalog.createTable(table, path, "parquet")
+    if not spark.catalog.tableExists(table):
+        return spark.catalog.createTable(table, path, "parquet")
+    # The table is never gone: it holds the old rows or the new ones.
+    spark.sql(f"ALTER TABLE {table} SET LOCATION '{path}'")
+    spark.catalog.refreshTable(table)
+    return spark.table(table)

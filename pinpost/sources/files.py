@@ -10,15 +10,16 @@ header that does not match, instead of silently swapping columns.
 from __future__ import annotations
 
 import csv
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from pinpost.operators.validate import normalize_headers, require_coordinates
 
+_FILES_AT_ONCE = 16
 _CSV_OPTIONS = {
     "header": "true",
     "quote": '"',
@@ -53,30 +54,40 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType, multi_line: b
             .option("enforceSchema", "false").option("multiLine", str(multi_line).lower()).csv(path))
 
 
-def scan_points_csv(spark: SparkSession, path: str) -> DataFrame:
+def _first_lines(spark: SparkSession, path: str) -> dict[str, str]:
+    """The first line of each file at ``path``.  One small job per file stops after its first row, so
+    the files aren't read through.  Raises ``ValueError`` for a file without any line."""
+    files = [unquote(f) for f in spark.read.text(path).inputFiles()]
+    with ThreadPoolExecutor(_FILES_AT_ONCE) as pool:
+        lines = list(pool.map(lambda f: spark.read.text(f).first(), files))
+    empty = [f for f, line in zip(files, lines) if line is None]
+    if empty or not files:
+        raise ValueError(f"no header in {empty or path}")
+    return {f: line[0] for f, line in zip(files, lines)}
+
+
+def scan_points_csv(spark: SparkSession, path: str, multi_line: bool = True) -> DataFrame:
     """Read landed points from a CSV file or folder: every column as text, names
     trimmed and lower-cased.
 
     The files may differ in their columns and in the order of these; each value
     belongs to the column that its own file's header names, and a column that a
-    file lacks is null there.  Fields may hold line breaks.  Raises ``ValueError`` if
-    a header lacks ``lat`` or ``lon``, or has names that collide.  Values are not
-    parsed here; the validation step decides what is numeric."""
-    # A header is the first line of a file's first part; only the different ones matter.
-    lines = spark.read.text(path).select("value", "_metadata.file_path", "_metadata.file_block_start",
-                                             F.monotonically_increasing_id().alias("place"))
-    headers = (lines.where(F.col("file_block_start") == 0).groupBy("file_path")
-               .agg(F.min_by("value", "place").alias("header"))
-               .groupBy("header").agg(F.collect_list("file_path").alias("files")).orderBy("header").collect())
-    if not headers:
-        raise ValueError(f"no header in {path}")
+    file lacks is null there.  Raises ``ValueError`` if a file is empty, or its header
+    lacks ``lat`` or ``lon`` or has names that collide.  Values are not
+    parsed here; the validation step decides what is numeric.
+
+    With ``multi_line``, fields may hold line breaks, and each file is read by one task.  Without
+    it, large files are read by many tasks."""
+    by_header: dict[str, list[str]] = {}
+    for file, header in sorted(_first_lines(spark, path).items()):
+        by_header.setdefault(header, []).append(file)
     parts = []
-    for header, files in headers:
-        names = next(csv.reader([header.lstrip("\ufeff")]))
+    for header, files in sorted(by_header.items()):
+        names = next(csv.reader([header.lstrip("\ufeff")]), [])
         empty = normalize_headers(spark.createDataFrame([], T.StructType([T.StructField(n, T.StringType()) for n in names])))
         require_coordinates(empty)
         parts.append(spark.read.schema(empty.schema).options(**_CSV_OPTIONS).option("nullValue", _READ_NULL)
-                     .option("multiLine", "true").csv([unquote(f) for f in files]))
+                     .option("multiLine", str(multi_line).lower()).csv(files))
     return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
 
 
