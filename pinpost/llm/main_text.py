@@ -22,7 +22,8 @@ from pinpost.llm.batches import append_columns, read_table
 
 _MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)"
-    r"|<(script|style|noscript|template|iframe|svg|title|textarea|select|object|math)\b[^>]*+(?:(?<=/)>|>.*?(?:</\1\b[^>]*+(?:>|\Z)|\Z)|\Z)"
+    r"|<(?:svg|math)\b[^>]*+(?<=/)>"  # no other element can close itself
+    r"|<(script|style|noscript|template|iframe|svg|title|textarea|select|object|math)\b[^>]*+(?:>.*?(?:</\1\b[^>]*+(?:>|\Z)|\Z)|\Z)"
     r"|<(/?)([a-z][a-z0-9:-]*+)((?:[^>\"']++|\"[^\"]*+\"|'[^']*+')*+)(?:>|\Z)"
     r"|<[/!?a-z][^>]*+(?:>|\Z)", re.I | re.S)
 _INLINE = frozenset("a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd label mark q ruby s samp "
@@ -37,21 +38,30 @@ _NOT_CONTENT = frozenset("nav footer aside form button dialog menu head fieldset
 _CONTENT = frozenset("html body main article".split())
 _HEADINGS = frozenset("h1 h2 h3 h4 h5 h6 hgroup".split())
 # Words in class, id and role that mark what is not the article.
-_NOISE = re.compile(
-    r"(?<![a-z])(?<!has-)(?<!with-)(?<!no-)(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|cookies?|consent|gdpr|notice|alert|"
+_NOISE_WORDS = (
+    r"ads?|advert\w*|sponsor\w*|promo\w*|banner|cookies?|consent|gdpr|notice|alert|"
     r"sidebar|side-bar|menu|nav|navbar|navigation|breadcrumbs?|footer|comments?|commentlist|disqus|respond|replies|"
     r"share|sharing|social|related|recommend\w*|newsletter|subscribe|signup|login|popup|modal|overlay|widgets?|"
-    r"contentinfo|complementary|search|pagination|pager|toolbar|skip-link|dialog)(?![a-z])")
+    r"contentinfo|complementary|search|pagination|pager|toolbar|skip-link|dialog")
+_NOISE = re.compile(rf"(?<![a-z])(?<!has-)(?<!with-)(?<!no-)(?:{_NOISE_WORDS})(?![a-z])")
+# Within an article a name marks noise only if it has no other words than these beside: "related-posts"
+# is a list of links, but "social-history" a section.
+_NOISE_NAME = re.compile(rf"(?:(?:{_NOISE_WORDS}|area|articles?|bar|block|box|buttons?|container|content|form|group|icons?|inner|items?|links?|list|"
+                         r"media|panel|posts?|section|slot|stories|text|title|top|bottom|wrap|wrapper|\d+)(?:-+|$))+")
+_READERS = re.compile(r"(?<![a-z])(?:comments?|commentlist|disqus|respond|replies)(?![a-z])")
+# Elements that lose their mark if the page's text lies in them.
+_AROUND = frozenset("form fieldset header div section table tbody tr td ul li span center p".split())
 _PAGE_HEADER = re.compile(r"(?<![a-z])(?:header|masthead|topbar)(?![a-z])")
 _SENTENCE_END = re.compile(r"[.!?…。！？؟।][\"'»”’)\]]*(?:\s|\Z)")
 _MARKS = re.compile(r"""(?:^|\s)(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""", re.I)
 
 
 class _Node:
-    __slots__ = ("tag", "parent", "noise", "length", "linked", "commas", "score", "all_length", "all_linked", "prose")
+    __slots__ = ("tag", "parent", "noise", "readers", "plain", "holds_main", "length", "linked", "commas", "score", "all_length", "all_linked", "prose")
 
     def __init__(self, tag: str, parent: _Node | None, noise: bool):
         self.tag, self.parent, self.noise = tag, parent, noise
+        self.readers, self.plain, self.holds_main = False, 0, tag == "main"
         self.length = self.linked = self.commas = self.all_length = self.all_linked = self.prose = 0
         self.score = 0.0
 
@@ -106,18 +116,38 @@ def _read(page: str, by_name: bool) -> tuple[list[_Node], list[tuple[_Node, str]
         elif tag in _ENDS_LIKE:
             while len(stack) > 1 and stack[-1].tag in _ENDS_LIKE[tag] | {"p"}:
                 close(len(stack) - 1)
-        noise = stack[-1].noise or tag in _NOT_CONTENT or tag == "header" and not content
-        if by_name and not noise and tag not in _CONTENT and m[4]:
+        noise, readers = tag in _NOT_CONTENT or tag == "header" and not content, False
+        if by_name and tag not in _CONTENT and m[4]:
             marks = " ".join(v.strip("\"'") for v in _MARKS.findall(m[4])).lower().replace("_", "-")
-            noise = bool(marks and (_NOISE.search(marks) or not content and _PAGE_HEADER.search(marks)))
+            if marks and content:
+                noise = noise or any(_NOISE.search(name) and _NOISE_NAME.fullmatch(name) for name in marks.split())
+            elif marks:
+                noise = noise or bool(_NOISE.search(marks) or _PAGE_HEADER.search(marks))
+            readers = noise and bool(_READERS.search(marks))
         node = _Node(tag, stack[-1], noise)
+        node.readers = readers
         nodes.append(node)
         stack.append(node)
         content += tag in ("article", "main")
     text(page[at:])
+    _settle_noise(nodes)
     return nodes, texts
 
 
+def _settle_noise(nodes: list[_Node]) -> None:
+    """Pass noise marks on to what an element holds, but clear the marks of elements around the
+    page's content: those with a ``main`` element or three quarters of all text that isn't links."""
+    for node in reversed(nodes):  # children come after their parents
+        node.plain += node.length - node.linked
+        if node.parent:
+            node.parent.plain += node.plain
+            node.parent.holds_main |= node.holds_main
+    for node in nodes:
+        if node.holds_main or node.tag in _AROUND and not node.readers and 4 * node.plain > 3 * nodes[0].plain:
+            node.noise = False
+        node.noise = node.noise or bool(node.parent and node.parent.noise)
+
+
 def _is_prose(node: _Node) -> bool:
     """Whether the element's own text is a long paragraph."""
     return node.length >= 80 and node.linked < 0.25 * node.length

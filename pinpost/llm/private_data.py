@@ -1,11 +1,12 @@
 """Replacing personal data in texts with surrogates.
 
-Found are e-mail addresses, phone numbers, IP addresses, payment card and bank
-account numbers, social security numbers, secret tokens and names after a title,
-these also where the same text has them without one.
+Found are e-mail addresses, phone numbers with and without a country, network
+addresses, payment card and bank account numbers, social security numbers, secrets and
+names after a title, these also where the same text has them without one.
 Each is replaced by a made-up value of the same type and format: digits stay
 digits, vowels stay vowels of the same script, punctuation and capitals stay in
-place, valid card numbers stay valid, listed first names keep their gender.
+place, valid card and account numbers stay valid, countries stay.  Listed first names get
+another of their gender, others keep their last letter, which mostly tells it.
 
 A surrogate comes from a keyed permutation of all values with one format.  So the
 same value gets the same surrogate in every document, different values get
@@ -40,9 +41,14 @@ HEX = "0123456789abcdef"
 MOST_NUMBERED = 1 << 256
 # Longer values are rare and not worth remembering.
 LONGEST_CACHED = 500
-FEMALE = {"latin": "anna maria laura julia emma clara elena sofia nina ida marta alice".split(),
+# First names common in English, French, German and Spanish.
+FEMALE = {"latin": ("anna maria laura julia emma clara elena sofia nina ida marta alice mary linda susan karen sarah lisa nancy betty "
+                    "helen emily rachel hannah grace jane kate sophie camille chloe manon ines louise charlotte juliette monika sabine "
+                    "petra ursula heike katrin birgit carmen lucia isabel pilar rosa teresa paula cristina beatriz").split(),
           "cyrillic": "анна мария елена ольга ирина нина вера софия".split()}
-MALE = {"latin": "paul peter john marco felix hugo leon oscar simon victor martin david".split(),
+MALE = {"latin": ("paul peter john marco felix hugo leon oscar simon victor martin david james robert michael william thomas charles "
+                  "george edward henry jack daniel mark steven pierre jean michel nicolas julien antoine louis mathieu hans klaus jürgen "
+                  "wolfgang stefan andreas markus uwe dieter jose juan carlos luis miguel pedro javier pablo diego manuel").split(),
         "cyrillic": "иван павел петр антон олег игорь борис виктор".split()}
 _TITLES = (r"Mrs|Ms|Miss|Frau|Mme|Madame|Mlle|Sra|Señora|Srta|Госпожа|г-жа"
            r"|Mr|Mister|Herr|Monsieur|Sr|Señor|Господин|г-н|Dr|Prof")
@@ -55,7 +61,21 @@ _NUMBER = re.compile(  # the look-ahead only makes it fast
     r"|(?P<card>\d{4}([ -]?)\d{4}\3\d{4}\3\d{4}(?:\3\d{1,3})?|3[47]\d\d([ -]?)\d{6}\4\d{5})"
     r"|(?P<ssn>\d{3}-\d\d-\d{4})"
     r"|(?P<phone>\+\d{1,3}[ .-]?(?:\(\d{1,4}\)[ .-]?)?\d{1,4}(?:[ .-]?\d{2,4}){1,4}"
-    r"|\(\d{2,4}\) ?\d{3,4}[ .-]?\d{3,4}|\d{3}[ .-]\d{3}[ .-]\d{4}))(?!\w|\.\d)")
+    r"|\(\d{2,4}\) ?\d{3,4}[ .-]?\d{3,4}|\d{3}[ .-]\d{3}[ .-]\d{4}"
+    # Within France, Germany and Britain, and Spain.
+    r"|(?:0[1-9](?P<gap>[ .-])\d\d(?:(?P=gap)\d\d){3}|0[67]\d{8}|0[1-9]\d{1,3}[ /-]\d{5,8}|0[1-9]\d{1,3} \d{3,4} \d{3,4}|01[5-7]\d{8,9}"
+    r"|[67]\d\d(?: \d\d){3}|[6-9]\d\d \d{3} \d{3})(?![ -]\d)))(?!\w|\.\d)")
+# Calling codes of two digits; 1 and 7 stand alone, and all others have three.
+_CALLING_CODES = frozenset("20 27 30 31 32 33 34 36 39 40 41 43 44 45 46 47 48 49 51 52 53 54 55 56 57 58 60 61 62 63 64 65 66 81 82 84 86 90 91 "
+                           "92 93 94 95 98".split())
+_HARDWARE = re.compile(r"(?<![\w:-])(?:[0-9a-f]{2}([:-]))(?:[0-9a-f]{2}\1){4}[0-9a-f]{2}(?![\w:-])", re.I)
+_IPV6 = re.compile(r"(?<![\w:.])(?=[0-9a-f:]*\d)(?:(?:[0-9a-f]{1,4}:){7}[0-9a-f]{1,4}|(?:[0-9a-f]{1,4}:){2,6}(?::[0-9a-f]{1,4}){1,5})(?![\w:])", re.I)
+# Secrets that show by their own form, and how these begin.
+_FORMS = re.compile(r"(?<!\w)(?:AKIA[A-Z0-9]{12,}|gh[pousr]_\w{20,}|xox[abprs]-[\w-]{10,}|[sr]k_(?:live|test)_\w{10,}|eyJ[\w-]+\.[\w-]+\.[\w-]+)")
+_FORM = re.compile(r"AKIA|gh[pousr]_|xox[abprs]-|[sr]k_(?:live|test)_|eyJ")
+_BEARER = re.compile(r"(?<!\w)Bearer\s+([\w.~+/-]{16,}=*)")
+_KEY_BLOCK = re.compile(r"-----BEGIN [A-Z ]*PRIVATE KEY-----([^-]+)-----END")
+_URL_PASSWORD = re.compile(r"://[^\s:/@]+:([^\s/@]+)@")
 _IBAN = re.compile(r"(?=[A-Z])(?<!\w)[A-Z]{2}\d\d(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?(?!\w)")
 _SECRET = re.compile(r"[=:]\s*[\"']?([\w+/.-]{8,}={0,2})")
 _SECRET_NAME = re.compile(r"(?:token|secret|passw(?:or)?d|key)\W{0,3}$", re.I)
@@ -162,6 +182,15 @@ def luhn(digits: str) -> bool:
     return sum(d - 9 * (d > 9) for d in doubled) % 10 == 0
 
 
+def _iban_remainder(plain: str) -> int:
+    return int("".join(str(int(c, 36)) for c in plain[4:] + plain[:4])) % 97
+
+
+def iban_is_valid(value: str) -> bool:
+    """Whether an account number's check digits are right."""
+    return _iban_remainder(value.replace(" ", "")) == 1
+
+
 def _digits_into(value: str, digits: str) -> str:
     left = iter(digits)
     return "".join(next(left) if c.isdigit() else c for c in value)
@@ -186,11 +215,23 @@ def surrogate(kind: str, value: str, key: bytes) -> str:
         if kind == "card":
             right = luhn(digits)
             return _digits_into(value, permute(digits, kind, key, lambda d: luhn(d) == right))
-        # A phone number is the same with and without its country.
-        country = max(0, len(digits) - 10) if kind == "phone" else 0
-        return _digits_into(value, digits[:country] + permute(digits[country:], kind, key))
-    if kind == "secret" and not set(low) - set(HEX):
+        # A phone number is the same with its country as with a 0 instead.  The digit that follows tells
+        # a mobile number from others.
+        kept = 0
+        if kind == "phone":
+            kept = (1 if digits[0] in "17" else 2 if digits[:2] in _CALLING_CODES else 3) if value[0] == "+" else int(digits[0] == "0")
+            kept += 1
+        return _digits_into(value, digits[:kept] + permute(digits[kept:], kind, key))
+    if kind == "iban":
+        plain = value.replace(" ", "")
+        own = permute(plain[4:].lower(), kind, key).upper()
+        check = f"{98 - _iban_remainder(plain[:2] + '00' + own):02}" if iban_is_valid(value) else plain[2:4]
+        left = iter(plain[:2] + check + own)
+        return "".join(c if c == " " else next(left) for c in value)
+    if kind == "network address" or kind == "secret" and not set(low) - set(HEX):
         return _like(permute(low, kind, key, alphabets=[HEX]), value)
+    if kind == "secret" and (form := _FORM.match(value)):
+        return form[0] + _like(permute(low[form.end():], kind, key), value[form.end():])
     if kind in ("first name", "surname"):
         return "-".join(_other_name(part, key) for part in value.split("-"))
     return _like(permute(low, kind, key), value)
@@ -207,7 +248,9 @@ def _other_name(name: str, key: bytes) -> str:
             found = order[(order.index(low) + 1) % len(order)]
             return found.upper() if name.isupper() else found.capitalize()
     listed = {n for names in [*FEMALE.values(), *MALE.values()] for n in names}
-    return _like(permute(low, "name", key, lambda n: n not in listed), name)
+    if len(low) < 3:
+        return _like(permute(low, "name", key, lambda n: n not in listed), name)
+    return _like(permute(low[:-1], f"name-{low[-1]}", key, lambda n: n + low[-1] not in listed) + low[-1], name)
 
 
 def find_private(text: str) -> list[tuple[int, int, str]]:
@@ -217,6 +260,13 @@ def find_private(text: str) -> list[tuple[int, int, str]]:
         found += [(*m.span(), "email") for m in _EMAIL.finditer(text)]
     found += [(*m.span(), m.lastgroup if m.lastgroup else "card") for m in _NUMBER.finditer(text)]
     found += [(*m.span(), "iban") for m in _IBAN.finditer(text)]
+    found += [(*m.span(), "secret") for m in _FORMS.finditer(text)]
+    found += [(*m.span(), "network address") for m in _HARDWARE.finditer(text)]
+    if "::" in text or text.count(":") > 6:
+        found += [(*m.span(), "network address") for m in _IPV6.finditer(text)]
+    for sign, form in (("Bearer", _BEARER), ("-----BEGIN", _KEY_BLOCK), ("://", _URL_PASSWORD)):
+        if sign in text:
+            found += [(*m.span(1), "secret") for m in form.finditer(text)]
     if "=" in text or ":" in text:
         found += [(*m.span(1), "secret") for m in _SECRET.finditer(text)
                   if _SECRET_NAME.search(text, max(0, m.start() - 12), m.start())]
@@ -250,19 +300,21 @@ def replace_private(text: str, key: bytes) -> tuple[str, list[tuple[int, int, st
     return ("".join([*out, text[at:]]) if spans else text), spans
 
 
-def replace_private_data(docs: DataFrame, key: str) -> DataFrame:
+def replace_private_data(docs: DataFrame, key: str, report: bool = True) -> DataFrame:
     """``docs`` with surrogates in its whole ``text`` and a new column ``replaced``,
-    an array of their (start, end, kind).  ``key`` decides the surrogates; keep it
+    an array of their (start, end, kind), which takes the place of one of that name.  ``key`` decides the surrogates; keep it
     secret.  Texts without personal data are unchanged; a null text becomes empty.
-    Other columns and the order of columns stay, except that ``text`` moves last."""
+    Other columns and the order of columns stay, except that ``text`` moves last.  Without
+    ``report`` there is no new column, and one named ``replaced`` stays as it was."""
     span = StructType([StructField("start", LongType()), StructField("end", LongType()), StructField("kind", StringType())])
     own_key = hashlib.blake2b(key.encode()).digest()
 
     def run(texts: list[str]) -> list[list]:
         found = [replace_private(t, own_key) for t in texts]
-        return [[t for t, _ in found], [[dict(zip(("start", "end", "kind"), s)) for s in spans] for _, spans in found]]
+        return [[t for t, _ in found]] if not report else [[t for t, _ in found], [[dict(zip(("start", "end", "kind"), s)) for s in spans] for _, spans in found]]
 
-    return append_columns(docs, "text", [StructField("text", StringType()), StructField("replaced", ArrayType(span))], run)
+    fields = [StructField("text", StringType()), StructField("replaced", ArrayType(span))]
+    return append_columns(docs, "text", fields if report else fields[:1], run)
 
 
 def surrogate_texts(spark: SparkSession, data_dir: str, key: str = SAMPLE_KEY) -> DataFrame:
