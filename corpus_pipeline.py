@@ -31,7 +31,7 @@ def keep_distinct(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFr
 
 def hide_private(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Put surrogates in place of personal data, and count the characters again."""
-    hidden = private_data.replace_private_data(docs, spark.conf.get("pinpost.surrogate.key", private_data.SAMPLE_KEY))
+    hidden = private_data.replace_private_data(docs, spark.conf.get("pinpost.surrogate.key", private_data.SAMPLE_KEY), report=False)
     if "n_chars" in docs.columns:
         hidden = hidden.withColumn("n_chars", F.char_length("text").cast(docs.schema["n_chars"].dataType))
     return hidden.select(*docs.columns)
