@@ -55,7 +55,28 @@ NOTICES = [
     ("mpl-2", "mozilla public license", "subject to the terms of the mozilla public license v 2 0"),
     ("isc", "permission to use copy modify and or distribute this software",
      "permission to use copy modify and or distribute this software for any purpose with or without fee is hereby granted"),
+    ("unlicense", "free and unencumbered software released into the public domain",
+     "this is free and unencumbered software released into the public domain"),
+    # Named in a few words.
+    ("apache-2", "apache license 2", "licensed under the apache license 2 0"),
+    ("bsd-2", "bsd 2 clause", "bsd 2 clause license"),
+    ("bsd-2", "2 clause bsd", "2 clause bsd license"),
+    ("bsd-3", "bsd 3 clause", "bsd 3 clause license"),
+    ("bsd-3", "3 clause bsd", "3 clause bsd license"),
+    ("cc-by", "creative commons attribution 4", "licensed under creative commons attribution 4 0 international"),
+    ("cc-by", "creative commons attribution 3", "licensed under creative commons attribution 3 0"),
+    ("cc-by-sa", "creative commons attribution sharealike", "licensed under creative commons attribution sharealike 4 0 international"),
+    ("cc-by-nc", "creative commons attribution noncommercial", "licensed under creative commons attribution noncommercial 4 0 international"),
+    ("cc-by-nd", "creative commons attribution noderivatives", "licensed under creative commons attribution noderivatives 4 0 international"),
+    ("cc0", "cc0 1 0 universal", "cc0 1 0 universal public domain dedication"),
+    ("unlicense", "the unlicense", "released under the unlicense"),
 ]
+# Standard identifiers as they stand in source files, and their labels.
+IDENTIFIERS = {
+    "MIT": "mit", "Apache-2.0": "apache-2", "GPL-2.0": "gpl-2", "GPL-3.0": "gpl-3", "LGPL-2.1": "lgpl", "LGPL-3.0": "lgpl",
+    "AGPL-3.0": "agpl-3", "BSD-2-Clause": "bsd-2", "BSD-3-Clause": "bsd-3", "MPL-2.0": "mpl-2", "ISC": "isc", "Unlicense": "unlicense",
+    "CC0-1.0": "cc0", "CC-BY-4.0": "cc-by", "CC-BY-SA-4.0": "cc-by-sa", "CC-BY-NC-4.0": "cc-by-nc",
+}
 # Rare words of a notice that have to stand at their places.
 RARE_WORDS = 3
 
@@ -68,15 +89,22 @@ def words_of(text: str) -> list[bytes]:
     return text.encode().translate(_TO_WORDS).split()
 
 
+def _phrase(text: str) -> str:
+    return b" ".join(words_of(text)).decode()
+
+
+NOTICES += [(label, line, line) for name, label in IDENTIFIERS.items() for line in [_phrase(f"SPDX-License-Identifier: {name}")]]
+
+
 class NoticeIndex:
     """Licence notices by their rarest words."""
 
-    def __init__(self, rarity: dict[bytes, float]):
+    def __init__(self, rarity: dict[bytes, float], notices: list[tuple[str, str, str]] = NOTICES):
         self.entries = []  # words, (position, word) of the rare ones, key phrase, its position, label, reported
         for phrase, label in PHRASES.items():
             self._add(phrase, phrase, label, True, rarity)
-        for label, key, notice in NOTICES:
-            self._add(notice, key, label, False, rarity)
+        for label, key, notice in notices:
+            self._add(_phrase(notice), _phrase(key), label, False, rarity)
         self.anchors: dict[bytes, list[int]] = {}
         for i, entry in enumerate(self.entries):
             self.anchors.setdefault(entry[1][0][1], []).append(i)
@@ -118,11 +146,11 @@ class NoticeIndex:
         return sorted(places), labels, score
 
 
-def notice_word_rarity(docs: DataFrame) -> dict[bytes, float]:
+def notice_word_rarity(docs: DataFrame, notices: list[tuple[str, str, str]] = NOTICES) -> dict[bytes, float]:
     """The inverse document frequency of every word of the notices, counted
     over all texts."""
     ship_package(docs.sparkSession)
-    vocabulary = frozenset(w.encode() for text in [*PHRASES, *(n for _, _, n in NOTICES)] for w in text.split())
+    vocabulary = frozenset(w for text in [*PHRASES, *(n for _, _, n in notices)] for w in words_of(text))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found: Counter = Counter()
@@ -139,14 +167,16 @@ def notice_word_rarity(docs: DataFrame) -> dict[bytes, float]:
     return {w: math.log((1 + total) / (1 + counts.get(w, 0))) for w in vocabulary}
 
 
-def scan_licenses(docs: DataFrame) -> DataFrame:
+def scan_licenses(docs: DataFrame, notices: list[tuple[str, str, str]] = NOTICES) -> DataFrame:
     """``docs`` with what its whole ``text`` says about licences.
 
+    ``notices`` are the ones to look for: label, key phrase, and the usual text around it.
+
     New columns: ``n_words``; ``places``, an array of (start, label) of every place
     of a reported phrase, words counted from 0; ``labels``, sorted; and ``score``, 0
     without a notice and up to 1 for one that stands there word for word.  A null
     text is empty.  Columns of these names are replaced."""
-    index = NoticeIndex(notice_word_rarity(docs))
+    index = NoticeIndex(notice_word_rarity(docs, notices), notices)
     place = StructType([StructField("start", LongType()), StructField("label", StringType())])
     fields = [StructField("n_words", LongType()), StructField("places", ArrayType(place)),
               StructField("labels", ArrayType(StringType())), StructField("score", DoubleType())]
