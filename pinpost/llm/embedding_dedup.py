@@ -7,7 +7,8 @@ width epsilon that they fall into, first dimension first.  The order is cut into
 blocks.  The join of the whole sequence with itself is split again and again
 into joins of halves; a join whose two intervals lie further apart than epsilon
 in the projected space is skipped.  Only pairs of blocks that remain meet in a
-task, which splits them further in the same way.
+task, which splits them further in the same way.  There are as many blocks as keep all
+cores busy, and more only where a block would outgrow a task, so each vector travels to a few tasks.
 
 Equal vectors are joined as one with a weight.  Links are counted, not listed:
 a pair of blocks returns a count for each vector and a few edges that keep its
@@ -39,7 +40,9 @@ ORDERED = 6
 CELL_BITS = 5
 # Vectors that the principal dimensions are fitted on.
 FITTED_ON = 8_192
-BLOCK_SIZE = 2_048
+# Most vectors of a block, and pairs of blocks for each core.
+BLOCK_SIZE = 32_768
+PAIRS_PER_CORE = 2
 LEAF_SIZE = 256
 
 
@@ -69,10 +72,10 @@ def interval_pairs(low: np.ndarray, high: np.ndarray, epsilon: float) -> Iterato
             todo += [(*x, *y) for x in first for y in second]
 
 
-def link_blocks(left: np.ndarray, right: np.ndarray | None, axes: np.ndarray, least: float,
-                epsilon: float) -> tuple[np.ndarray, np.ndarray]:
-    """Indices of all linked pairs between two blocks of unit vectors, or within
-    one (``right`` None, i < j), both in sequence order."""
+def linked_pairs(left: np.ndarray, right: np.ndarray | None, axes: np.ndarray, least: float,
+                 epsilon: float) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Indices of the linked pairs between two blocks of unit vectors, or within
+    one (``right`` None, i < j), both in sequence order, a small part of the blocks at a time."""
     boxes = []
     for block in (left, left if right is None else right):
         parts = np.array_split(block @ axes, max(1, -(-len(block) // LEAF_SIZE)))
@@ -81,19 +84,16 @@ def link_blocks(left: np.ndarray, right: np.ndarray | None, axes: np.ndarray, le
     (low_a, high_a, at_a), (low_b, high_b, at_b) = boxes
     if right is None:
         pairs = interval_pairs(low_a, high_a, epsilon)
-        right = left
-        same = True
     else:
-        pairs = [(i, j) for i in range(len(low_a)) for j in range(len(low_b))
-                 if not far_apart((low_a[i], high_a[i]), (low_b[j], high_b[j]), epsilon)]
-        same = False
-    found = [(np.empty(0, np.int64), np.empty(0, np.int64))]
+        gap = np.maximum(0, np.maximum(low_a[:, None] - high_b, low_b - high_a[:, None]))
+        pairs = np.argwhere((gap ** 2).sum(2) <= epsilon * epsilon).tolist()
+    other = left if right is None else right
     for i, j in pairs:
-        a, b = np.nonzero(left[at_a[i]:at_a[i + 1]] @ right[at_b[j]:at_b[j + 1]].T >= least)
-        if same and i == j:
+        a, b = np.nonzero(left[at_a[i]:at_a[i + 1]] @ other[at_b[j]:at_b[j + 1]].T >= least)
+        if right is None and i == j:
             a, b = a[a < b], b[a < b]
-        found.append((a + at_a[i], b + at_b[j]))
-    return np.concatenate([f[0] for f in found]), np.concatenate([f[1] for f in found])
+        if len(a):
+            yield a + at_a[i], b + at_b[j]
 
 
 def _links_of_pair(rows: pd.DataFrame, axes: np.ndarray, least: float, epsilon: float) -> pd.DataFrame:
@@ -101,17 +101,23 @@ def _links_of_pair(rows: pd.DataFrame, axes: np.ndarray, least: float, epsilon:
     rows = rows.sort_values(["block", "place", "id"])
     vectors = np.frombuffer(b"".join(rows["unit"]), np.float64).reshape(len(rows), -1)
     ids, weights, blocks = rows["id"].to_numpy(), rows["weight"].to_numpy(), rows["block"].to_numpy()
-    cut = int(np.searchsorted(blocks, blocks[-1])) if blocks[0] != blocks[-1] else 0
-    if cut:
-        a, b = link_blocks(vectors[:cut], vectors[cut:], axes, least, epsilon)
+    cut = int(np.searchsorted(blocks, blocks[-1]))
+    found = linked_pairs(vectors[:cut], vectors[cut:], axes, least, epsilon) if cut else linked_pairs(vectors, None, axes, least, epsilon)
+    links, labels = np.zeros(len(ids)), np.arange(len(ids))
+    for a, b in found:
         b = b + cut
-    else:
-        a, b = link_blocks(vectors, None, axes, least, epsilon)
-    links = np.bincount(a, weights[b], len(ids)) + np.bincount(b, weights[a], len(ids))
+        links += np.bincount(a, weights[b], len(ids)) + np.bincount(b, weights[a], len(ids))
+        # In a dense group most pairs are connected already, so few unions remain.
+        ends = np.unique(np.stack([labels[a], labels[b]], 1)[labels[a] != labels[b]], axis=0)
+        if len(ends):
+            touched, at = np.unique(ends, return_inverse=True)
+            forest = Forest(len(touched))
+            forest.join(at.reshape(-1, 2))
+            new = np.arange(len(ids))
+            new[touched] = touched[forest.labels()]
+            labels = new[labels]
     linked = np.flatnonzero(links)
-    forest = Forest(len(ids))
-    forest.join(np.unique(np.stack([a, b], 1), axis=0) if len(a) else np.empty((0, 2), np.int64))
-    edges = tree_edges(np.arange(len(ids)), forest.labels()) if len(a) else np.empty((0, 2), np.int64)
+    edges = tree_edges(linked, labels[linked])
     return pd.DataFrame({"id": np.r_[ids[linked], ids[edges[:, 0]]],
                          "links": np.r_[links[linked], np.zeros(len(edges))].astype(np.int64),
                          "other": pd.array([None] * len(linked) + ids[edges[:, 1]].tolist(), "Int64")})
@@ -126,14 +132,16 @@ def near_duplicate_vectors(vectors: DataFrame, least: float = LEAST_COSINE) -> D
     ``kept`` (whether it is that one).  Vectors that are null, empty, zero or hold
     null, NaN or infinite components link with nothing, nor do vectors of
     different lengths and rows without a ``vec_id``.  A repeated row links with its
-    copies."""
+    copies, and different vectors under one ``vec_id`` keep a row each."""
     spark = vectors.sparkSession
     ship_package(spark)
     epsilon = math.sqrt(2 - 2 * least) + 1e-9
     good = f"vec_id is not null and {usable('embedding')} and exists(embedding, x -> x != 0)"
     rows = vectors.select("vec_id", F.expr(f"if({good}, embedding, null)").alias("embedding"))
+    # Once stored, each distinct vector has a number of its own, whatever the ids.
     distinct = stored(rows.where("embedding is not null").groupBy("embedding")
-                      .agg(F.min("vec_id").alias("id"), F.count(F.lit(1)).alias("weight")), "distinct-vectors")
+                      .agg(F.min("vec_id").alias("first_id"), F.count(F.lit(1)).alias("weight"))
+                      .withColumn("id", F.monotonically_increasing_id()), "distinct-vectors")
     joined = [_join_of_size(distinct.where(F.size("embedding") == r[0]), r[0], least, epsilon)
               for r in distinct.select(F.size("embedding")).distinct().collect()]
     found = spark.createDataFrame([], "id long, links long, other long")
@@ -142,11 +150,14 @@ def near_duplicate_vectors(vectors: DataFrame, least: float = LEAST_COSINE) -> D
     found = stored(found, "vector-links")
     labels = connected_components(distinct.select("id"), found.where("other is not null")
                                   .select(F.col("id").alias("src"), F.col("other").alias("dst")))
-    table = (distinct.join(labels, "id").join(found.groupBy("id").agg(F.sum("links").alias("links")), "id", "left")
-             .select("embedding", (F.coalesce("links", F.lit(0)) + F.col("weight") - 1).alias("links"), "label"))
+    grouped = stored(distinct.join(labels, "id").join(found.groupBy("id").agg(F.sum("links").alias("links")), "id", "left")
+                     .select("embedding", "first_id", (F.coalesce("links", F.lit(0)) + F.col("weight") - 1).alias("links"), "label"),
+                     "vector-groups")
+    smallest = grouped.groupBy("label").agg(F.min("first_id").alias("smallest"))
+    table = lookup(grouped, smallest, "label").select("embedding", "links", "smallest")
     return (lookup(rows, table, "embedding")
             .select("vec_id", F.coalesce("links", F.lit(0)).cast("long").alias("n_links"),
-                    F.coalesce("label", "vec_id").alias("component_id"))
+                    F.coalesce("smallest", "vec_id").alias("component_id"))
             .withColumn("kept", F.col("vec_id") == F.col("component_id")))
 
 
@@ -177,7 +188,9 @@ def _join_of_size(distinct: DataFrame, size: int, least: float, epsilon: float)
 
     placed = stored(distinct.mapInArrow(place, "id long, weight long, place double, unit binary, at array<double>"),
                     "placed-vectors")
-    blocks = max(1, -(-placed.count() // BLOCK_SIZE))
+    count = placed.count()
+    pairs_wanted = PAIRS_PER_CORE * spark.sparkContext.defaultParallelism
+    blocks = max(-(-count // BLOCK_SIZE), min(math.isqrt(2 * pairs_wanted), -(-count // LEAF_SIZE)), 1)
     placed = in_sections(placed, "place", blocks, "block")
     # One box for each block of vectors goes to the driver, and the pairs that remain come back.
     corners = [f(F.col("at")[i]).alias(f"{f.__name__}{i}") for f in (F.min, F.max) for i in range(axes.shape[1])]
