@@ -359,7 +359,7 @@ def send_logged(batches: DataFrame, attempt_log_path: str, transport: Callable[[
     spark = batches.sparkSession
     logged = (spark.read.schema(LOOKUP_ATTEMPTS).parquet(attempt_log_path) if path_exists(spark, attempt_log_path)
               else spark.createDataFrame([], LOOKUP_ATTEMPTS))
-    todo = materialize(pending_batches(batches, logged).select("batch_id", "next_attempt")
+    todo = materialize(pending_batches(batches, logged).select("batch_id", "attempts_done", "next_attempt")
                        .join(batches.select("batch_id", "request"), "batch_id"))
     waves = max(1, -(-todo.count() // wave_size))
     for wave in range(waves):
@@ -409,11 +409,11 @@ def _acceptable_body(body: str | None, n_points: int) -> bool:
 
 
 def _post_with_retries(batch_id: int, request: str, n_points: int, first_attempt: int,
-                       transport: Callable, attempts: int, timeout_s: float,
+                       transport: Callable, last_attempt: int, timeout_s: float,
                        sleep: Callable[[float], None], rng: random.Random) -> list[dict]:
     log = []
     delay = 1.0
-    for attempt in range(first_attempt, attempts + 1):
+    for attempt in range(first_attempt, last_attempt + 1):
         started = time.time()
         status = error = body = None
         try:
@@ -426,7 +426,7 @@ def _post_with_retries(batch_id: int, request: str, n_points: int, first_attempt
                     "elapsed_ms": elapsed, "body": body})
         if status == 200 and _acceptable_body(body, n_points):
             break
-        if attempt < attempts:
+        if attempt < last_attempt:
             sleep(delay)
             delay = delay * 2 + rng.uniform(0, 1)
     return log
@@ -436,7 +436,7 @@ def send_batches(requests: DataFrame, transport: Callable[[str, float], tuple[in
                  attempts: int = MAX_ATTEMPTS, timeout_s: float = 10.0, concurrency: int | None = None,
                  sleep: Callable[[float], None] = time.sleep, seed: int | None = None) -> DataFrame:
     """Post every request (``batch_id, request`` and optionally
-    ``next_attempt``) through ``transport(request_json, timeout_s) ->
+    ``next_attempt`` and ``attempts_done``) through ``transport(request_json, timeout_s) ->
     (status, body)`` and return the attempt log.
 
     An exception, a non-200 status or an unacceptable 200 body is a failed
@@ -445,10 +445,11 @@ def send_batches(requests: DataFrame, transport: Callable[[str, float], tuple[in
     request at a time each.  Write the log out before using it: a recomputed
     task would post again."""
     first = F.col("next_attempt") if "next_attempt" in requests.columns else F.lit(1)
+    left = attempts - (F.col("attempts_done") if "attempts_done" in requests.columns else first - 1)
     rows = requests.select(
         F.col("batch_id").cast("long").alias("batch_id"), "request",
         F.coalesce(F.size(R.request_geolocations("request")), F.lit(0)).cast("int").alias("n_points"),
-        first.cast("int").alias("first_attempt"))
+        first.cast("int").alias("first_attempt"), (first + left - 1).cast("int").alias("last_attempt"))
     if concurrency:
         rows = rows.repartition(concurrency)
     ship_package(requests.sparkSession)
@@ -460,7 +461,7 @@ def send_batches(requests: DataFrame, transport: Callable[[str, float], tuple[in
             log = []
             for r in pdf.itertuples(index=False):
                 log.extend(_post_with_retries(int(r.batch_id), r.request, int(r.n_points), int(r.first_attempt),
-                                              transport, attempts, timeout_s, sleep, rng))
+                                              transport, int(r.last_attempt), timeout_s, sleep, rng))
             out = pd.DataFrame(log, columns=columns)
             yield out.astype({"batch_id": "int64", "attempt": "int32", "status": "Int32", "elapsed_ms": "Int32"})
 

@@ -247,6 +247,24 @@ def repair_enriched(stored: DataFrame, gazetteer: DataFrame, radius_m: float = D
         F.when(rematched, F.col("_new_distance")).otherwise(F.col("_old.distance")).alias("distance"))
 
 
+def changed_matches(points: DataFrame, old: DataFrame, new: DataFrame, radius_m: float = DEFAULT_RADIUS_M) -> DataFrame:
+    """The distinct coordinates of ``points`` whose nearest postcode or distance differs between two
+    gazetteer editions: ``latitude, longitude, old_postcode, old_distance, new_postcode``, the new
+    area attributes and ``new_distance``.
+
+    A match can only change where a postcode was added, moved or withdrawn within ``radius_m``.  So only
+    coordinates near such a place are matched against both editions."""
+    place = F.struct("latitude", "longitude")
+    before, after = (usable_postcodes(g).groupBy("postcode").agg(F.min(place).alias(name)) for g, name in ((old, "_was"), (new, "_is")))
+    moved = before.join(after, "postcode", "full").where(~F.col("_was").eqNullSafe(F.col("_is")))
+    touched = moved.select("postcode", F.explode(F.array_compact(F.array("_was", "_is"))).alias("at")).select("postcode", "at.*")
+    near = (attach_nearest_postcode(distinct_coordinates(points), touched, radius_m, attributes=[])
+            .where(F.col("postcode").isNotNull()).select("latitude", "longitude"))
+    matched = attach_nearest_postcode(near, old, radius_m, attributes=[]).withColumnsRenamed({"postcode": "old_postcode", "distance": "old_distance"})
+    matched = attach_nearest_postcode(matched, new, radius_m).withColumnsRenamed({"postcode": "new_postcode", "distance": "new_distance"})
+    return matched.where(~(F.col("old_postcode").eqNullSafe(F.col("new_postcode")) & F.col("old_distance").eqNullSafe(F.col("new_distance"))))
+
+
 def distinct_coordinates(points: DataFrame) -> DataFrame:
     """Distinct ``(latitude, longitude)`` pairs.  Grouping normalizes floating
     keys, so -0 and 0 are one coordinate and come out as 0."""

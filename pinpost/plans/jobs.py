@@ -272,9 +272,51 @@ def repair_enriched_table(spark: SparkSession, data_dir: str, table: str = "repa
     path = path or scratch_path(spark, table)
     repaired = _typed(spatial.repair_enriched(stored, read_table(spark, data_dir, POSTCODE_CENTROIDS)))
     repaired.write.parquet(path)
+    return _point_table_to(spark, table, path)
+
+
+def _point_table_to(spark: SparkSession, table: str, path: str) -> DataFrame:
+    """Let ``table`` hold the rows written to ``path``.  It is never gone: it has the old rows or the new ones."""
     if not spark.catalog.tableExists(table):
         return spark.catalog.createTable(table, path, "parquet")
-    # The table is never gone: it holds the old rows or the new ones.
     spark.sql(f"ALTER TABLE {table} SET LOCATION '{path}'")
     spark.catalog.refreshTable(table)
     return spark.table(table)
+
+
+def finish_lookup(batches: DataFrame, attempt_log_path: str, transport: Callable[[str, float], tuple[int, str]], out_dir: str,
+                  table: str = "finished_lookups", concurrency: int | None = None,
+                  sleep: Callable[[float], None] | None = None) -> DataFrame:
+    """Finish stopped lookup runs: send every batch that the log leaves unfinished, from its next attempt on, append
+    the attempts to the log, replace ``table`` with the enriched rows of all batches, and write both reports from it.
+
+    Batches that were finished before are not sent again, so running this twice sends nothing the second time.
+    Returns the stored rows with their ``batch_id``, ``position`` and ``ok``."""
+    spark = batches.sparkSession
+    kwargs = {"sleep": sleep} if sleep else {}
+    attempts = lookup.send_logged(batches, attempt_log_path, transport, concurrency=concurrency, **kwargs)
+    path = f"{out_dir.rstrip('/')}/rows-{uuid.uuid4().hex[:12]}"
+    lookup.enrich_from_log(batches, attempts).write.parquet(path)
+    stored = _point_table_to(spark, table, path)
+    write_reports(stored, out_dir, replace=True)
+    return stored
+
+
+def update_gazetteer(table: str, old: DataFrame, new: DataFrame, out_dir: str, radius_m: float = 100.0) -> DataFrame:
+    """Bring the matches of the enriched ``table`` from one gazetteer edition to the next.
+
+    Only rows whose nearest postcode was added, moved or withdrawn change, area attributes included.  The updated rows
+    are written to a new folder before the table is pointed to it.  Returns the changed coordinates with the
+    postcode and distance of either edition."""
+    spark = old.sparkSession
+    rows = spark.table(table)
+    changes = write_and_read(spatial.changed_matches(rows, old, new, radius_m), "gazetteer-changes")
+    pair = F.struct(*[zero_signless(c).alias(c) for c in ("latitude", "longitude")])
+    answers = changes.select(pair.alias("_at"), F.struct(F.col("new_postcode").alias("postcode"), *spatial.ATTRIBUTES,
+                                                         F.col("new_distance").alias("distance")).alias("_new"))
+    joined = lookup_rows(rows.withColumn("_at", pair), answers, "_at")
+    new_value = lambda c: F.when(F.col("_new").isNotNull(), F.col(f"_new.{c}")).otherwise(F.col(c)).alias(c)
+    path = f"{out_dir.rstrip('/')}/rows-{uuid.uuid4().hex[:12]}"
+    joined.select(*[new_value(c) if c in lookup.NULL_ATTRIBUTES else c for c in rows.columns]).write.parquet(path)
+    _point_table_to(spark, table, path)
+    return changes.select("latitude", "longitude", "old_postcode", "old_distance", "new_postcode", "new_distance")
