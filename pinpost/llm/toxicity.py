@@ -215,7 +215,8 @@ def train_toxicity(spark: SparkSession, data_dir: str, most: int = MOST_LABELLED
 
     rows = append_columns(training_texts(spark, data_dir, "toxic", most), "text",
                           [StructField("buckets", BinaryType()), StructField("language", DoubleType())], run)
-    found = rows.select("buckets", "language", "label").orderBy(F.xxhash64("buckets")).toPandas()
+    # Sorted here, since many documents may share one text and so one place in the order.
+    found = rows.select("buckets", "language", "label", F.xxhash64("buckets").alias("place")).toPandas().sort_values(["place", "label"])
     return fit_network([np.frombuffer(b, np.uint32) for b in found["buckets"]],
                        found["language"].to_numpy(np.int64), found["label"].to_numpy(np.float32))
 
