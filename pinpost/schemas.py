@@ -44,15 +44,6 @@ QUALITY_STATS = T.StructType([
 
 QUALITY_METRICS = [f.name for f in QUALITY_STATS.fields]
 
-GAZETTEER = T.StructType([
-    T.StructField("postcode", T.StringType()),
-    T.StructField("latitude", T.DoubleType()),
-    T.StructField("longitude", T.DoubleType()),
-    T.StructField("country", T.StringType()),
-    T.StructField("admin_district", T.StringType()),
-    T.StructField("nhs_ha", T.StringType()),
-])
-
 LOOKUP_ATTEMPTS = T.StructType([
     T.StructField("batch_id", T.LongType()),
     T.StructField("attempt", T.IntegerType()),
@@ -62,10 +53,3 @@ LOOKUP_ATTEMPTS = T.StructType([
     T.StructField("elapsed_ms", T.IntegerType()),
     T.StructField("body", T.StringType()),
 ])
-
-REQUEST = T.StructType([
-    T.StructField("geolocations", T.ArrayType(T.StructType([
-        T.StructField("longitude", T.DoubleType()),
-        T.StructField("latitude", T.DoubleType()),
-    ]))),
-])
