@@ -38,25 +38,49 @@ def on_time_matches(points: DataFrame, gazetteer: DataFrame, radius_m: float = 1
     return matched.where(F.col("postcode").isNotNull()).select("recorded_at", "received_at", "postcode")
 
 
-def start_hourly_counts(matches: DataFrame, out_path: str, checkpoint_path: str,
-                        available_now: bool = False) -> StreamingQuery:
+def start_hourly_counts(matches: DataFrame, out_path: str, checkpoint_path: str, available_now: bool = False,
+                        final_path: str | None = None) -> StreamingQuery:
     """Count each micro-batch of ``on_time_matches`` per UTC hour and postcode into
-    its own ``epoch=N`` folder, which a replayed batch replaces."""
+    its own ``epoch=N`` folder, which a replayed batch replaces.
+
+    With ``final_path``, the counts of every window that has closed since the batch before are written there,
+    once.  That needs rows to be streamed in the order in which they landed; one that comes after its window was
+    closed is still in ``hourly_counts``."""
     def write(batch: DataFrame, epoch: int) -> None:
         (batch.groupBy(F.window("recorded_at", "1 hour"), "postcode")
          .agg(F.count(F.lit(1)).alias("points"), F.max("received_at").alias("received_at"))
          .select("window", "postcode", "points", "received_at")
          .write.mode("overwrite").parquet(f"{out_path}/epoch={epoch}"))
+        if final_path:
+            newly_closed(batch.sparkSession, out_path, epoch).write.mode("overwrite").parquet(f"{final_path}/epoch={epoch}")
 
     writer = matches.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint_path)
     writer = writer.trigger(availableNow=True) if available_now else writer
     return writer.start()
 
 
+def _written(spark: SparkSession, out_path: str) -> DataFrame:
+    return spark.read.schema("window struct<start: timestamp, end: timestamp>, postcode string, points long, "
+                             "received_at timestamp, epoch long").parquet(out_path)
+
+
+def newly_closed(spark: SparkSession, out_path: str, epoch: int, max_lateness_hours: int = MAX_LATENESS_HOURS) -> DataFrame:
+    """The final counts of the windows that batch ``epoch`` closed: those that ended ``max_lateness_hours`` before
+    the latest landing time it brought, but not before that of the batches ahead of it."""
+    written = _written(spark, out_path).where(F.col("epoch") <= epoch)
+    late = F.make_dt_interval(hours=F.lit(max_lateness_hours))
+    now, before = written.agg(F.max("received_at") - late, F.max(F.when(F.col("epoch") < epoch, F.col("received_at"))) - late).first()
+    end = F.col("window.end")
+    closed = written.where((end <= F.lit(now).cast("timestamp")) & (F.lit(before is None) | (end > F.lit(before).cast("timestamp"))))
+    return _summed(closed)
+
+
 def hourly_counts(spark: SparkSession, out_path: str) -> DataFrame:
     """The count of every (window, postcode) so far."""
-    written = spark.read.schema("window struct<start: timestamp, end: timestamp>, postcode string, points long, "
-                                "received_at timestamp, epoch long").parquet(out_path)
+    return _summed(_written(spark, out_path))
+
+
+def _summed(written: DataFrame) -> DataFrame:
     return (written.groupBy("window", "postcode").agg(F.sum("points").alias("points"))
             .select(F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end"),
                     "postcode", "points"))
@@ -74,9 +98,9 @@ def final_hourly_counts(spark: SparkSession, out_path: str, landed_until: dateti
 def stream_postcode_hourly_counts(spark: SparkSession, data_dir: str, out_dir: str | None = None,
                                   radius_m: float = 100.0) -> DataFrame:
     """Run the hourly counts over the landed rows of ``data_dir`` until caught
-    up and return the current counts."""
+    up and return the current counts.  Final counts go to ``<out_dir>/final`` as windows close."""
     out_dir = (out_dir or scratch_path(spark, "stream_hourly")).rstrip("/")
     counts = on_time_matches(read_table_stream(spark, data_dir, POINT_ROWS),
                              read_table(spark, data_dir, POSTCODE_CENTROIDS), radius_m)
-    run_until_caught_up(start_hourly_counts(counts, f"{out_dir}/counts", f"{out_dir}/checkpoint", True))
+    run_until_caught_up(start_hourly_counts(counts, f"{out_dir}/counts", f"{out_dir}/checkpoint", True, f"{out_dir}/final"))
     return hourly_counts(spark, f"{out_dir}/counts")

@@ -1,6 +1,7 @@
 """Streaming jobs over files arriving in parts, with a stop and restart
 between parts, end with the same rows as the batch queries."""
 
+import datetime as dt
 import os
 from datetime import datetime, timedelta
 
@@ -129,3 +130,17 @@ def test_quality_stream_restarts_after_a_half_written_state(spark, scratch):
     batch = spark.createDataFrame([("A", 1.0), (None, None)], "postcode string, distance double")
     quality.update_running_totals(batch, 0, f"{scratch}/state")
     assert quality.current_quality_stats(spark, f"{scratch}/state").first().valid_postcodes == 1
+
+
+def test_closed_hours_are_written_once(spark, scratch):
+    # Made-up matches, one landing hour a file.
+    start = dt.datetime(2026, 1, 1, tzinfo=dt.timezone.utc)
+    rows = [(start + dt.timedelta(hours=h - late), start + dt.timedelta(hours=h, minutes=5), f"P{h % 3}") for h in range(0, 120, 6) for late in (0, 1, 30)]
+    schema = "recorded_at timestamp, received_at timestamp, postcode string"
+    for i in range(0, len(rows), 12):
+        spark.createDataFrame(rows[i:i + 12], schema).coalesce(1).write.mode("append").parquet(f"{scratch}/in")
+        stream = spark.readStream.schema(schema).parquet(f"{scratch}/in")
+        run_until_caught_up(hourly.start_hourly_counts(stream, f"{scratch}/out", f"{scratch}/ck", True, f"{scratch}/final"))
+    got = sorted(tuple(r)[:4] for r in spark.read.parquet(f"{scratch}/final").collect())
+    want = sorted(tuple(r) for r in hourly.final_hourly_counts(spark, f"{scratch}/out", max(r[1] for r in rows)).collect())
+    assert got == want and 0 < len(want) < hourly.hourly_counts(spark, f"{scratch}/out").count()
