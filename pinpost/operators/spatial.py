@@ -312,27 +312,26 @@ def widening_nearest(points: DataFrame, gazetteer: DataFrame,
     """Nearest postcode per distinct coordinate within a radius that widens
     through ``radii`` until some postcode is found.
 
-    Each radius searches only the coordinates still unmatched, with cells
-    sized for that radius, so a coordinate settled early never pays for the
-    long candidate lists of the wide radii.  Each pass is checkpointed before
-    the next reads its remainder.  The answer equals the nearest postcode
-    within the widest radius; ``radius_m`` is the first radius that held one.
+    Only every second radius is searched, the widest included, and each search takes the
+    coordinates that the one before left unmatched: a coordinate settled early never pays for
+    the long candidate lists of the wide radii.  All searches but the last are
+    checkpointed, since the next one reads their remainder.  The answer equals the nearest postcode
+    within the widest radius; ``radius_m`` is the smallest of ``radii`` that reaches it.
     Columns ``latitude, longitude, postcode, distance, radius_m``."""
     from pinpost.session import materialize
 
     # The cell table holds eight entries per postcode whatever the radius, so
     # one size check decides the join for every pass.
     strategy = "broadcast" if choose_broadcast(gazetteer, strategy) else "shuffle"
-    remaining = distinct_coordinates(points)
-    settled = []
-    for r in sorted(radii):
-        found = materialize(attach_nearest_postcode(remaining, gazetteer, r, strategy=strategy, attributes=[])
-                            .withColumn("radius_m", F.when(F.col("postcode").isNotNull(), F.lit(int(r)))))
+    radii = sorted(radii)
+    searched = radii[::-1][::2][::-1]
+    remaining, settled = distinct_coordinates(points), []
+    for r in searched[:-1]:
+        found = materialize(attach_nearest_postcode(remaining, gazetteer, r, strategy=strategy, attributes=[]))
         settled.append(found.where(F.col("postcode").isNotNull()))
         remaining = found.where(F.col("postcode").isNull()).select("latitude", "longitude")
-    unmatched = remaining.select("latitude", "longitude", F.lit(None).cast("string").alias("postcode"),
-                                 F.lit(None).cast("double").alias("distance"), F.lit(None).cast("int").alias("radius_m"))
-    out = unmatched
+    out = attach_nearest_postcode(remaining, gazetteer, searched[-1], strategy=strategy, attributes=[])
     for part in settled:
-        out = out.unionByName(part.select("latitude", "longitude", "postcode", "distance", "radius_m"))
-    return out
+        out = out.unionByName(part)
+    reaching = F.coalesce(*[F.when(F.col("distance") <= r, F.lit(int(r))) for r in radii])
+    return out.select("latitude", "longitude", "postcode", "distance", reaching.alias("radius_m"))

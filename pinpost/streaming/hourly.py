@@ -4,6 +4,9 @@ Counts are additive, so each micro-batch writes the counts of its own rows and
 readers add them up.  No watermark closes a window: a row counts by its own
 times alone, and neither the order of arrival nor a device with a wrong clock can
 drop another row.
+
+Final counts come from a second, small table per micro-batch: the counts of the windows
+that are still open.  A batch reads that of the batch before and never the whole history.
 """
 
 from __future__ import annotations
@@ -16,7 +19,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from pinpost.operators import spatial
 from pinpost.operators.validate import keep_numeric_coordinates
-from pinpost.session import scratch_path
+from pinpost.session import path_exists, scratch_path
 from pinpost.sources.tables import POINT_ROWS, POSTCODE_CENTROIDS, read_table
 from pinpost.streaming.enrich import dedup_stream
 from pinpost.streaming.sources import read_table_stream, run_until_caught_up
@@ -52,27 +55,44 @@ def start_hourly_counts(matches: DataFrame, out_path: str, checkpoint_path: str,
          .select("window", "postcode", "points", "received_at")
          .write.mode("overwrite").parquet(f"{out_path}/epoch={epoch}"))
         if final_path:
-            newly_closed(batch.sparkSession, out_path, epoch).write.mode("overwrite").parquet(f"{final_path}/epoch={epoch}")
+            close_windows(batch.sparkSession, out_path, final_path, epoch)
 
     writer = matches.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint_path)
     writer = writer.trigger(availableNow=True) if available_now else writer
     return writer.start()
 
 
+COUNTS = "window struct<start: timestamp, end: timestamp>, postcode string, points long, received_at timestamp"
+
+
 def _written(spark: SparkSession, out_path: str) -> DataFrame:
-    return spark.read.schema("window struct<start: timestamp, end: timestamp>, postcode string, points long, "
-                             "received_at timestamp, epoch long").parquet(out_path)
-
-
-def newly_closed(spark: SparkSession, out_path: str, epoch: int, max_lateness_hours: int = MAX_LATENESS_HOURS) -> DataFrame:
-    """The final counts of the windows that batch ``epoch`` closed: those that ended ``max_lateness_hours`` before
-    the latest landing time it brought, but not before that of the batches ahead of it."""
-    written = _written(spark, out_path).where(F.col("epoch") <= epoch)
-    late = F.make_dt_interval(hours=F.lit(max_lateness_hours))
-    now, before = written.agg(F.max("received_at") - late, F.max(F.when(F.col("epoch") < epoch, F.col("received_at"))) - late).first()
-    end = F.col("window.end")
-    closed = written.where((end <= F.lit(now).cast("timestamp")) & (F.lit(before is None) | (end > F.lit(before).cast("timestamp"))))
-    return _summed(closed)
+    return spark.read.schema(f"{COUNTS}, epoch long").parquet(out_path)
+
+
+def close_windows(spark: SparkSession, out_path: str, final_path: str, epoch: int,
+                  max_lateness_hours: int = MAX_LATENESS_HOURS) -> None:
+    """Write the final counts of the windows that batch ``epoch`` closed, and the counts of those still open.
+
+    A window closes ``max_lateness_hours`` before the latest landing time so far.  The row that landed last
+    is at most that late itself, so its window is open and carries this time on to the next batch.  The first batch
+    to find no table of open windows begins with all counts written before."""
+    opened = f"{out_path}-open"
+    if epoch and path_exists(spark, f"{opened}/epoch={epoch - 1}/_SUCCESS"):
+        earlier = spark.read.schema(COUNTS).parquet(f"{opened}/epoch={epoch - 1}")
+    else:
+        earlier = _written(spark, out_path).where(F.col("epoch") < epoch).drop("epoch")
+    new = spark.read.schema(COUNTS).parquet(f"{out_path}/epoch={epoch}")
+    late = F.lit(max_lateness_hours * 3_600_000_000)
+    before, latest = (df.agg(F.unix_micros(F.max("received_at")) - late).first()[0] for df in (earlier, new))
+    now = max((t for t in (before, latest) if t is not None), default=None)
+    end = F.unix_micros("window.end")
+    counts = earlier.unionByName(new)
+    if before is not None:  # rows of windows that were closed before come too late
+        counts = counts.where(end > before)
+    merged = counts.groupBy("window", "postcode").agg(F.sum("points").alias("points"), F.max("received_at").alias("received_at"))
+    closed = end <= F.lit(now).cast("long")
+    merged.where(~closed).write.mode("overwrite").parquet(f"{opened}/epoch={epoch}")
+    _summed(merged.where(closed)).write.mode("overwrite").parquet(f"{final_path}/epoch={epoch}")
 
 
 def hourly_counts(spark: SparkSession, out_path: str) -> DataFrame:

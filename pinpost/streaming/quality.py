@@ -10,7 +10,9 @@ micro-batch adds only the postcodes absent from it (an anti-join).
 State is versioned by micro-batch: batch ``N`` reads the totals and the
 postcode set written by batches before ``N`` and writes its own ``epoch=N``
 folders, replacing them on replay.  A restart therefore resumes from the
-last committed batch without recounting any row.
+last committed batch without recounting any row.  Every WHOLE_SET_EVERY
+batches the whole postcode set is written once more, so that a batch reads few
+folders however long the stream has run.
 """
 
 from __future__ import annotations
@@ -37,7 +39,25 @@ TOTALS = T.StructType([
 ])
 
 
+WHOLE_SET_EVERY = 20
+
+
+def _known_postcodes(spark: SparkSession, state_dir: str, epoch: int) -> DataFrame | None:
+    """The postcodes of all batches before ``epoch``: the last whole set, and what was added since."""
+    schema, whole_epoch = "postcode string, epoch long", (epoch - 1) // WHOLE_SET_EVERY * WHOLE_SET_EVERY
+    whole, seen = f"{state_dir}/whole-postcodes/epoch={whole_epoch}", f"{state_dir}/postcodes"
+    if epoch and path_exists(spark, f"{whole}/_SUCCESS"):
+        added = [p for p in (f"{seen}/epoch={e}" for e in range(whole_epoch + 1, epoch)) if path_exists(spark, p)]
+        return spark.read.schema("postcode string").parquet(whole, *added)
+    if path_exists(spark, seen):
+        return spark.read.schema(schema).parquet(seen).where(F.col("epoch") < epoch).select("postcode")
+    return None
+
+
 def _previous_totals(spark: SparkSession, state: str, epoch: int) -> Row | None:
+    last = f"{state}/epoch={epoch - 1}"
+    if path_exists(spark, f"{last}/_SUCCESS"):
+        return spark.read.schema(TOTALS).parquet(last).first()
     if not path_exists(spark, state):
         return None
     rows = spark.read.schema(TOTALS).parquet(state).where(F.col("epoch") < epoch) \
@@ -71,7 +91,7 @@ def _merge(prev: Row | None, batch: Row, new_postcodes: int, epoch: int) -> dict
 def update_running_totals(batch: DataFrame, epoch: int, state_dir: str) -> None:
     """Merge one micro-batch of enriched rows into the running totals."""
     spark = batch.sparkSession
-    state, seen = f"{state_dir}/totals", f"{state_dir}/postcodes"
+    state, added_path = f"{state_dir}/totals", f"{state_dir}/postcodes/epoch={epoch}"
     d = F.col("distance")
     part = batch.agg(
         F.count(F.lit(1)).alias("total_records"),
@@ -81,12 +101,15 @@ def update_running_totals(batch: DataFrame, epoch: int, state_dir: str) -> None:
         F.avg(d).alias("mean_distance"),
         (F.var_pop(d) * F.count(d)).alias("m2_distance")).first()
     fresh = batch.where(F.col("postcode").isNotNull()).select("postcode").dropDuplicates()
-    if path_exists(spark, seen):
-        known = spark.read.schema("postcode string, epoch long").parquet(seen).where(F.col("epoch") < epoch).select("postcode")
+    known = _known_postcodes(spark, state_dir, epoch)
+    if known is not None:
         fresh = fresh.join(known, "postcode", "left_anti")
-    fresh.write.mode("overwrite").parquet(f"{seen}/epoch={epoch}")
-    added = spark.read.parquet(f"{seen}/epoch={epoch}").count()
-    merged = _merge(_previous_totals(spark, state, epoch), part, added, epoch)
+    fresh.write.mode("overwrite").parquet(added_path)
+    added = spark.read.schema("postcode string").parquet(added_path)
+    if epoch and epoch % WHOLE_SET_EVERY == 0:
+        added_to = added if known is None else known.unionByName(added)
+        added_to.write.mode("overwrite").parquet(f"{state_dir}/whole-postcodes/epoch={epoch}")
+    merged = _merge(_previous_totals(spark, state, epoch), part, added.count(), epoch)
     spark.createDataFrame([merged], TOTALS).drop("epoch").coalesce(1) \
         .write.mode("overwrite").parquet(f"{state}/epoch={epoch}")
 

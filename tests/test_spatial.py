@@ -96,12 +96,15 @@ def test_candidates_ranked_and_limited(spark):
 
 
 def test_widening_radius(spark):
-    gaz = [("NEAR", 0.0, 0.0005), ("FAR", 10.0, 10.01), ("OUT", 20.0, 20.1)]
-    pts = spark.createDataFrame([(0.0, 0.0), (10.0, 10.0), (20.0, 20.0), (95.0, 0.0)], "latitude double, longitude double")
+    gaz = [("NEAR", 0.0, 0.0005), ("FAR", 10.0, 10.01), ("OUT", 20.0, 20.1), ("P150", 0.0, 5.00135), ("P700", 0.0, 6.0063)]
+    pts = spark.createDataFrame([(0.0, 0.0), (10.0, 10.0), (20.0, 20.0), (95.0, 0.0), (0.0, 5.0), (0.0, 6.0)],
+                                "latitude double, longitude double")
     got = {(r.latitude, r.longitude): (r.postcode, r.radius_m)
            for r in spatial.widening_nearest(pts, gazetteer(spark, gaz)).collect()}
     assert got[(0.0, 0.0)] == ("NEAR", 100)
     assert got[(10.0, 10.0)] == ("FAR", 1600)
+    assert got[(0.0, 5.0)] == ("P150", 200)
+    assert got[(0.0, 6.0)] == ("P700", 800)
     assert got[(20.0, 20.0)] == (None, None)
     assert got[(95.0, 0.0)] == (None, None)
 

@@ -8,7 +8,7 @@ from datetime import datetime, timedelta
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
-
+from pyspark.sql import functions as F
 
 from pinpost.operators import lookup, reports, spatial, validate
 from pinpost.plans.reference_sql import by_query
@@ -144,3 +144,30 @@ def test_closed_hours_are_written_once(spark, scratch):
     got = sorted(tuple(r)[:4] for r in spark.read.parquet(f"{scratch}/final").collect())
     want = sorted(tuple(r) for r in hourly.final_hourly_counts(spark, f"{scratch}/out", max(r[1] for r in rows)).collect())
     assert got == want and 0 < len(want) < hourly.hourly_counts(spark, f"{scratch}/out").count()
+
+
+def test_quality_stream_reads_whole_postcode_sets(spark, scratch, monkeypatch):
+    monkeypatch.setattr(quality, "WHOLE_SET_EVERY", 2)
+    for epoch in [0, 1, 2, 2, 3, 4, 5, 5]:  # two batches are replayed
+        batch = spark.createDataFrame([(f"P{epoch}", 1.0), ("P0", 3.0), (None, None)], "postcode string, distance double")
+        quality.update_running_totals(batch, epoch, f"{scratch}/state")
+    got = quality.current_quality_stats(spark, f"{scratch}/state").first()
+    assert (got.total_records, got.valid_postcodes, got.distinct_postcodes, got.avg_distance) == (18, 12, 6, 2.0)
+    assert sorted(r.postcode for r in quality._known_postcodes(spark, f"{scratch}/state", 6).collect()) == [f"P{i}" for i in range(6)]
+    assert sorted(p for p in os.listdir(f"{scratch}/state/whole-postcodes")) == ["epoch=2", "epoch=4"]
+
+
+def test_closed_hours_need_only_the_batch_before(spark, scratch):
+    # Made-up matches: one late row for a closed hour, and an empty batch.
+    start = dt.datetime(2026, 1, 1, tzinfo=dt.timezone.utc)
+    hour = lambda h: start + dt.timedelta(hours=h, minutes=5)
+    batches = [[(hour(0), hour(0), "A"), (hour(1), hour(1), "B")], [(hour(0), hour(40), "A"), (hour(49), hour(49), "C")], [],
+               [(hour(0), hour(47), "A"), (hour(60), hour(60), "C")]]
+    schema = "recorded_at timestamp, received_at timestamp, postcode string"
+    for epoch, rows in enumerate(batches):
+        (spark.createDataFrame(rows, schema).groupBy(F.window("recorded_at", "1 hour"), "postcode")
+         .agg(F.count(F.lit(1)).alias("points"), F.max("received_at").alias("received_at")).write.parquet(f"{scratch}/out/epoch={epoch}"))
+        for _ in range(2):  # a replayed batch gives the same
+            hourly.close_windows(spark, f"{scratch}/out", f"{scratch}/final", epoch)
+    final = spark.read.parquet(f"{scratch}/final").select("epoch", "postcode", "points").collect()
+    assert sorted(map(tuple, final)) == [(1, "A", 2), (3, "B", 1)]
