@@ -15,17 +15,19 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pinpost.functions.coordinates import in_range
-from pinpost.functions.geo import EARTH_RADIUS_M
+from pinpost.functions.geo import EARTH_RADIUS_M, haversine_m
 from pinpost.operators.spatial import attach_candidates
 from pinpost.session import ship_package, write_and_read
 
 ROWS_PER_SLICE = 250_000
 STAY_RADIUS_M = 200.0
 SWITCH_COST_M = 50.0
+# Faster than any airliner, in metres a second, and how far positions of one place may lie apart.
+MOST_SPEED, POSITION_ERROR_M = 350.0, 1_000.0
 PATH = ["device_id", "at", "latitude", "longitude"]
 
 
@@ -297,3 +299,27 @@ def smooth_postcodes(points: DataFrame, gazetteer: DataFrame, radius_m: float =
     return (ordered.groupBy("slice").applyInArrow(choose, "device_id string, at long, latitude double, longitude double, "
                                                   "postcode string, distance double")
             .select("device_id", F.timestamp_micros("at").alias("recorded_at"), "latitude", "longitude", "postcode", "distance"))
+
+
+# ---------------------------------------------------------------- impossible moves
+
+def impossible_moves(points: DataFrame, most_speed: float = MOST_SPEED, position_error_m: float = POSITION_ERROR_M,
+                     rows_per_slice: int = ROWS_PER_SLICE) -> DataFrame:
+    """Consecutive points of a device that no vehicle could connect, a sign that several senders share its id.
+
+    A move is impossible if it is longer than ``position_error_m`` and what ``most_speed`` (metres a second) covers in the
+    time between; two places at one time count too.  Points and their order are those of ``stay_points``.  Returns
+    ``device_id, left_at, arrived_at, latitude, longitude, to_latitude, to_longitude, distance``."""
+    ordered = in_slices(path_points(points).withColumnRenamed("recorded_at", "at"), PATH, rows_per_slice)
+    point = F.struct(*PATH)
+    # The last point of each slice precedes the first of the next; this is one row for each slice.
+    last = ordered.groupBy("slice").agg(F.max(point).alias("_last"))
+    carried = last.select("slice", F.lag("_last").over(Window.orderBy("slice")).alias("_carried"))
+    within = F.lag(point).over(Window.partitionBy("slice").orderBy(*PATH))
+    moves = (ordered.withColumn("_own", within).join(F.broadcast(carried), "slice")
+             .withColumn("_from", F.coalesce("_own", "_carried")).where(F.col("_from.device_id") == F.col("device_id"))
+             .withColumn("distance", haversine_m(F.col("_from.latitude"), F.col("_from.longitude"), F.col("latitude"), F.col("longitude"))))
+    seconds = (F.unix_micros("at") - F.unix_micros("_from.at")) / 1e6
+    return moves.where(F.col("distance") > position_error_m + most_speed * seconds).select(
+        "device_id", F.col("_from.at").alias("left_at"), F.col("at").alias("arrived_at"), "_from.latitude", "_from.longitude",
+        F.col("latitude").alias("to_latitude"), F.col("longitude").alias("to_longitude"), "distance")

@@ -18,3 +18,8 @@ def smoothed_device_postcodes(spark: SparkSession, data_dir: str) -> DataFrame:
     """A postcode for each point that fits the device's whole path."""
     return paths.smooth_postcodes(keep_numeric_coordinates(read_table(spark, data_dir, POINT_ROWS)),
                                   read_table(spark, data_dir, POSTCODE_CENTROIDS))
+
+
+def device_travel_speeds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Moves of a device too fast for any vehicle, to find shared or forged device ids."""
+    return paths.impossible_moves(keep_numeric_coordinates(read_table(spark, data_dir, POINT_ROWS)))

@@ -9,7 +9,7 @@ from collections import defaultdict
 import pytest
 
 from pinpost.operators.asof import latest_before
-from pinpost.operators.paths import smooth_postcodes, stay_points
+from pinpost.operators.paths import impossible_moves, smooth_postcodes, stay_points
 
 START = dt.datetime(2026, 1, 1, tzinfo=dt.timezone.utc)
 
@@ -107,3 +107,22 @@ def test_latest_before_equals_a_search_for_each_row(spark, rows_per_section):
                         ["k"], "at", "seen", "v", rows_per_section)
     want = {i: max(((s, n) for q, s, n in values if q == k and k is not None and at and s < at), default=(None, None))[1] for i, k, at in rows}
     assert {r.id: r.v and r.v.n for r in got.collect()} == want
+
+
+def test_impossible_moves_equal_a_plain_walk(spark):
+    # Made-up points: each device jumps between a few towns at random times, some of them equal.
+    draw = random.Random(4)
+    towns = [(51.5, 0.0), (51.5, 0.001), (48.9, 2.4), (40.7, -74.0)]
+    rows = [(draw.choice(["a", "a", "a", "b", "c"]), START + dt.timedelta(minutes=draw.randrange(20_000)), *draw.choice(towns)) for _ in range(400)]
+    rows += rows[:30] + [("a", START, *towns[0]), ("a", START, *towns[2]), (None, START, 1.0, 1.0), ("b", None, 1.0, 1.0), ("b", START, 95.0, 1.0)]
+    points = spark.createDataFrame(rows, "device_id string, recorded_at timestamp, latitude double, longitude double")
+    path = sorted({r for r in rows if None not in r and abs(r[2]) <= 90})
+    want = []
+    for a, b in zip(path, path[1:]):
+        distance = metres(a[2:], b[2:])
+        if a[0] == b[0] and distance > 1_000 + 350 * (b[1] - a[1]).total_seconds():
+            want.append((a[0], a[1].timestamp(), b[1].timestamp(), *a[2:], *b[2:], round(distance, 3)))
+    for size in (37, 10_000):
+        found = impossible_moves(points, rows_per_slice=size).collect()
+        assert sorted((r[0], r[1].timestamp(), r[2].timestamp(), *r[3:7], round(r[7], 3)) for r in found) == want
+    assert want
