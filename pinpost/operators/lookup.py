@@ -41,12 +41,12 @@ NULL_ATTRIBUTES = {"postcode": "string", "country": "string", "admin_district":
 
 # ---------------------------------------------------------------- requests
 
-def request_points(batches: DataFrame) -> DataFrame:
-    """One row per point of every request: ``batch_id, run_id, position,
+def request_points(batches: DataFrame, columns: tuple[str, ...] = ("batch_id", "run_id")) -> DataFrame:
+    """One row per point of every request: the ``columns`` of its batch, ``position,
     latitude, longitude`` (position is the 0-based index in the request)."""
-    exploded = batches.select("batch_id", "run_id", F.posexplode(R.request_geolocations("request")).alias("position", "g"))
+    exploded = batches.select(*columns, F.posexplode(R.request_geolocations("request")).alias("position", "g"))
     return exploded.select(
-        "batch_id", "run_id", F.col("position").cast("int").alias("position"),
+        *columns, F.col("position").cast("int").alias("position"),
         R.field("g", "$.latitude", "double").alias("latitude"),
         R.field("g", "$.longitude", "double").alias("longitude"))
 
@@ -264,8 +264,8 @@ def answers_known(batches: DataFrame, attempts: DataFrame) -> DataFrame:
     batch was made, from any run: ``known_at``, ``answer_batch_id``, ``postcode`` and ``distance``, null for a miss.
     All four are null if there was none or a coordinate is missing.  One row per requested point."""
     pair = ["latitude", "longitude"]
-    asked = (request_points(batches).drop("run_id").join(batches.select("batch_id", "created_at"), "batch_id")
-             .select("batch_id", "position", *[zero_signless(c).alias(c) for c in pair], "created_at"))
+    asked = request_points(batches, ("batch_id", "created_at")).select(
+        "batch_id", "position", *[zero_signless(c).alias(c) for c in pair], "created_at")
     answers = echoed_answers(batches, attempts).select(
         *[zero_signless(c).alias(c) for c in pair], "known_at", F.struct("known_at", "batch_id", "position", "postcode", "distance").alias("answer"))
     found = latest_before(asked, answers, pair, "created_at", "known_at", "answer")
@@ -338,7 +338,8 @@ def echo_mismatches(batches: DataFrame, attempts: DataFrame) -> DataFrame:
     asked = request_points(batches).select(
         "batch_id", "position", F.col("latitude").alias("requested_latitude"),
         F.col("longitude").alias("requested_longitude"), F.lit(True).alias("_asked"))
-    joined = items.join(asked, ["batch_id", "position"], "left")
+    # Unpacked points outgrow what Spark estimates from the packed requests, so they are never broadcast.
+    joined = items.join(asked.hint("merge"), ["batch_id", "position"], "left")
     differs = (F.col("latitude").isNull() | F.col("longitude").isNull() | F.col("_asked").isNull()
                | ~F.coalesce(F.col("latitude") == F.col("requested_latitude"), F.lit(False))
                | ~F.coalesce(F.col("longitude") == F.col("requested_longitude"), F.lit(False)))

@@ -1,5 +1,6 @@
 """Lookup batching, sending with retries, and processing of the logs."""
 
+import itertools
 import json
 
 import pytest
@@ -192,3 +193,20 @@ def test_a_stopped_run_keeps_its_waves(spark, scratch):
     log = lookup.send_logged(batches, f"{scratch}/log", answer, wave_size=2, sleep=lambda s: None).collect()
     assert 0 < len(kept) < 12 and len(log) == 12
     assert all(r.attempted_at == kept[r.batch_id] for r in log if r.batch_id in kept)
+
+
+def test_unpacked_points_are_never_broadcast(spark, scratch):
+    import datetime as dt
+
+    t = dt.datetime(2026, 1, 1)
+    batches_frame(spark, [(1, [(1.0, 2.0)]), (2, [(3.0, 4.0)])]).withColumn("created_at", F.lit(t)).write.parquet(f"{scratch}/batches")
+    attempts_frame(spark, [(1, 1, t, 500, None, 5, None)]).write.parquet(f"{scratch}/attempts")
+    logs = [spark.read.parquet(f"{scratch}/{n}") for n in ("batches", "attempts")]
+    for found in (lookup.answers_known(*logs), lookup.echo_mismatches(*logs)):
+        plan = found._jdf.queryExecution().sparkPlan().toString().splitlines()
+        for i, join in enumerate(plan):
+            if "BroadcastHashJoin" in join:
+                at = join.index("BroadcastHashJoin")  # where the lines of its two sides begin
+                below = list(itertools.takewhile(lambda line: line[at:at + 1] in (":", "+", " "), plan[i + 1:]))
+                left = list(itertools.takewhile(lambda line: line[at] == ":", below))
+                assert not any("posexplode" in line for line in (left if "BuildLeft" in join else below[len(left):]))
