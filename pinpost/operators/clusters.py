@@ -37,6 +37,8 @@ from pinpost.session import materialize
 LEVELS = 12
 _AXES = ("x", "y", "z")
 _OFFSET = 1 << 20
+# Points within the radius lie at most this many cubes apart on each axis.
+_REACH = 2
 
 
 def chord_of(radius_m: float) -> float:
@@ -50,23 +52,6 @@ def _cell_id(prefix: str) -> Column:
     return F.shiftleft(cx, 42).bitwiseOR(F.shiftleft(cy, 21)).bitwiseOR(cz)
 
 
-def _offsets(reach: int, edge: float, chord: float, half: bool) -> list[tuple[int, int, int, bool]]:
-    """Cube offsets whose nearest points can be within ``chord``, with a flag
-    telling whether their farthest points are too."""
-    out = []
-    for dx in range(-reach, reach + 1):
-        for dy in range(-reach, reach + 1):
-            for dz in range(-reach, reach + 1):
-                d = (dx, dy, dz)
-                if half and not d > (0, 0, 0):
-                    continue
-                near = edge * math.sqrt(sum(max(0, abs(v) - 1) ** 2 for v in d))
-                far = edge * math.sqrt(sum((abs(v) + 1) ** 2 for v in d))
-                if near <= chord:
-                    out.append((dx, dy, dz, far <= chord))
-    return out
-
-
 def _bounds(delta: list[Column], edge: float) -> tuple[Column, Column]:
     near = F.sqrt(sum(F.pow(F.greatest(F.abs(d) - 1, F.lit(0)), 2) for d in delta)) * edge
     far = F.sqrt(sum(F.pow(F.abs(d) + 1, 2) for d in delta)) * edge
@@ -96,21 +81,22 @@ def point_clusters(points: DataFrame, radius_m: float = 100.0, levels: int = LEV
 
     nodes = materialize(nodes.select("*", *at(0, "c"), _cell_id("c").alias("cell")))
 
-    # Level 0: every occupied cube and its neighbours within reach.
+    # Level 0: every occupied cube and its neighbours within reach.  Columns of cubes meet, not
+    # cubes, so each is sent to 13 places instead of the 62 cubes around it.
     cubes = nodes.select(*[f"c{a}" for a in _AXES], "cell").dropDuplicates()
-    offsets = F.array(*[F.struct(F.lit(dx).alias("dx"), F.lit(dy).alias("dy"), F.lit(dz).alias("dz"),
-                                 F.lit(sure).alias("sure"))
-                        for dx, dy, dz, sure in _offsets(2, edge0, chord, half=True)])
-    reach = cubes.select(*[F.col(f"c{a}").alias(f"a{a}") for a in _AXES], F.col("cell").alias("a"),
-                         F.explode(offsets).alias("o"))
-    reach = reach.select("a", *[(F.col(f"a{a}") + F.col(f"o.d{a}")).alias(f"c{a}") for a in _AXES],
-                         F.col("o.sure").alias("sure"), *[F.col(f"a{a}").alias(f"s{a}") for a in _AXES])
-    pairs = reach.join(cubes, [f"c{a}" for a in _AXES]).withColumnRenamed("cell", "b")
-    linked = pairs.where("sure").select("a", "b")
-    open_pairs = pairs.where(~F.col("sure")).select(
-        "a", "b", *[F.col(f"s{a}") for a in _AXES], *[F.col(f"c{a}").alias(f"t{a}") for a in _AXES])
-    open_pairs = materialize(open_pairs)
-    linked = materialize(linked)
+    columns = cubes.groupBy("cx", "cy").agg(F.collect_list("cz").alias("zs"))
+    sides = F.array(*[F.struct(F.lit(dx).alias("dx"), F.lit(dy).alias("dy"))
+                      for dx in range(_REACH + 1) for dy in range(-_REACH, _REACH + 1) if (dx, dy) >= (0, 0)])
+    reach = (columns.select(F.col("cx").alias("sx"), F.col("cy").alias("sy"), F.col("zs").alias("own"), F.explode(sides).alias("o"))
+             .select("sx", "sy", "own", (F.col("sx") + F.col("o.dx")).alias("cx"), (F.col("sy") + F.col("o.dy")).alias("cy")))
+    met = (reach.join(columns, ["cx", "cy"]).select("sx", "sy", "cx", "cy", "zs", F.explode("own").alias("sz"))
+           .select("sx", "sy", "sz", "cx", "cy", F.explode(F.filter("zs", lambda z: F.abs(z - F.col("sz")) <= _REACH)).alias("cz")))
+    near, _ = _bounds([F.col(f"c{a}") - F.col(f"s{a}") for a in _AXES], edge0)
+    once = (F.col("sx") != F.col("cx")) | (F.col("sy") != F.col("cy")) | (F.col("sz") < F.col("cz"))
+    open_pairs = materialize(met.where(once & (near <= chord)).select(
+        _cell_id("s").alias("a"), _cell_id("c").alias("b"), *[F.col(f"s{a}") for a in _AXES], *[F.col(f"c{a}").alias(f"t{a}") for a in _AXES]))
+    # Even two cubes that touch have corners farther apart than the radius, so no link is certain yet.
+    linked = points.sparkSession.createDataFrame([], "a long, b long")
 
     level = 0
     while True:

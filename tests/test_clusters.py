@@ -97,3 +97,12 @@ def test_a_long_chain_is_one_cluster(spark):
 def test_a_radius_too_small_for_unique_cubes_is_refused(spark):
     with pytest.raises(ValueError):
         point_clusters(spark.createDataFrame([(1.0, 2.0)], "latitude double, longitude double"), 5.0)
+
+
+def test_clusters_at_the_equator_where_cubes_stack_up(spark):
+    rng = random.Random(5)
+    metre = 1 / 111_195.0
+    pts = list({(rng.uniform(-900, 900) * metre, 90.0 * turn + rng.uniform(-150, 150) * metre) for turn in (0, 1) for _ in range(120)})
+    got = {(r.latitude, r.longitude): (r.cluster_lat, r.cluster_lon, r.cluster_size)
+           for r in point_clusters(spark.createDataFrame(pts, "latitude double, longitude double")).collect()}
+    assert got == brute(pts, 100.0)
