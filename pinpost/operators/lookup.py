@@ -31,7 +31,7 @@ from pinpost.functions.calendar import utc_hour
 from pinpost.functions.coordinates import zero_signless
 from pinpost.operators.asof import latest_before
 from pinpost.schemas import LOOKUP_ATTEMPTS
-from pinpost.session import materialize, path_exists, ship_package
+from pinpost.session import materialize, path_exists, scratch_path, ship_package
 
 MAX_ATTEMPTS = 5
 BATCH_SIZE = 100
@@ -356,15 +356,22 @@ def send_logged(batches: DataFrame, attempt_log_path: str, transport: Callable[[
 
     Batches go out in waves of about ``wave_size``.  The attempts of a wave are
     appended to the log before the next wave starts, so a stopped run loses one
-    wave at most, and running this again sends no logged batch twice."""
+    wave at most, and running this again sends no logged batch twice.  Unless ``concurrency``
+    is given, as many tasks send as the session has cores."""
     spark = batches.sparkSession
     logged = (spark.read.schema(LOOKUP_ATTEMPTS).parquet(attempt_log_path) if path_exists(spark, attempt_log_path)
               else spark.createDataFrame([], LOOKUP_ATTEMPTS))
-    todo = materialize(pending_batches(batches, logged).select("batch_id", "attempts_done", "next_attempt")
-                       .join(batches.select("batch_id", "request"), "batch_id"))
-    waves = max(1, -(-todo.count() // wave_size))
+    pending = materialize(pending_batches(batches, logged).select("batch_id", "attempts_done", "next_attempt"))
+    waves = max(1, -(-pending.count() // wave_size))
+    # Each wave has a folder of its own, so that it reads its own requests only.
+    todo = (pending.join(batches.select("batch_id", "request"), "batch_id")
+            .withColumn("wave", F.pmod(F.xxhash64("batch_id"), F.lit(waves)).cast("int")))
+    path = scratch_path(spark, "waves")
+    todo.repartition("wave").write.partitionBy("wave").parquet(path)
+    stored = spark.read.schema(todo.schema).parquet(path)
+    send_options["concurrency"] = send_options.get("concurrency") or spark.sparkContext.defaultParallelism
     for wave in range(waves):
-        part = todo.where(F.pmod(F.xxhash64("batch_id"), F.lit(waves)) == wave)
+        part = stored.where(F.col("wave") == wave).drop("wave")
         send_batches(part, transport, **send_options).write.mode("append").parquet(attempt_log_path)
     return spark.read.schema(LOOKUP_ATTEMPTS).parquet(attempt_log_path)
 

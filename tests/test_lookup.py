@@ -210,3 +210,16 @@ def test_unpacked_points_are_never_broadcast(spark, scratch):
                 below = list(itertools.takewhile(lambda line: line[at:at + 1] in (":", "+", " "), plan[i + 1:]))
                 left = list(itertools.takewhile(lambda line: line[at] == ":", below))
                 assert not any("posexplode" in line for line in (left if "BuildLeft" in join else below[len(left):]))
+
+
+def test_each_wave_reads_its_own_requests_only(spark, scratch, monkeypatch):
+    batches, plans, send = batches_frame(spark, [(i, [(float(i), 2.0)]) for i in range(12)]), [], lookup.send_batches
+
+    def noted(part, *args, **options):
+        plans.append(part._jdf.queryExecution().executedPlan().toString())
+        return send(part, *args, **options)
+
+    monkeypatch.setattr(lookup, "send_batches", noted)
+    log = lookup.send_logged(batches, f"{scratch}/log", Script([("ok",)] * 12), wave_size=4, sleep=lambda s: None)
+    assert sorted(r.batch_id for r in log.collect()) == list(range(12))
+    assert len(plans) == 3 and all("PartitionFilters: [isnotnull(wave" in p for p in plans)
