@@ -10,6 +10,7 @@ from itertools import combinations
 import numpy as np
 import pytest
 
+from pinpost.operators import dependencies
 from pinpost.operators.dependencies import attribute_dependencies
 from pinpost.operators.summaries import daily_summaries, period_figures
 from pinpost.operators.trends import binomial_tail, rising_postcodes
@@ -82,3 +83,22 @@ def test_dependencies_equal_a_check_of_every_rule(spark):
     df = spark.createDataFrame(rows + rows[:100], "code string, town string, street int, x double, both int")
     want = plain_dependencies(rows + rows[:100], names)
     assert {tuple(r) for r in attribute_dependencies(df).collect()} == want and len(want) > 5
+
+
+def test_dependencies_with_values_too_frequent_for_one_task(spark, monkeypatch):
+    monkeypatch.setattr(dependencies, "ROWS_PER_TASK", 40)
+    rng = random.Random(5)
+    rows = [(None if i // 3 % 5 < 2 else i // 3, rng.choice([0.0, -0.0, float(i)]), rng.randrange(4), i // 3 if i % 150 else None) for i in range(900)]
+    names = ["a", "b", "c", "d"]
+    df = spark.createDataFrame([(*r, r[2] * 2) for r in rows], "a int, b double, c int, d int, twice int")
+    want = plain_dependencies([(*r, r[2] * 2) for r in rows], [*names, "twice"])
+    assert {tuple(r) for r in attribute_dependencies(df).collect()} == want and len(want) > 2
+
+
+def test_rules_that_share_a_determinant_are_counted_where_its_rows_lie(spark):
+    rows = spark.range(1000).selectExpr("id % 100 a", "id % 7 b", "id % 5 c", "1L n")
+    rules = {0: (frozenset("a"), "b"), 1: (frozenset("a"), "c"), 2: (frozenset("ab"), "c")}
+    kept = dependencies._kept(rows.repartition(4, "a"), rules, "a")
+    assert {r["_rule"]: r["n"] for r in kept.collect()} == {0: 200, 1: 1000, 2: 1000}
+    dealt = kept._jdf.queryExecution().executedPlan().initialPlan().toString()
+    assert dealt.count("Exchange hashpartitioning") == 2  # by a, and the sums of each rule
