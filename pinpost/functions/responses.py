@@ -25,8 +25,9 @@ def parse(text) -> Column:
 
 
 def is_object(v) -> Column:
-    """True when a VARIANT holds a JSON object (``{}`` included); never null."""
-    return F.coalesce(F.try_variant_get(_col(v), "$", "map<string,variant>").isNotNull(), F.lit(False))
+    """True when a VARIANT holds a JSON object (``{}`` included); never null.
+    A struct without fields takes any object and copies none of its values."""
+    return F.coalesce(F.try_variant_get(_col(v), "$", "struct<>").isNotNull(), F.lit(False))
 
 
 def array_at(v, path: str) -> Column:

@@ -452,14 +452,14 @@ def send_batches(requests: DataFrame, transport: Callable[[str, float], tuple[in
     wait after the last attempt.  ``concurrency`` tasks send in parallel, one
     request at a time each.  Write the log out before using it: a recomputed
     task would post again."""
+    if concurrency:  # first of all, so that as many tasks unpack the requests
+        requests = requests.repartition(concurrency)
     first = F.col("next_attempt") if "next_attempt" in requests.columns else F.lit(1)
     left = attempts - (F.col("attempts_done") if "attempts_done" in requests.columns else first - 1)
     rows = requests.select(
         F.col("batch_id").cast("long").alias("batch_id"), "request",
         F.coalesce(F.size(R.request_geolocations("request")), F.lit(0)).cast("int").alias("n_points"),
         first.cast("int").alias("first_attempt"), (first + left - 1).cast("int").alias("last_attempt"))
-    if concurrency:
-        rows = rows.repartition(concurrency)
     ship_package(requests.sparkSession)
 
     def post(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
