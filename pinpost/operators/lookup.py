@@ -377,20 +377,20 @@ def send_logged(batches: DataFrame, attempt_log_path: str, transport: Callable[[
 
 
 def batch_requests(points: DataFrame, batch_size: int = BATCH_SIZE, rows_per_bucket: int = 1_000_000,
-                   buckets: int | None = None) -> DataFrame:
+                   buckets: int | None = None, total: int | None = None) -> DataFrame:
     """Pack the ``(longitude, latitude)`` of every row of ``points`` into
     request documents of at most ``batch_size`` points: ``batch_no,
     n_points, request``.
 
     Rows are spread over hash buckets of about ``rows_per_bucket`` rows by all
-    their columns; inside a bucket a deterministic row number cuts
-    consecutive batches, so a retried task rebuilds exactly the same requests
+    their columns (``total`` is the number of rows if known, else they are counted);
+    inside a bucket a deterministic row number cuts consecutive batches, so a retried task rebuilds exactly the same requests
     and no global ordering is needed.  Pass distinct rows (validated rows
     are): then a coordinate repeated millions of times, differing in its other
     columns, spreads over all buckets instead of loading one task."""
     if buckets is None:
-        n = points.count()
-        buckets = max(1, -(-n // rows_per_bucket))
+        total = points.count() if total is None else total
+        buckets = max(1, -(-total // rows_per_bucket))
     bucket = F.pmod(F.xxhash64(*[F.col(c) for c in points.columns]), F.lit(buckets))
     order = [F.col(c).asc_nulls_first() for c in points.columns]
     numbered = (points.withColumn("_bucket", bucket)

@@ -24,8 +24,8 @@ def lookup(rows: DataFrame, table: DataFrame, key: str, total: int | None = None
     heavy_keys = (rows.where(F.col(key).isNotNull()).groupBy(key).count()
                   .where(F.col("count") * HEAVY_SHARE > total).select(key))
     heavy = heavy_keys.join(table, key, "left").withColumn("_heavy", F.lit(True))
-    split = rows.join(F.broadcast(heavy), key, "left")
     columns = rows.columns + values
-    done = split.where(F.col("_heavy") | F.col(key).isNull()).select(*columns)
-    light = split.where(F.col("_heavy").isNull() & F.col(key).isNotNull()).select(*rows.columns)
+    done = rows.join(F.broadcast(heavy), key, "left").where(F.col("_heavy") | F.col(key).isNull()).select(*columns)
+    # The keys alone tell which rows are left, so ``table`` isn't read for that.
+    light = rows.where(F.col(key).isNotNull()).join(F.broadcast(heavy_keys), key, "left_anti").select(*rows.columns)
     return done.unionByName(light.join(table, key, "left").select(*columns))

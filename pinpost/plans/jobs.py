@@ -189,8 +189,10 @@ def run_cached_lookup(points_raw: DataFrame, transport: Callable[[str, float], t
     out_dir = out_dir.rstrip("/")
     run_dir, cache_path = f"{out_dir}/runs/{uuid.uuid4().hex[:12]}", f"{out_dir}/cache"
     pair, attributes = ["latitude", "longitude"], list(lookup.NULL_ATTRIBUTES)
+    count = F.count(F.lit(1)).alias("rows")
+    landed, added = Observation("points"), Observation("coordinates")
     points = write_and_read(validate_points(points_raw.withColumn("day", utc_date("received_at"))).select(
-        *[zero_signless(c).alias(c) for c in pair], "day"), "cached-run-points")
+        *[zero_signless(c).alias(c) for c in pair], "day").observe(landed, count, F.collect_set("day").alias("days")), "cached-run-points")
 
     def cached() -> DataFrame:
         return spark.read.schema(", ".join(f"{c} double" for c in pair) + ", " + ", ".join(
@@ -198,10 +200,11 @@ def run_cached_lookup(points_raw: DataFrame, transport: Callable[[str, float], t
 
     coordinates = points.groupBy(*pair).agg(F.min("day").alias("day"))
     new = coordinates.join(cached(), pair, "left_anti") if path_exists(spark, cache_path) else coordinates
-    new.write.parquet(f"{run_dir}/coordinates")
+    new.observe(added, count).write.parquet(f"{run_dir}/coordinates")
     new = spark.read.parquet(f"{run_dir}/coordinates")
-    (lookup.batch_requests(new.select(*pair)).select(F.col("batch_no").alias("batch_id"), F.lit(1).cast("long").alias("run_id"),
-                                                     F.current_timestamp().alias("created_at"), "request").write.parquet(f"{run_dir}/requests"))
+    (lookup.batch_requests(new.select(*pair), total=added.get["rows"])
+     .select(F.col("batch_no").alias("batch_id"), F.lit(1).cast("long").alias("run_id"), F.current_timestamp().alias("created_at"), "request")
+     .write.parquet(f"{run_dir}/requests"))
     batches = spark.read.parquet(f"{run_dir}/requests")
     kwargs = {"sleep": sleep} if sleep else {}
     log_rows = lookup.send_logged(batches, f"{run_dir}/attempts", transport, concurrency=concurrency, **kwargs)
@@ -209,7 +212,7 @@ def run_cached_lookup(points_raw: DataFrame, transport: Callable[[str, float], t
 
     key = F.struct(*pair).alias("at")
     answers = cached().select(key, F.struct(*attributes).alias("answer"))
-    enriched = (lookup_rows(points.select(key, "day"), answers, "at")
+    enriched = (lookup_rows(points.select(key, "day"), answers, "at", landed.get["rows"])
                 .select("at.*", *[f"answer.{a}" for a in attributes], "day").select(*ENRICHED_COLUMNS, "day"))
     (enriched.hint("rebalance", "day").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("day").parquet(f"{out_dir}/table"))
@@ -217,10 +220,11 @@ def run_cached_lookup(points_raw: DataFrame, transport: Callable[[str, float], t
     write_reports(stored, out_dir, replace=True)
 
     asked = new.groupBy("day").agg(F.count(F.lit(1)).alias("requested"))
-    sizes = points.distinct().groupBy("day").agg(F.count(F.lit(1)).alias("coordinates"))
-    rows = stored.groupBy("day").agg(F.count(F.lit(1)).alias("stored_rows"), F.count("postcode").alias("matched_rows"))
+    # Each row of a day is stored, so one pass over the parts of these days gives all the other figures.
+    days = stored.where(F.col("day").isin(landed.get["days"])).groupBy("day").agg(
+        F.count(F.lit(1)).alias("stored_rows"), F.count("postcode").alias("matched_rows"), F.count_distinct(*pair).alias("coordinates"))
     requested = F.coalesce("requested", F.lit(0))
-    return (sizes.join(rows, "day").join(asked, "day", "left")
+    return (days.join(asked, "day", "left")
             .select("day", "stored_rows", "matched_rows", "coordinates", (F.col("coordinates") - requested).alias("cached"),
                     requested.alias("requested")))
 

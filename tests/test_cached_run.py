@@ -5,6 +5,7 @@ import json
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from pinpost.plans.jobs import run_cached_lookup
 from pinpost.sources.files import scan_points_csv
@@ -59,6 +60,21 @@ def test_second_run_asks_nothing_and_changes_nothing(spark, scratch):
     assert [r for r in stored() if "1, 3)" not in r] == before
 
 
+def test_daily_figures_come_from_the_stored_rows_of_these_days(spark, scratch):
+    Path(scratch, "log").mkdir()
+    rows = [("51.5", "-1", f"2026-01-0{day}", note) for day in (1, 2) for note in "aab"] + [("52", "1", None, "c"), ("0", "-0", "2026-01-02", "c")]
+    points = spark.createDataFrame(rows, "lat string, lon string, received_at string, note string").withColumn("received_at", F.to_timestamp("received_at"))
+    run = lambda df: run_cached_lookup(df, service(f"{scratch}/log"), f"{scratch}/run", sleep=no_wait())
+    figures = lambda df: sorted((r.day.day, *tuple(r)[1:]) for r in df.collect())
+
+    assert figures(run(points.where("day(received_at) = 1"))) == [(1, 2, 2, 1, 0, 1)]
+    second = run(points.where("received_at is null or day(received_at) = 2"))
+    assert figures(second) == [(2, 3, 2, 2, 1, 1)]
+    assert not any("cached-run-points" in f for f in second.inputFiles())
+    assert "PartitionFilters: [isnotnull(day" in second._jdf.queryExecution().executedPlan().toString()
+    assert figures(run(points.limit(0))) == []
+
+
 def test_an_empty_file_beside_good_ones_is_an_error(spark, scratch):
     Path(scratch, "in").mkdir()
     Path(scratch, "in", "a.csv").write_text("lat,lon\n1,2\n")

@@ -27,3 +27,10 @@ def test_lookup_keeps_rows_with_heavy_missing_and_null_keys(spark):
     table = spark.createDataFrame([("busy", 1), *((f"k{i}", i) for i in range(600))], "k string, v int")
     got = {r.n: r.v for r in lookup(rows, table, "k").collect()}
     assert got == {i: 1 if k == "busy" else int(k[1:]) if k and k[0] == "k" else None for i, k in enumerate(keys)}
+
+
+def test_lookup_reads_the_table_once_for_heavy_and_once_for_other_keys(spark, scratch):
+    spark.createDataFrame([("busy", 1)], "k string, v int").write.parquet(f"{scratch}/table")
+    rows = spark.createDataFrame([(1, "busy")], "n int, k string")
+    plan = lookup(rows, spark.read.parquet(f"{scratch}/table"), "k")._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("parquet") == 2
