smoothed_device_postcodes: choose postcodes while the paths are cut into slices

Symptom: After device paths were cut into slices, all points with their candidate postcodes were read and shuffled twice more, once to learn how slices depend on each other and once to choose.
Evidence: With 10 times the sf0.1 tables it shuffled 766 MB and read 10,326,110 rows, and Python, which built every point's options twice, took 47 to 55 CPU seconds of 125.
Fix: Each slice is worked on by the task that receives it. It settles all points that no neighbouring slice can change, and only the runs at a slice's ends are read and chosen again. Rows are counted while they are written.
Effect: at 1 GB of input CPU 1824 -> 1334 s, shuffle 6.53 -> 2.76 GB, spill 0.00 -> 0.00 GB, read 5.76 -> 3.97 GB, longest task 30 -> 30 s, peak JVM execution memory of a task 436 -> 436 MB; at 6 GB of input CPU 8777 -> 5598 s, shuffle 38.10 -> 15.84 GB, spill 0.00 -> 0.00 GB, read 34.26 -> 23.65 GB, longest task 38 -> 22 s, peak JVM execution memory of a task 403 -> 403 MB; with hot keys, at 1 GB of input CPU 1781 -> 1250 s, shuffle 6.48 -> 2.71 GB, spill 0.00 -> 0.00 GB, read 5.79 -> 3.97 GB, longest task 30 -> 29 s, peak JVM execution memory of a task 470 -> 470 MB.

@@ -5,18 +5,20 @@ will; but one device may send a large share of all points.  All points are there
 ordered by device and time and cut into slices of about equal size, wherever that
 falls.  Each slice is worked on by itself and reports what the next one has to know.
 These reports, a few numbers for each slice, are put together on Spark's driver, and a
-second pass over the slices gives the result.
+second pass over what depends on them gives the result.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Observation, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from pinpost.functions.coordinates import in_range
 from pinpost.functions.geo import EARTH_RADIUS_M, haversine_m
@@ -29,6 +31,8 @@ SWITCH_COST_M = 50.0
 # Faster than any airliner, in metres a second, and how far positions of one place may lie apart.
 MOST_SPEED, POSITION_ERROR_M = 350.0, 1_000.0
 PATH = ["device_id", "at", "latitude", "longitude"]
+# What a row of a slice belongs to while postcodes are chosen; rows with their choice have none of these.
+FIRST_RUN, LAST_RUN, REPORT = range(3)
 
 
 def path_points(points: DataFrame) -> DataFrame:
@@ -38,12 +42,24 @@ def path_points(points: DataFrame) -> DataFrame:
             .select("device_id", "recorded_at", "latitude", "longitude").dropDuplicates())
 
 
-def in_slices(df: DataFrame, order: list[str], rows_per_slice: int = ROWS_PER_SLICE) -> DataFrame:
+def in_slices(df: DataFrame, order: list[str], rows_per_slice: int = ROWS_PER_SLICE,
+              work: Callable[[pa.Table], pa.Table] | None = None, schema: str | None = None) -> DataFrame:
     """``df`` as a stored table with an integer ``slice``: consecutive ranges of about
-    ``rows_per_slice`` rows in the given order.  Rows within a slice come in any order."""
-    df = write_and_read(df, "unsliced")
-    slices = max(1, -(-df.count() // rows_per_slice))
-    return write_and_read(df.repartitionByRange(slices, *order).withColumn("slice", F.spark_partition_id()), "slices")
+    ``rows_per_slice`` rows in the given order.  Rows within a slice come in any order.
+
+    With ``work``, what it makes of each slice is stored instead, with the given ``schema``.  It gets
+    the slice where that is cut, so the rows aren't shuffled again to bring a slice together."""
+    rows = Observation("rows")
+    df = write_and_read(df.observe(rows, F.count(F.lit(1)).alias("rows")), "unsliced")
+    slices = max(1, -(-rows.get["rows"] // rows_per_slice))
+    sliced = df.repartitionByRange(slices, *order).withColumn("slice", F.spark_partition_id())
+
+    def whole(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found = [b for b in batches if b.num_rows]
+        if found:
+            yield from work(pa.Table.from_batches(found)).to_batches()
+
+    return write_and_read(sliced.mapInArrow(whole, schema) if work else sliced, "slices")
 
 
 # ---------------------------------------------------------------- stays
@@ -254,50 +270,69 @@ def smooth_postcodes(points: DataFrame, gazetteer: DataFrame, radius_m: float =
     out.  Returns ``device_id, recorded_at, latitude, longitude, postcode, distance``."""
     ship_package(points.sparkSession)
     found = attach_candidates(path_points(points), gazetteer, radius_m).where(F.size("candidates") > 0)
-    ordered = in_slices(found.select("device_id", F.unix_micros("recorded_at").alias("at"), "latitude", "longitude",
-                                     F.col("candidates.postcode").alias("postcodes"), F.col("candidates.distance").alias("distances")),
-                        PATH, rows_per_slice)
+    options = found.select("device_id", F.unix_micros("recorded_at").alias("at"), "latitude", "longitude",
+                           F.col("candidates.postcode").alias("postcodes"), F.col("candidates.distance").alias("distances"))
 
-    def runs(table: pa.Table) -> tuple[pa.Table, list[str], list[dict[str, float]], list[int]]:
-        """The slice in order, with each point's options and where runs begin: at a new device, and where no
-        option is shared with the point before, so that the change costs the same whatever is chosen."""
+    def in_steps(table: pa.Table) -> tuple[pa.Table, list[dict[str, float]]]:
+        """The table in order, with each point's options."""
         table = table.sort_by([(c, "ascending") for c in PATH])
+        return table, [dict(zip(p, d)) for p, d in zip(table.column("postcodes").to_pylist(), table.column("distances").to_pylist())]
+
+    def with_choice(table: pa.Table, steps: list[dict[str, float]], chosen: list[str]) -> pa.Table:
+        return pa.table({**{c: table.column(c) for c in PATH}, "postcode": pa.array(chosen, pa.string()),
+                         "distance": pa.array([s[c] for s, c in zip(steps, chosen)], pa.float64())})
+
+    def settle(table: pa.Table) -> pa.Table:
+        """Chooses for all points but those of the slice's first and last run, which can depend on its neighbours.
+        These keep their options, and a row of its own says what the neighbours have to know."""
+        table, steps = in_steps(table)
         names = table.column("device_id").to_pylist()
-        steps = [dict(zip(p, d)) for p, d in zip(table.column("postcodes").to_pylist(), table.column("distances").to_pylist())]
+        # Runs begin at a new device, and where no option is shared with the point before, so that the change
+        # costs the same whatever is chosen.
         starts = [i for i in range(len(names)) if not i or names[i] != names[i - 1] or steps[i].keys().isdisjoint(steps[i - 1])]
-        return table, names, steps, [*starts, len(names)]
-
-    def report(table: pa.Table) -> pa.Table:
-        table, names, steps, starts = runs(table)
-        head, tail, across = steps[:starts[1]], steps[starts[-2]:], None
-        if len(starts) == 2:
+        inner, end = (starts[1], starts[-1]) if len(starts) > 1 else (len(names), len(names))
+        chosen = []
+        for i, j in zip(starts[1:], starts[2:]):
+            chosen += chosen_path(steps[i:j], switch_m, None, None)
+        head, tail, across = steps[:inner], steps[starts[-1]:], None
+        if len(starts) == 1:
             ended = [cheapest_path(steps, switch_m, {a: d})[0] for a, d in steps[0].items()]
             across = [[costs.get(b, math.inf) for b in steps[-1]] for costs in ended]
         # From the last step back, the same costs hold.
         back, on = cheapest_path(head[::-1], switch_m)[0], cheapest_path(tail, switch_m)[0]
-        return pa.table({
-            "slice": table.column("slice")[:1], "device": [[names[0], names[-1]]], "first": [list(steps[0])], "last": [list(steps[-1])],
+        report = pa.table({
+            "device": [[names[0], names[-1]]], "first": [list(steps[0])], "last": [list(steps[-1])],
             "from_first": [[back[a] for a in steps[0]]], "to_last": [[on[b] for b in steps[-1]]],
             "across": pa.array([across], pa.list_(pa.list_(pa.float64())))})
+        parts = [(None, with_choice(table.slice(inner, end - inner), steps[inner:end], chosen)), (FIRST_RUN, table.slice(0, inner).drop("slice")),
+                 (LAST_RUN, table.slice(end).drop("slice")), (REPORT, report)]
+        number = table.column("slice")[0].as_py()
+        rows = pa.concat_tables([t.append_column("part", pa.array([part] * len(t), pa.int32())) for part, t in parts], promote_options="default")
+        return rows.append_column("slice", pa.array([number] * len(rows), pa.int32())).select(columns)
+
+    chosen_schema = "device_id string, at long, latitude double, longitude double, postcode string, distance double"
+    schema = (f"slice int, part int, {chosen_schema}, postcodes array<string>, distances array<double>, device array<string>, first array<string>, "
+              "last array<string>, from_first array<double>, to_last array<double>, across array<array<double>>")
+    columns = T.StructType.fromDDL(schema).names
+    settled = in_slices(options, PATH, rows_per_slice, settle, schema)
 
     known = {}
-    for r in ordered.groupBy("slice").applyInArrow(report, "slice int, device array<string>, first array<string>, last array<string>, "
-                                                   "from_first array<double>, to_last array<double>, across array<array<double>>").collect():
+    for r in settled.where(F.col("part") == REPORT).collect():
         known[r.slice] = {"device": r.device, "from_first": dict(zip(r.first, r.from_first)), "to_last": dict(zip(r.last, r.to_last)),
                           "across": r.across and {a: dict(zip(r.last, row)) for a, row in zip(r.first, r.across)}}
     ends = _join_slices(known, switch_m)
+    single = {number for number, own in known.items() if own["across"]}
 
     def choose(table: pa.Table) -> pa.Table:
-        table, _, steps, starts = runs(table)
-        first, last = ends[table.column("slice")[0].as_py()]
-        chosen = []
-        for start, end in zip(starts, starts[1:]):
-            chosen += chosen_path(steps[start:end], switch_m, first if start == 0 else None, last if end == len(steps) else None)
-        return pa.table({**{c: table.column(c) for c in PATH}, "postcode": pa.array(chosen, pa.string()),
-                         "distance": pa.array([s[c] for s, c in zip(steps, chosen)], pa.float64())})
-
-    return (ordered.groupBy("slice").applyInArrow(choose, "device_id string, at long, latitude double, longitude double, "
-                                                  "postcode string, distance double")
+        number, part = (table.column(c)[0].as_py() for c in ("slice", "part"))
+        table, steps = in_steps(table)
+        first, last = ends[number]
+        return with_choice(table, steps, chosen_path(steps, switch_m, first if part == FIRST_RUN else None,
+                                                     last if part == LAST_RUN or number in single else None))
+
+    runs = settled.where(F.col("part").isin(FIRST_RUN, LAST_RUN)).select("slice", "part", *PATH, "postcodes", "distances")
+    chosen = runs.groupBy("slice", "part").applyInArrow(choose, chosen_schema)
+    return (settled.where(F.col("part").isNull()).select(*chosen.columns).unionByName(chosen)
             .select("device_id", F.timestamp_micros("at").alias("recorded_at"), "latitude", "longitude", "postcode", "distance"))
 
 

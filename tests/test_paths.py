@@ -6,10 +6,12 @@ import math
 import random
 from collections import defaultdict
 
+import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from pinpost.operators.asof import latest_before
-from pinpost.operators.paths import impossible_moves, smooth_postcodes, stay_points
+from pinpost.operators.paths import impossible_moves, in_slices, smooth_postcodes, stay_points
 
 START = dt.datetime(2026, 1, 1, tzinfo=dt.timezone.utc)
 
@@ -91,10 +93,23 @@ def test_smoothed_postcodes_have_the_least_total(spark, stride, jumps):
         assert all(abs(metres(places[r[4]], r[2:4]) - r[5]) < 1e-6 for r in got)
         changes = sum(a[0] == b[0] and a[4] != b[4] for a, b in zip(got, got[1:]))
         assert sum(r[5] for r in got) + 50 * changes == pytest.approx(plain_least_total(rows, places, 50), abs=1e-6)
+    assert smooth_postcodes(df.limit(0), gazetteer).count() == 0
     free = smooth_postcodes(df, gazetteer, switch_m=0.0).collect()
     assert all(r.distance == pytest.approx(min(metres(p, (r.latitude, r.longitude)) for p in places.values()), abs=1e-6) for r in free)
 
 
+def test_work_on_a_slice_gets_all_its_rows_at_once(spark):
+    def work(table):
+        n = table.column("n").to_pylist()
+        return pa.table({"slice": table.column("slice")[:1], "first": [min(n)], "last": [max(n)], "rows": [len(n)]})
+
+    rows = spark.range(20_000).select(F.col("id").alias("n")).repartition(7)
+    found = sorted(in_slices(rows, ["n"], 6_000, work, "slice int, first long, last long, rows long").collect())
+    assert len(found) == 4 and found[0].first == 0 and found[-1].last == 19_999
+    assert all(r.rows == r.last - r.first + 1 for r in found) and all(a.last + 1 == b.first for a, b in zip(found, found[1:]))
+    assert in_slices(rows.limit(0), ["n"], 6_000, work, "slice int, first long, last long, rows long").count() == 0
+
+
 @pytest.mark.parametrize("rows_per_section", [40, 10_000])
 def test_latest_before_equals_a_search_for_each_row(spark, rows_per_section):
     rng = random.Random(4)
